@@ -62,3 +62,233 @@ def category_performance(spark: SparkSession, base: str) -> DataFrame:
 
 def channel_comparison(spark: SparkSession, base: str) -> DataFrame:
     return reports.channel_comparison(_star(spark, base))
+
+
+# ---- cleaning, keys and dimensions -------------------------------------------------
+
+from martlake.operators import cleaning, dimensions, facts as fact_ops, quality  # noqa: E402
+from martlake.sources.feeds import Feeds  # noqa: E402
+from martlake.plans.star import StagedStar  # noqa: E402
+
+
+def _staged(spark: SparkSession, base: str) -> StagedStar:
+    return StagedStar(Feeds(spark, base))
+
+
+def clean_customers(spark: SparkSession, base: str) -> DataFrame:
+    return cleaning.clean_customers(Feeds(spark, base).customers)
+
+
+def clean_products(spark: SparkSession, base: str) -> DataFrame:
+    return cleaning.clean_products(Feeds(spark, base).products)
+
+
+def clean_stores(spark: SparkSession, base: str) -> DataFrame:
+    return cleaning.clean_stores(Feeds(spark, base).stores)
+
+
+def clean_calendar(spark: SparkSession, base: str) -> DataFrame:
+    return cleaning.clean_calendar(Feeds(spark, base).calendar)
+
+
+def clean_sales(spark: SparkSession, base: str) -> DataFrame:
+    return _staged(spark, base).facts.select(*fact_ops.CLEAN_SALES_COLUMNS)
+
+
+def assign_time_key(spark: SparkSession, base: str, fallback_key: int | None = None) -> DataFrame:
+    st = _staged(spark, base)
+    lines = fact_ops.distinct_lines(st.feeds.sales.select("arrival_seq", "transaction_date"))
+    return fact_ops.assign_time_key(lines, st.calendar, fallback_key).select(
+        "arrival_seq", "transaction_date", "time_key")
+
+
+def derive_sale_measures(spark: SparkSession, base: str) -> DataFrame:
+    st = _staged(spark, base)
+    lines = fact_ops.distinct_lines(st.feeds.sales.select(
+        "arrival_seq", "product_id", "unit_price", "quantity", "discount_pct"))
+    return fact_ops.derive_sale_measures(lines, st.products).select(
+        "arrival_seq", "discount_amount", "net_revenue", "gross_profit")
+
+
+def assign_surrogate_keys(spark: SparkSession, base: str) -> DataFrame:
+    return dimensions.customer_first_keys(Feeds(spark, base).customers)
+
+
+def resolve_surrogate_keys(spark: SparkSession, base: str) -> DataFrame:
+    st = _staged(spark, base)
+    first = fact_ops.rank_arrivals(st.feeds.sales, ["arrival_seq"]).filter("_arrival_rank = 1")
+    resolved, _counts = fact_ops.resolve_surrogate_keys(first, st.customers, st.products, st.stores)
+    return resolved.select("arrival_seq", "transaction_id", "product_id", "customer_key",
+                           "product_key", "store_key")
+
+
+def product_price_history(spark: SparkSession, base: str) -> DataFrame:
+    return dimensions.product_price_history(Feeds(spark, base).products)
+
+
+def customer_tier_changes(spark: SparkSession, base: str) -> DataFrame:
+    return dimensions.customer_tier_changes(Feeds(spark, base).customers)
+
+
+# ---- data quality -------------------------------------------------------------------
+
+
+def cleaning_stats(spark: SparkSession, base: str) -> DataFrame:
+    st = _staged(spark, base)
+    f = st.feeds
+    return quality.cleaning_stats(f.calendar, f.customers, f.products, f.stores, f.sales, st.facts)
+
+
+def rejected_sales_lines(spark: SparkSession, base: str) -> DataFrame:
+    return fact_ops.rejected_lines(_staged(spark, base).enriched).select(
+        "arrival_seq", "transaction_id", "product_id", "reason")
+
+
+def quality_rule_violations(spark: SparkSession, base: str) -> DataFrame:
+    st = _staged(spark, base)
+    f = st.feeds
+    return quality.quality_rule_violations(f.customers, f.products, f.stores, f.sales,
+                                           st.calendar, st.customers, st.products, st.stores)
+
+
+def enforce_contract(spark: SparkSession, base: str) -> DataFrame:
+    _conforming, violations = quality.enforce_customer_contract(Feeds(spark, base).customers)
+    return violations
+
+
+def price_mismatch_lines(spark: SparkSession, base: str) -> DataFrame:
+    st = _staged(spark, base)
+    return quality.price_mismatch_lines(st.facts, st.products)
+
+
+def reconcile_row_counts(spark: SparkSession, base: str) -> DataFrame:
+    st = _staged(spark, base)
+    f = st.feeds
+    return quality.reconcile_row_counts([
+        ("calendar", f.calendar, st.calendar),
+        ("customers", f.customers, st.customers),
+        ("products", f.products, st.products),
+        ("stores", f.stores, st.stores),
+        ("sales", f.sales, st.facts),
+    ])
+
+
+def check_referential_integrity(spark: SparkSession, base: str) -> DataFrame:
+    st = _staged(spark, base)
+    first = fact_ops.rank_arrivals(st.feeds.sales, ["arrival_seq"]).filter("_arrival_rank = 1")
+    return quality.check_referential_integrity(first, st.calendar, st.customers, st.products,
+                                               st.stores)
+
+
+def reconcile_aggregates(spark: SparkSession, base: str) -> DataFrame:
+    st = _staged(spark, base)
+    kept = st.enriched.filter("reject_reason IS NULL")
+    return quality.reconcile_aggregates(kept)
+
+
+def detect_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    return quality.detect_duplicates(Feeds(spark, base).sales)
+
+
+def upsert_customers(spark: SparkSession, base: str) -> DataFrame:
+    return _staged(spark, base).customers
+
+
+def upsert_products(spark: SparkSession, base: str) -> DataFrame:
+    return _staged(spark, base).products
+
+
+def upsert_stores(spark: SparkSession, base: str) -> DataFrame:
+    return _staged(spark, base).stores
+
+
+# ---- run log ------------------------------------------------------------------------
+
+from martlake.plans import analytics, runlog  # noqa: E402
+
+
+def _runs(spark: SparkSession, base: str) -> DataFrame:
+    return runlog.run_state(Feeds(spark, base).run_events)
+
+
+def run_state(spark: SparkSession, base: str) -> DataFrame:
+    return _runs(spark, base)
+
+
+def recent_runs(spark: SparkSession, base: str) -> DataFrame:
+    return runlog.recent_runs(_runs(spark, base))
+
+
+def failed_runs(spark: SparkSession, base: str) -> DataFrame:
+    return runlog.failed_runs(_runs(spark, base))
+
+
+def run_performance(spark: SparkSession, base: str) -> DataFrame:
+    return runlog.run_performance(_runs(spark, base))
+
+
+def stale_runs(spark: SparkSession, base: str) -> DataFrame:
+    return runlog.stale_runs(_runs(spark, base))
+
+
+def load_throughput(spark: SparkSession, base: str) -> DataFrame:
+    return runlog.load_throughput(_runs(spark, base))
+
+
+def failed_run_errors(spark: SparkSession, base: str) -> DataFrame:
+    return runlog.failed_run_errors(_runs(spark, base))
+
+
+# ---- analyses -------------------------------------------------------------------------
+
+
+def discount_band_profitability(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.discount_band_profitability(_star(spark, base))
+
+
+def basket_size_distribution(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.basket_size_distribution(_star(spark, base))
+
+
+def return_trends(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.return_trends(_star(spark, base))
+
+
+def year_over_year_category(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.year_over_year_category(_star(spark, base))
+
+
+def store_rank_in_region(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.store_rank_in_region(_star(spark, base))
+
+
+def cross_region_shopping(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.cross_region_shopping(_star(spark, base))
+
+
+def customer_lifetime_summary(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.customer_lifetime_summary(_star(spark, base))
+
+
+def new_vs_returning_revenue(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.new_vs_returning_revenue(_star(spark, base))
+
+
+def customer_monthly_cohorts(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.customer_monthly_cohorts(_star(spark, base))
+
+
+def daily_revenue_filled(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.daily_revenue_filled(_star(spark, base))
+
+
+def moving_avg_daily_revenue(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.moving_avg_daily_revenue(_star(spark, base))
+
+
+def daily_revenue_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.daily_revenue_anomalies(_star(spark, base))
+
+
+def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.late_arrivals(Feeds(spark, base).sales)

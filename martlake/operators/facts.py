@@ -85,7 +85,10 @@ def enrich_lines(lines: DataFrame, calendar: DataFrame, customers: DataFrame,
                    .join(stor, "store_id", "left"))
     measures = sale_measures(F.col("unit_price"), F.col("quantity"), F.col("discount_pct"),
                              F.col("_margin"))
-    with_measures = joined.drop("discount_amount", "net_revenue", "gross_profit").withColumns(measures)
+    with_measures = (joined
+                     .withColumnRenamed("net_revenue", "source_net_revenue")
+                     .withColumnRenamed("discount_amount", "source_discount_amount")
+                     .drop("gross_profit").withColumns(measures))
     q, rq = F.col("quantity"), F.col("return_quantity")
     flags = {
         "duplicate_key": F.col("_arrival_rank") > 1,
