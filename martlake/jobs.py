@@ -7,6 +7,7 @@ that ``martlake.session.warehouse_root`` derives from the session.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martlake.plans import reports
 from martlake.plans.star import Star
@@ -191,15 +192,15 @@ def detect_duplicates(spark: SparkSession, base: str) -> DataFrame:
 
 
 def upsert_customers(spark: SparkSession, base: str) -> DataFrame:
-    return _staged(spark, base).customers
+    return _upsert_in_order(spark, base, "customers")
 
 
 def upsert_products(spark: SparkSession, base: str) -> DataFrame:
-    return _staged(spark, base).products
+    return _upsert_in_order(spark, base, "products")
 
 
 def upsert_stores(spark: SparkSession, base: str) -> DataFrame:
-    return _staged(spark, base).stores
+    return _upsert_in_order(spark, base, "stores")
 
 
 # ---- run log ------------------------------------------------------------------------
@@ -292,3 +293,169 @@ def daily_revenue_anomalies(spark: SparkSession, base: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
     return analytics.late_arrivals(Feeds(spark, base).sales)
+
+
+# ---- sources, extracts and the warehouse ----------------------------------------------
+
+from martlake.session import new_warehouse_path  # noqa: E402
+from martlake.sources import calendar as calendar_source, csv_lines  # noqa: E402
+from martlake.warehouse import pipeline  # noqa: E402
+from martlake.warehouse.store import FACT_COLUMNS, Warehouse  # noqa: E402
+
+
+def build_calendar(spark: SparkSession, base: str) -> DataFrame:
+    """The date dimension over the reference range 2020-01-01 to 2025-12-31."""
+    return calendar_source.build_calendar(spark)
+
+
+def build_calendar_staged(spark: SparkSession, base: str) -> DataFrame:
+    """The date dimension over the valid date range of the staged calendar."""
+    return calendar_source.build_calendar_from_staged(spark, Feeds(spark, base).calendar)
+
+
+def read_staged_csv(spark: SparkSession, base: str) -> DataFrame:
+    valid, quarantined = csv_lines.parse_lines(Feeds(spark, base).drop_files)
+    wh = Warehouse.create(spark, new_warehouse_path(spark, "staging"))
+    wh.write_side_table("quarantine/csv_lines", quarantined, 0)
+    return valid
+
+
+def extract_file_summary(spark: SparkSession, base: str) -> DataFrame:
+    return csv_lines.extract_file_summary(Feeds(spark, base).drop_files)
+
+
+def replayed_lines(spark: SparkSession, base: str) -> DataFrame:
+    st = _staged(spark, base)
+    incoming, _ = csv_lines.parse_lines(st.feeds.drop_files)
+    stored = st.facts.select("transaction_id", "product_id",
+                             F.col("transaction_date").alias("stored_date"),
+                             F.col("quantity").alias("stored_quantity"),
+                             F.col("net_revenue").alias("stored_net_revenue"))
+    joined = incoming.join(stored, ["transaction_id", "product_id"])
+    changed = (~F.col("stored_date").eqNullSafe(F.col("transaction_date"))
+               | ~F.col("stored_quantity").eqNullSafe(F.col("quantity")))
+    return joined.select("file_name", "line_no", "transaction_id", "product_id", "stored_date",
+                         F.col("transaction_date").alias("incoming_date"), "stored_quantity",
+                         F.col("quantity").alias("incoming_quantity"), "stored_net_revenue",
+                         F.col("net_revenue").alias("incoming_net_revenue"),
+                         changed.alias("changed"))
+
+
+def append_new_facts(spark: SparkSession, base: str) -> DataFrame:
+    """Batch lines of the extract files that are not stored yet, stamped for insertion."""
+    st = _staged(spark, base)
+    valid, _ = csv_lines.parse_lines(st.feeds.drop_files)
+    batch = valid.withColumn("arrival_seq", F.lit(None).cast("bigint"))
+    enriched = fact_ops.enrich_lines(batch, st.calendar, st.customers, st.products, st.stores,
+                                     ["file_name", "line_no"])
+    fresh = fact_ops.new_facts(fact_ops.kept_lines(enriched), st.facts)
+    now = F.current_timestamp().cast("timestamp_ntz")
+    return fresh.select("transaction_id", "product_id", "transaction_date", "customer_key",
+                        "product_key", "store_key", "quantity", "unit_price", "net_revenue",
+                        "gross_profit", "discount_pct", "return_quantity", "source_system",
+                        now.alias("created_at"), now.alias("updated_at"))
+
+
+def _loaded(spark: SparkSession, base: str) -> Warehouse:
+    wh = Warehouse.create(spark, new_warehouse_path(spark))
+    pipeline.initial_load(wh, Feeds(spark, base))
+    return wh
+
+
+def initial_load(spark: SparkSession, base: str) -> DataFrame:
+    return _loaded(spark, base).facts().select(*FACT_COLUMNS)
+
+
+def incremental_load(spark: SparkSession, base: str) -> DataFrame:
+    wh = _loaded(spark, base)
+    pipeline.incremental_load(wh, Feeds(spark, base).drop_files)
+    return wh.facts().select(*FACT_COLUMNS)
+
+
+def load_calendar_once(spark: SparkSession, base: str) -> DataFrame:
+    wh = Warehouse.create(spark, new_warehouse_path(spark))
+    wh.load_calendar_once(cleaning.clean_calendar(Feeds(spark, base).calendar))
+    return wh.calendar()
+
+
+def publish_fact_partitions(spark: SparkSession, base: str) -> DataFrame:
+    facts = _loaded(spark, base).facts()
+    return facts.groupBy(F.col("sale_month").alias("month")).agg(
+        F.count(F.lit(1)).alias("fact_rows"),
+        F.sum("quantity").cast("bigint").alias("total_units_sold"),
+        F.sum("net_revenue").alias("total_net_revenue"))
+
+
+def _upsert_in_order(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Apply each staged extract in turn, writing a new snapshot after each one."""
+    feeds = Feeds(spark, base)
+    staged = {"customers": feeds.customers, "products": feeds.products, "stores": feeds.stores}[name]
+    _, id_col, key_col, cleaner = next(d for d in pipeline.DIMENSIONS if d[0] == name)
+    wh = Warehouse.create(spark, new_warehouse_path(spark))
+    extracts = sorted(r[0] for r in staged.select("extract_no").distinct().collect())
+    for extract_no in extracts:
+        cleaned = cleaner(staged.filter(F.col("extract_no") == extract_no))
+        merged = dimensions.merge_dimension(cleaned, id_col, key_col, wh.dimension(name))
+        wh.write_dimension(name, merged, extract_no)
+    return wh.dimension(name)
+
+
+# ---- approximate aggregates, samples, affinity and models ----------------------------
+
+from martlake.plans import approx, learning  # noqa: E402
+from martlake.sources import generators  # noqa: E402
+
+
+def approx_unique_customers(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_unique_customers(_star(spark, base))
+
+
+def approx_basket_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_basket_quantiles(_star(spark, base))
+
+
+def sample_lines_by_channel(spark: SparkSession, base: str) -> DataFrame:
+    return approx.sample_lines_by_channel(_star(spark, base))
+
+
+def category_pair_affinity(spark: SparkSession, base: str) -> DataFrame:
+    return approx.category_pair_affinity(_star(spark, base))
+
+
+def customer_kmeans_segments(spark: SparkSession, base: str) -> DataFrame:
+    return learning.customer_kmeans_segments(_star(spark, base))
+
+
+def churn_propensity(spark: SparkSession, base: str) -> DataFrame:
+    return learning.churn_propensity(_star(spark, base))
+
+
+def category_demand_forecast(spark: SparkSession, base: str) -> DataFrame:
+    return learning.category_demand_forecast(_star(spark, base))
+
+
+def _staged_count(df: DataFrame, id_col: str) -> int:
+    return df.select(id_col).distinct().count()
+
+
+def generate_customers(spark: SparkSession, base: str) -> DataFrame:
+    """As many customers as the staged extracts hold distinct ids."""
+    n = _staged_count(Feeds(spark, base).customers, "customer_id")
+    return generators.generate_customers(spark, n)
+
+
+def generate_products(spark: SparkSession, base: str) -> DataFrame:
+    n = _staged_count(Feeds(spark, base).products, "product_id")
+    return generators.generate_products(spark, n)
+
+
+def generate_stores(spark: SparkSession, base: str) -> DataFrame:
+    n = _staged_count(Feeds(spark, base).stores, "store_id")
+    return generators.generate_stores(spark, n)
+
+
+def generate_sales(spark: SparkSession, base: str) -> DataFrame:
+    """As many sale lines as the staged history holds, against the merged dimensions."""
+    st = _staged(spark, base)
+    n = st.feeds.sales.count()
+    return generators.generate_sales(spark, n, st.customers, st.products, st.stores, st.calendar)

@@ -1,0 +1,141 @@
+"""Load jobs: the initial load of the star schema and replay-safe incremental appends.
+
+Each job opens a run in the run log, writes each table as one distributed
+plan and closes the run with real counts, or as failed with its error text.
+Rerunning a job on the same input changes no stored row: dimension merges
+keep keys, and facts are appended only for (transaction_id, product_key)
+pairs not stored yet.
+"""
+
+from collections.abc import Callable
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from martlake.operators.cleaning import clean_calendar, clean_customers, clean_products, clean_stores
+from martlake.operators.dimensions import merge_dimension
+from martlake.operators.facts import enrich_lines, kept_lines, new_facts, rejected_lines
+from martlake.operators.quality import cleaning_stats
+from martlake.plans.runlog import run_state
+from martlake.plans.star import Star
+from martlake.sources.csv_lines import parse_lines
+from martlake.sources.feeds import Feeds
+from martlake.warehouse.store import Warehouse
+
+DIMENSIONS = [("customers", "customer_id", "customer_key", clean_customers),
+              ("products", "product_id", "product_key", clean_products),
+              ("stores", "store_id", "store_key", clean_stores)]
+
+Hook = Callable[[str], None] | None
+
+
+def _step(hook: Hook, name: str) -> None:
+    if hook is not None:
+        hook(name)
+
+
+def close_unfinished_runs(wh: Warehouse, run_mode: str | None = None) -> list[int]:
+    """Close runs that started and never finished (a stopped job) as failed."""
+    runs = run_state(wh.run_events()).filter(F.col("status") == "running")
+    if run_mode:
+        runs = runs.filter(F.col("run_mode") == run_mode)
+    ids = [r["run_id"] for r in runs.select("run_id").collect()]
+    for run_id in ids:
+        wh.finish_run(run_id, "failed", error_message="interrupted: the run stopped before finishing")
+    return ids
+
+
+def merge_dimensions(wh: Warehouse, feeds: Feeds, run_id: int) -> int:
+    """Apply every staged extract to each dimension and publish new snapshots.
+
+    Returns the number of stored members whose attributes were replaced.
+    """
+    staged = {"customers": feeds.customers, "products": feeds.products, "stores": feeds.stores}
+    updated = 0
+    for name, id_col, key_col, cleaner in DIMENSIONS:
+        stored = wh.dimension(name)
+        cleaned = cleaner(staged[name])
+        if stored is not None:
+            updated += cleaned.select(id_col).distinct().join(stored.select(id_col), id_col).count()
+        wh.write_dimension(name, merge_dimension(cleaned, id_col, key_col, stored), run_id)
+    return updated
+
+
+def stored_star(wh: Warehouse) -> Star:
+    """The star schema as stored: calendar, latest snapshots, committed facts."""
+    facts = wh.facts()
+    if facts is None:
+        facts = wh.spark.createDataFrame([], _empty_fact_schema(wh))
+    return Star(wh.calendar(), wh.dimension("customers"), wh.dimension("products"),
+                wh.dimension("stores"), facts)
+
+
+def _empty_fact_schema(wh: Warehouse) -> str:
+    return ("sale_key bigint, transaction_id string, product_id string, transaction_date date, "
+            "time_key bigint, customer_key bigint, product_key bigint, store_key bigint, "
+            "quantity int, unit_price decimal(10,2), net_revenue decimal(12,2), "
+            "gross_profit decimal(12,2), discount_pct decimal(5,2), "
+            "discount_amount decimal(10,2), return_quantity int, source_system string, "
+            "sale_month date, load_run bigint")
+
+
+def _append_batch(wh: Warehouse, lines: DataFrame, run_id: int, order: list[str]) -> tuple[int, DataFrame]:
+    """Clean staged lines against the stored star and append the new ones."""
+    star = stored_star(wh)
+    # Kept for the duration of the load: the fact write, the cleaning counts and
+    # the quarantine all read it, and a lost block is recomputed from lineage.
+    enriched = enrich_lines(lines, star.calendar, star.customers, star.products, star.stores,
+                            order).persist(StorageLevel.MEMORY_AND_DISK)
+    kept = kept_lines(enriched)
+    fresh = new_facts(kept, star.facts) if wh.facts() is not None else kept
+    return wh.append_facts(fresh, run_id), enriched
+
+
+def initial_load(wh: Warehouse, feeds: Feeds, hook: Hook = None) -> int:
+    """Load calendar, customers, products, stores, then facts; returns the run id."""
+    run_id = wh.start_run("initial")
+    try:
+        clean_cal = clean_calendar(feeds.calendar)
+        wh.load_calendar_once(clean_cal, run_id)
+        _step(hook, "calendar")
+        updated = merge_dimensions(wh, feeds, run_id)
+        _step(hook, "dimensions")
+        inserted, enriched = _append_batch(wh, feeds.sales, run_id, ["arrival_seq"])
+        _step(hook, "facts")
+        stats = cleaning_stats(feeds.calendar, feeds.customers, feeds.products, feeds.stores,
+                               feeds.sales, kept_lines(enriched))
+        wh.write_side_table("cleaning_stats", stats, run_id)
+        wh.write_side_table("quarantine/sales", rejected_lines(enriched), run_id)
+        enriched.unpersist()
+        processed = feeds.sales.count()
+        wh.finish_run(run_id, "completed", processed, inserted, updated)
+    except Exception as err:
+        wh.finish_run(run_id, "failed", error_message=f"{type(err).__name__}: {err}")
+        raise
+    return run_id
+
+
+def incremental_load(wh: Warehouse, drop_lines: DataFrame, source_system: str | None = None,
+                     hook: Hook = None) -> int:
+    """Append the sale lines of raw CSV extract lines; dimensions are not changed."""
+    run_id = wh.start_run("incremental", source_system)
+    try:
+        valid, quarantined = parse_lines(drop_lines)
+        wh.write_side_table("quarantine/csv_lines", quarantined, run_id)
+        batch = valid.withColumn("arrival_seq", F.lit(None).cast("bigint"))
+        inserted, enriched = _append_batch(wh, batch, run_id, ["file_name", "line_no"])
+        enriched.unpersist()
+        _step(hook, "facts")
+        processed = valid.count()
+        wh.finish_run(run_id, "completed", processed, inserted, 0)
+    except Exception as err:
+        wh.finish_run(run_id, "failed", error_message=f"{type(err).__name__}: {err}")
+        raise
+    return run_id
+
+
+def rerun_initial_load(wh: Warehouse, feeds: Feeds, hook: Hook = None) -> int:
+    """Close any stopped initial run as failed, then load again without duplicating rows."""
+    close_unfinished_runs(wh, "initial")
+    return initial_load(wh, feeds, hook)
