@@ -12,7 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 RATIO_TYPE = "decimal(14,2)"
-HUNDREDTH = F.lit(Decimal("0.01"))
+
+
+def hundredth() -> Column:
+    """The decimal literal 0.01 (multiplying by it keeps decimal arithmetic exact)."""
+    return F.lit(Decimal("0.01"))
 
 
 def _units(col: Column, scale: int) -> Column:
@@ -40,7 +44,7 @@ def ratio(num: Column, den: Column, num_scale: int = 2, den_scale: int = 2,
     q = F.when(q != 0, q)
     mag = _exact_quotient(F.abs(p) * 2 + F.abs(q), F.abs(q) * 2)
     signed = F.when((p < 0) != (q < 0), -mag).otherwise(mag)
-    return (signed * HUNDREDTH).cast(out_type)
+    return (signed * hundredth()).cast(out_type)
 
 
 def pct(num: Column, den: Column, num_scale: int = 2, den_scale: int = 2) -> Column:
@@ -67,7 +71,7 @@ def sale_measures(unit_price: Column, quantity: Column, discount_pct: Column,
     profit = net × margin / 100 (margin is a share of revenue here).
     """
     gross = unit_price * quantity.cast("decimal(10,0)")
-    discount = round_money(gross * discount_pct * HUNDREDTH, "decimal(10,2)")
+    discount = round_money(gross * discount_pct * hundredth(), "decimal(10,2)")
     net = round_money(gross - discount, "decimal(12,2)")
-    profit = round_money(net * margin_pct * HUNDREDTH, "decimal(12,2)")
+    profit = round_money(net * margin_pct * hundredth(), "decimal(12,2)")
     return {"discount_amount": discount, "net_revenue": net, "gross_profit": profit}

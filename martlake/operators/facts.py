@@ -76,6 +76,20 @@ def enrich_lines(lines: DataFrame, calendar: DataFrame, customers: DataFrame,
     default ``arrival_seq``.
     """
     ranked = rank_arrivals(lines, order or ["arrival_seq"])
+    return check_lines(ranked, calendar, customers, products, stores, fallback_key)
+
+
+def check_lines(ranked: DataFrame, calendar: DataFrame, customers: DataFrame,
+                products: DataFrame, stores: DataFrame,
+                fallback_key: int | None = None) -> DataFrame:
+    """Time key, surrogate keys, derived measures and the first broken rule of each line.
+
+    Lines without an ``_arrival_rank`` column (a stream that is already
+    deduplicated) count as first arrivals. This step has no window, so it
+    also runs inside streaming queries.
+    """
+    if "_arrival_rank" not in ranked.columns:
+        ranked = ranked.withColumn("_arrival_rank", F.lit(1))
     timed = assign_time_key(ranked, calendar, fallback_key)
     cust = customers.select("customer_id", "customer_key")
     prod = products.select("product_id", "product_key", F.col("margin_pct").alias("_margin"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from martlake.functions.domains import AGE_GROUPS, LOYALTY_TIERS, REGIONS
 from martlake.functions.draws import pick, uniform, uniform_int, weighted_choice
-from martlake.functions.measures import HUNDREDTH, sale_measures
+from martlake.functions.measures import hundredth, sale_measures
 from martlake.operators.facts import assign_time_key
 from martlake.operators.keys import assign_surrogate_keys
 
@@ -99,7 +99,7 @@ def generate_products(spark: SparkSession, n: int, seed: int = 42, as_of="2026-0
         (u("active") < F.lit(0.98)).alias("is_active"),
         _days_before(as_of, u("introduced"), 3 * 365).alias("introduced_date"),
     )
-    price = F.round(F.col("unit_cost") * (F.lit(1) + F.col("margin_pct") * HUNDREDTH), 2)
+    price = F.round(F.col("unit_cost") * (F.lit(1) + F.col("margin_pct") * hundredth()), 2)
     return out.withColumn("unit_price", price.cast("decimal(10,2)")).select(
         "product_id", "product_name", "category", "subcategory", "brand", "unit_cost",
         "unit_price", "margin_pct", "supplier_id", "supplier_name", "is_active", "introduced_date")
