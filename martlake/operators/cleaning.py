@@ -102,3 +102,45 @@ def clean_calendar(feed: DataFrame) -> DataFrame:
     keyed = first.withColumn("time_key",
                              F.row_number().over(Window.orderBy("full_date")).cast("long"))
     return keyed.select(*CALENDAR_COLUMNS)
+
+
+# DuckDB SQL stating the cleaners' results over the staged tables, for tests.
+_FIRST = ("SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER "
+          "(PARTITION BY {keys} ORDER BY arrival_seq) AS rn FROM {table}) WHERE rn = 1")
+
+CLEAN_CALENDAR_SQL = f"""
+SELECT row_number() OVER (ORDER BY full_date)::BIGINT AS time_key, full_date, day_name, month_name,
+       month_num, quarter, year, is_weekend, is_holiday, week_of_year
+FROM ({_FIRST.format(keys="full_date",
+                     table="(SELECT * REPLACE (CAST(full_date AS DATE) AS full_date) FROM calendar_feed)")})
+"""
+
+CLEAN_CUSTOMERS_SQL = f"""
+SELECT extract_no, customer_id, first_name, last_name,
+       coalesce(email, '{UNKNOWN_EMAIL}') AS email, coalesce(phone, '{UNKNOWN_PHONE}') AS phone,
+       loyalty_tier, region, city, country, age_group,
+       CAST(registration_date AS DATE) AS registration_date, is_active
+FROM ({_FIRST.format(keys="extract_no, customer_id", table="shopper_feed")})
+WHERE loyalty_tier IN ('bronze', 'silver', 'gold', 'platinum')
+  AND age_group IN ('18-24', '25-34', '35-44', '45-54', '55-64', '65+')
+"""
+
+CLEAN_PRODUCTS_SQL = f"""
+SELECT extract_no, product_id, product_name, category, coalesce(subcategory, category) AS subcategory,
+       brand, unit_cost, unit_price, margin_pct,
+       coalesce(supplier_id, '{UNKNOWN_SUPPLIER_ID}') AS supplier_id,
+       coalesce(supplier_name, '{UNKNOWN_SUPPLIER_NAME}') AS supplier_name, is_active,
+       CAST(introduced_date AS DATE) AS introduced_date
+FROM ({_FIRST.format(keys="extract_no, product_id", table="product_feed")})
+WHERE unit_cost > 0 AND unit_price > 0 AND margin_pct >= 0
+"""
+
+CLEAN_STORES_SQL = f"""
+SELECT extract_no, store_id, store_name, store_type, channel, region, city,
+       coalesce(address, '{UNKNOWN_ADDRESS}') AS address, country,
+       CAST(opening_date AS DATE) AS opening_date, coalesce(square_footage, 0) AS square_footage,
+       is_active
+FROM ({_FIRST.format(keys="extract_no, store_id", table="store_feed")})
+WHERE store_type IN ('flagship', 'standard', 'outlet', 'online')
+  AND channel IN ('POS', 'ERP', 'E-commerce')
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martlake.functions.domains import CHANNELS, position_in
 from martlake.functions.measures import mean2, pct, ratio
-from martlake.plans.star import Star
+from martlake.plans.star import STAR_SQL, Star
 
 
 def _date(value) -> Column:
@@ -257,3 +257,138 @@ def channel_comparison(star: Star, p_start_date="2025-10-01", p_end_date="2025-1
     return (per.select("channel", "total_stores", *CORE, basket_value(), avg_discount(),
                        "unique_customers")
                .orderBy(F.desc("total_net_revenue")))
+
+
+# ---- DuckDB SQL stating the reports over the staged tables, for tests ----------------
+# DuckDB divides decimals as doubles, so ratios are formed from integer units and
+# rounded half up with integer division, like ``martlake.functions.measures.ratio``.
+
+def _sql_ratio(num: str, den: str, num_scale: int = 2, den_scale: int = 2, times: int = 1) -> str:
+    p = f"(CAST(({num}) * {10**num_scale} AS HUGEINT) * {times * 100 * 10**den_scale})"
+    q = f"(CAST(({den}) * {10**den_scale} AS HUGEINT) * {10**num_scale})"
+    return (f"CAST(CAST(CASE WHEN {q} = 0 THEN NULL ELSE sign({p}) * sign({q}) * "
+            f"((2 * abs({p}) + abs({q})) // (2 * abs({q}))) END AS DECIMAL(38,0)) * 0.01 "
+            f"AS DECIMAL(14,2))")
+
+
+_CORE_SQL = """count(DISTINCT f.transaction_id) AS total_transactions,
+  CAST(sum(f.quantity) AS BIGINT) AS total_units_sold,
+  CAST(sum(f.net_revenue) AS DECIMAL(22,2)) AS total_net_revenue,
+  CAST(sum(f.gross_profit) AS DECIMAL(22,2)) AS total_gross_profit"""
+_MARGIN_SQL = _sql_ratio("sum(f.gross_profit)", "sum(f.net_revenue)", times=100)
+_BASKET_SQL = _sql_ratio("sum(f.net_revenue)", "count(DISTINCT f.transaction_id)", 2, 0)
+_DISCOUNT_SQL = _sql_ratio("sum(f.discount_pct)", "count(*)", 2, 0)
+_RETURN_SQL = _sql_ratio("sum(f.return_quantity)", "sum(f.quantity)", 0, 0, times=100)
+
+_STORE_REVENUE_SQL = f"""
+SELECT s.store_id, s.store_name, s.store_type, s.channel, s.region, {_CORE_SQL},
+  {_MARGIN_SQL} AS profit_margin_pct, {_BASKET_SQL} AS avg_basket_value
+FROM clean_sales f JOIN stores s USING (store_id) {{where}}
+GROUP BY ALL ORDER BY total_net_revenue DESC, store_id"""
+
+REVENUE_BY_STORE_SQL = STAR_SQL + f"""
+SELECT 'Revenue by Store' AS report_name, * FROM ({_STORE_REVENUE_SQL.format(where="")})
+ORDER BY total_net_revenue DESC, store_id"""
+
+STORE_REVENUE_SUMMARY_SQL = STAR_SQL + _STORE_REVENUE_SQL.format(
+    where="JOIN clean_calendar c USING (time_key) "
+          "WHERE c.full_date BETWEEN DATE '2025-01-01' AND DATE '2025-06-30'")
+
+TOP_PRODUCTS_SQL = STAR_SQL + f"""
+SELECT 'Top 10 Products' AS report_name, p.product_id, p.product_name, p.category, p.brand,
+  count(DISTINCT f.transaction_id) AS transaction_count,
+  CAST(sum(f.quantity) AS BIGINT) AS total_units_sold,
+  CAST(sum(f.net_revenue) AS DECIMAL(22,2)) AS total_net_revenue,
+  CAST(sum(f.gross_profit) AS DECIMAL(22,2)) AS total_gross_profit,
+  {_MARGIN_SQL} AS profit_margin_pct, {_RETURN_SQL} AS return_rate_pct
+FROM clean_sales f JOIN products p USING (product_id)
+GROUP BY ALL ORDER BY total_net_revenue DESC, product_id LIMIT 10"""
+
+PROMOTION_IMPACT_SQL = STAR_SQL + f"""
+SELECT 'Promotion Impact' AS report_name,
+  CASE WHEN f.discount_pct > 0 THEN 'Promoted' ELSE 'Non-Promoted' END AS promotion_status,
+  {_CORE_SQL}, {_DISCOUNT_SQL} AS avg_discount_pct, {_BASKET_SQL} AS avg_basket_value,
+  {_MARGIN_SQL} AS profit_margin_pct
+FROM clean_sales f GROUP BY ALL ORDER BY total_net_revenue DESC"""
+
+WEEKEND_VS_WEEKDAY_SQL = STAR_SQL + f"""
+SELECT 'Weekend vs Weekday' AS report_name,
+  CASE WHEN c.is_weekend THEN 'Weekend' ELSE 'Weekday' END AS day_type, c.day_name, {_CORE_SQL},
+  {_BASKET_SQL} AS avg_basket_value, {_DISCOUNT_SQL} AS avg_discount_pct
+FROM clean_sales f JOIN clean_calendar c USING (time_key)
+GROUP BY ALL ORDER BY day_type, day_name"""
+
+MONTHLY_SALES_TRENDS_SQL = STAR_SQL + f""",
+monthly AS (
+  SELECT c.year, first(c.month_name) AS month_name, c.month_num, {_CORE_SQL},
+    {_DISCOUNT_SQL} AS avg_discount_pct
+  FROM clean_sales f JOIN clean_calendar c USING (time_key) GROUP BY c.year, c.month_num)
+SELECT 'Monthly Sales Trends' AS report_name, year, month_name, month_num, total_transactions,
+  total_units_sold, total_net_revenue, total_gross_profit, avg_discount_pct,
+  {_sql_ratio("total_net_revenue - prev", "prev", times=100)} AS mom_growth_pct
+FROM (SELECT *, lag(total_net_revenue) OVER (ORDER BY year, month_num) AS prev FROM monthly)
+ORDER BY year DESC, month_num DESC"""
+
+CATEGORY_CHANNEL_REVENUE_SQL = STAR_SQL + f""",
+cells AS (
+  SELECT p.category, s.channel, {_CORE_SQL}
+  FROM clean_sales f JOIN products p USING (product_id) JOIN stores s USING (store_id)
+  GROUP BY ALL)
+SELECT 'Revenue by Category × Channel' AS report_name, category, channel, total_transactions,
+  total_units_sold, total_net_revenue, total_gross_profit,
+  {_sql_ratio("total_net_revenue", "sum(total_net_revenue) OVER (PARTITION BY category)", times=100)}
+    AS category_share_pct,
+  {_sql_ratio("total_net_revenue", "sum(total_net_revenue) OVER (PARTITION BY channel)", times=100)}
+    AS channel_share_pct
+FROM cells
+ORDER BY category, CASE channel WHEN 'POS' THEN 1 WHEN 'ERP' THEN 2 ELSE 3 END"""
+
+_PURCHASES_SQL = """
+purchases AS (
+  SELECT customer_id, count(DISTINCT transaction_id) AS frequency,
+    CAST(sum(net_revenue) AS DECIMAL(22,2)) AS monetary, max(transaction_date) AS last_purchase_date,
+    CAST(DATE '2026-01-10' - max(transaction_date) AS INTEGER) AS recency_days
+  FROM clean_sales GROUP BY customer_id)"""
+
+CUSTOMER_RFM_SQL = STAR_SQL + "," + _PURCHASES_SQL + f"""
+SELECT 'Customer RFM Analysis' AS report_name, p.customer_id,
+  c.first_name || ' ' || c.last_name AS customer_name, c.loyalty_tier, c.region, c.age_group,
+  p.frequency, p.monetary AS monetary_value,
+  {_sql_ratio("p.monetary", "p.frequency", 2, 0)} AS avg_basket_value, p.last_purchase_date,
+  p.recency_days AS days_since_last_purchase,
+  CASE WHEN p.recency_days <= 30 THEN 'Active' WHEN p.recency_days <= 90 THEN 'At Risk'
+       WHEN p.recency_days <= 180 THEN 'Lapsing' ELSE 'Churned' END AS customer_status
+FROM purchases p JOIN customers c USING (customer_id)
+ORDER BY monetary_value DESC, customer_id LIMIT 20"""
+
+RFM_SEGMENTATION_SQL = STAR_SQL + "," + _PURCHASES_SQL + """
+SELECT p.customer_id, c.first_name || ' ' || c.last_name AS customer_name, c.loyalty_tier,
+  p.frequency, p.monetary, p.recency_days, p.last_purchase_date,
+  CASE WHEN recency_days <= 30 AND frequency >= 10 AND monetary >= 1000 THEN 'Champions'
+       WHEN recency_days <= 60 AND frequency >= 5 AND monetary >= 500 THEN 'Loyal Customers'
+       WHEN recency_days <= 90 AND frequency >= 3 THEN 'Potential Loyalists'
+       WHEN recency_days <= 30 AND frequency < 3 THEN 'New Customers'
+       WHEN recency_days BETWEEN 91 AND 180 THEN 'At Risk'
+       WHEN recency_days > 180 THEN 'Churned' ELSE 'Others' END AS rfm_segment
+FROM purchases p JOIN customers c USING (customer_id)
+ORDER BY monetary DESC, customer_id"""
+
+DAILY_SALES_SUMMARY_SQL = STAR_SQL + f"""
+SELECT c.full_date, c.day_name, c.is_weekend, {_CORE_SQL}, {_DISCOUNT_SQL} AS avg_discount_pct,
+  count(DISTINCT f.customer_id) AS unique_customers, count(DISTINCT f.store_id) AS active_stores
+FROM clean_sales f JOIN clean_calendar c USING (time_key)
+WHERE c.full_date = DATE '2025-12-24' GROUP BY ALL"""
+
+CHANNEL_COMPARISON_SQL = STAR_SQL + f"""
+SELECT s.channel, count(DISTINCT f.store_id) AS total_stores, {_CORE_SQL},
+  {_BASKET_SQL} AS avg_basket_value, {_DISCOUNT_SQL} AS avg_discount_pct,
+  count(DISTINCT f.customer_id) AS unique_customers
+FROM clean_sales f JOIN stores s USING (store_id) JOIN clean_calendar c USING (time_key)
+WHERE c.full_date BETWEEN DATE '2025-10-01' AND DATE '2025-12-31'
+GROUP BY ALL ORDER BY total_net_revenue DESC"""
+
+CATEGORY_PERFORMANCE_SQL = STAR_SQL + f"""
+SELECT p.category, p.subcategory, count(DISTINCT p.product_id) AS total_products,
+  {_CORE_SQL}, {_MARGIN_SQL} AS profit_margin_pct, {_RETURN_SQL} AS return_rate_pct
+FROM products p LEFT JOIN clean_sales f USING (product_id)
+GROUP BY ALL ORDER BY total_net_revenue DESC NULLS LAST, category, subcategory"""

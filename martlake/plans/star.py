@@ -10,7 +10,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martlake.operators.cleaning import clean_calendar
+from martlake.operators.cleaning import (CLEAN_CALENDAR_SQL, CLEAN_CUSTOMERS_SQL,
+                                         CLEAN_PRODUCTS_SQL, CLEAN_STORES_SQL, clean_calendar)
 from martlake.operators.dimensions import upsert_customers, upsert_products, upsert_stores
 from martlake.operators.facts import enrich_lines, kept_lines
 from martlake.sources.feeds import Feeds
@@ -65,3 +66,45 @@ class StagedStar:
     @cached_property
     def star(self) -> Star:
         return Star(self.calendar, self.customers, self.products, self.stores, self.facts)
+
+
+# DuckDB SQL for the star derived from the staged tables: a WITH-list that defines
+# clean_calendar, customers, products, stores (latest kept extract per id) and facts
+# (kept sale lines with dimension attributes), for tests of the reports.
+def _latest(table: str, key: str) -> str:
+    return (f"SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY {key} "
+            f"ORDER BY extract_no DESC) AS rn FROM ({table})) WHERE rn = 1")
+
+
+STAR_SQL = f"""
+WITH clean_calendar AS ({CLEAN_CALENDAR_SQL}),
+customers AS ({_latest(CLEAN_CUSTOMERS_SQL, "customer_id")}),
+products AS ({_latest(CLEAN_PRODUCTS_SQL, "product_id")}),
+stores AS ({_latest(CLEAN_STORES_SQL, "store_id")}),
+first_lines AS (
+  SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER
+    (PARTITION BY transaction_id, product_id ORDER BY arrival_seq) AS rn FROM txn_lines)
+  WHERE rn = 1),
+measured AS (
+  SELECT l.transaction_id, l.product_id, l.arrival_seq, TRY_CAST(l.transaction_date AS DATE) AS transaction_date,
+         c.time_key, l.customer_id, l.store_id, l.quantity, l.unit_price, l.discount_pct,
+         l.return_quantity, l.source_system, l.net_revenue AS source_net_revenue,
+         round(l.unit_price * l.quantity * l.discount_pct * 0.01, 2) AS discount_amount,
+         p.margin_pct, p.product_id IS NOT NULL AS known_product
+  FROM first_lines l
+  LEFT JOIN clean_calendar c ON c.full_date = TRY_CAST(l.transaction_date AS DATE)
+  LEFT JOIN products p ON p.product_id = l.product_id),
+derived AS (
+  SELECT *, unit_price * quantity - discount_amount AS net_revenue FROM measured),
+clean_sales AS (
+  SELECT d.* EXCLUDE (margin_pct, known_product),
+         round(d.net_revenue * d.margin_pct * 0.01, 2) AS gross_profit
+  FROM derived d
+  WHERE d.time_key IS NOT NULL AND d.known_product
+    AND d.customer_id IN (SELECT customer_id FROM customers)
+    AND d.store_id IN (SELECT store_id FROM stores)
+    AND d.quantity > 0 AND d.unit_price > 0 AND d.discount_pct >= 0
+    AND d.return_quantity >= 0 AND d.return_quantity <= d.quantity
+    AND d.source_system IN ('POS', 'ERP', 'E-commerce')
+    AND d.net_revenue >= 0 AND round(d.net_revenue * d.margin_pct * 0.01, 2) >= 0)
+"""
