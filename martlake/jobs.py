@@ -118,7 +118,8 @@ def assign_surrogate_keys(spark: SparkSession, base: str) -> DataFrame:
 def resolve_surrogate_keys(spark: SparkSession, base: str) -> DataFrame:
     st = _staged(spark, base)
     first = fact_ops.rank_arrivals(st.feeds.sales, ["arrival_seq"]).filter("_arrival_rank = 1")
-    resolved, _counts = fact_ops.resolve_surrogate_keys(first, st.customers, st.products, st.stores)
+    resolved, counts = fact_ops.resolve_surrogate_keys(first, st.customers, st.products, st.stores)
+    _side_warehouse(spark).write_side_table("unresolved_line_counts", counts, 0)
     return resolved.select("arrival_seq", "transaction_id", "product_id", "customer_key",
                            "product_key", "store_key")
 
@@ -134,6 +135,13 @@ def customer_tier_changes(spark: SparkSession, base: str) -> DataFrame:
 # ---- data quality -------------------------------------------------------------------
 
 
+def _side_warehouse(spark: SparkSession):
+    """A fresh folder on shared storage for a job's side outputs (quarantines, counts)."""
+    from martlake.session import new_warehouse_path
+    from martlake.warehouse.store import Warehouse
+    return Warehouse(spark, new_warehouse_path(spark, "side"))
+
+
 def cleaning_stats(spark: SparkSession, base: str) -> DataFrame:
     st = _staged(spark, base)
     f = st.feeds
@@ -141,8 +149,14 @@ def cleaning_stats(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rejected_sales_lines(spark: SparkSession, base: str) -> DataFrame:
-    return fact_ops.rejected_lines(_staged(spark, base).enriched).select(
-        "arrival_seq", "transaction_id", "product_id", "reason")
+    """Rejected lines; the full staged rows go to a quarantine table, the result lists reasons."""
+    st = _staged(spark, base)
+    rejected = fact_ops.rejected_lines(st.enriched)
+    staged_cols = [c for c in st.feeds.sales.columns if c not in ("net_revenue", "discount_amount")]
+    quarantine = rejected.select(*staged_cols, "source_net_revenue", "source_discount_amount", "reason")
+    wh = _side_warehouse(spark)
+    path = wh.write_side_table("quarantine/sales", quarantine, 0)
+    return spark.read.parquet(path).select("arrival_seq", "transaction_id", "product_id", "reason")
 
 
 def quality_rule_violations(spark: SparkSession, base: str) -> DataFrame:
@@ -153,8 +167,10 @@ def quality_rule_violations(spark: SparkSession, base: str) -> DataFrame:
 
 
 def enforce_contract(spark: SparkSession, base: str) -> DataFrame:
+    """Violations of the customer table definition, written to a quarantine table."""
     _conforming, violations = quality.enforce_customer_contract(Feeds(spark, base).customers)
-    return violations
+    path = _side_warehouse(spark).write_side_table("quarantine/customer_contract", violations, 0)
+    return spark.read.parquet(path)
 
 
 def price_mismatch_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -315,8 +331,7 @@ def build_calendar_staged(spark: SparkSession, base: str) -> DataFrame:
 
 def read_staged_csv(spark: SparkSession, base: str) -> DataFrame:
     valid, quarantined = csv_lines.parse_lines(Feeds(spark, base).drop_files)
-    wh = Warehouse.create(spark, new_warehouse_path(spark, "staging"))
-    wh.write_side_table("quarantine/csv_lines", quarantined, 0)
+    _side_warehouse(spark).write_side_table("quarantine/csv_lines", quarantined, 0)
     return valid
 
 
