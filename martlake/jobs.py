@@ -356,19 +356,20 @@ def replayed_lines(spark: SparkSession, base: str) -> DataFrame:
                          changed.alias("changed"))
 
 
+APPENDED_COLUMNS = ["transaction_id", "product_id", "transaction_date", "customer_key",
+                    "product_key", "store_key", "quantity", "unit_price", "net_revenue",
+                    "gross_profit", "discount_pct", "return_quantity", "source_system"]
+
+
 def append_new_facts(spark: SparkSession, base: str) -> DataFrame:
-    """Batch lines of the extract files that are not stored yet, stamped for insertion."""
-    st = _staged(spark, base)
-    valid, _ = csv_lines.parse_lines(st.feeds.drop_files)
-    batch = valid.withColumn("arrival_seq", F.lit(None).cast("bigint"))
-    enriched = fact_ops.enrich_lines(batch, st.calendar, st.customers, st.products, st.stores,
-                                     ["file_name", "line_no"])
-    fresh = fact_ops.new_facts(fact_ops.kept_lines(enriched), st.facts)
-    now = F.current_timestamp().cast("timestamp_ntz")
-    return fresh.select("transaction_id", "product_id", "transaction_date", "customer_key",
-                        "product_key", "store_key", "quantity", "unit_price", "net_revenue",
-                        "gross_profit", "discount_pct", "return_quantity", "source_system",
-                        now.alias("created_at"), now.alias("updated_at"))
+    """The rows one incremental load inserts after the initial load: new keys only.
+
+    The warehouse stamps ``created_at`` and ``updated_at`` on every inserted row
+    and the run log records the inserted count.
+    """
+    wh = _loaded(spark, base)
+    run_id = pipeline.incremental_load(wh, Feeds(spark, base).drop_files)
+    return wh.facts().filter(F.col("load_run") == run_id).select(*APPENDED_COLUMNS)
 
 
 def _loaded(spark: SparkSession, base: str) -> Warehouse:

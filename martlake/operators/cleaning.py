@@ -1,7 +1,9 @@
 """Cleaning of staged dimension extracts and the staged calendar.
 
 Each dimension extract (``extract_no``) is cleaned on its own, steps in a fixed
-order: keep the first row per id by ``arrival_seq``, fill nulls, parse dates,
+order. Extract rows are hash-partitioned by business id alone, which serves
+both the per-extract deduplication here and the per-id merge that follows,
+so a dimension is shuffled once. The steps: keep the first row per id by ``arrival_seq``, fill nulls, parse dates,
 then drop rows that break a rule. Deduplication runs before validation, so an
 invalid first row removes its id from that extract even if a valid copy
 follows. Comparisons are exact: case and spaces count.
@@ -56,7 +58,7 @@ def valid_store(df: DataFrame) -> F.Column:
 
 def clean_customers(feed: DataFrame) -> DataFrame:
     """One row per (extract_no, customer_id) kept; email and phone filled."""
-    first = keep_first(feed, ["extract_no", "customer_id"], ["arrival_seq"])
+    first = keep_first(feed.repartition("customer_id"), ["extract_no", "customer_id"], ["arrival_seq"])
     filled = first.withColumns({
         "email": F.coalesce("email", F.lit(UNKNOWN_EMAIL)),
         "phone": F.coalesce("phone", F.lit(UNKNOWN_PHONE)),
@@ -67,7 +69,7 @@ def clean_customers(feed: DataFrame) -> DataFrame:
 
 def clean_products(feed: DataFrame) -> DataFrame:
     """One row per (extract_no, product_id) kept; subcategory and supplier filled."""
-    first = keep_first(feed, ["extract_no", "product_id"], ["arrival_seq"])
+    first = keep_first(feed.repartition("product_id"), ["extract_no", "product_id"], ["arrival_seq"])
     filled = first.withColumns({
         "subcategory": F.coalesce("subcategory", "category"),
         "supplier_id": F.coalesce("supplier_id", F.lit(UNKNOWN_SUPPLIER_ID)),
@@ -81,7 +83,7 @@ def clean_products(feed: DataFrame) -> DataFrame:
 
 def clean_stores(feed: DataFrame) -> DataFrame:
     """One row per (extract_no, store_id) kept; address and floor area filled."""
-    first = keep_first(feed, ["extract_no", "store_id"], ["arrival_seq"])
+    first = keep_first(feed.repartition("store_id"), ["extract_no", "store_id"], ["arrival_seq"])
     filled = first.withColumns({
         "address": F.coalesce("address", F.lit(UNKNOWN_ADDRESS)),
         "square_footage": F.coalesce("square_footage", F.lit(0)),

@@ -26,8 +26,9 @@ def assign_surrogate_keys(ids: DataFrame, id_col: str, key_col: str, order_col:
     local = bucketed.withColumn(
         "_local_rank",
         F.row_number().over(Window.partitionBy(order_col, "_bucket").orderBy(id_col)))
-    # One row per (order value, bucket): at most (distinct orders × buckets) rows.
-    counts = bucketed.groupBy(order_col, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per (order value, bucket): at most (distinct orders × buckets) rows. Counted
+    # from the ranked rows, which are already partitioned by (order value, bucket).
+    counts = local.groupBy(order_col, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",
         F.coalesce(F.sum("_n").over(Window.orderBy(order_col, "_bucket")
