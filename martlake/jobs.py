@@ -9,9 +9,16 @@ that ``martlake.session.warehouse_root`` derives from the session.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.plans import reports
-from martlake.plans.star import Star
-
+from martlake.operators import cleaning, dimensions, quality
+from martlake.operators import facts as fact_ops
+from martlake.plans import analytics, approx, learning, reports, runlog
+from martlake.plans.star import StagedStar, Star
+from martlake.session import new_warehouse_path
+from martlake.sources import calendar as calendar_source
+from martlake.sources import csv_lines, generators
+from martlake.sources.feeds import Feeds
+from martlake.warehouse import pipeline
+from martlake.warehouse.store import FACT_COLUMNS, Warehouse
 
 def _star(spark: SparkSession, base: str) -> Star:
     return Star.from_feeds(spark, base)
@@ -67,9 +74,6 @@ def channel_comparison(spark: SparkSession, base: str) -> DataFrame:
 
 # ---- cleaning, keys and dimensions -------------------------------------------------
 
-from martlake.operators import cleaning, dimensions, facts as fact_ops, quality  # noqa: E402
-from martlake.sources.feeds import Feeds  # noqa: E402
-from martlake.plans.star import StagedStar  # noqa: E402
 
 
 def _staged(spark: SparkSession, base: str) -> StagedStar:
@@ -137,8 +141,6 @@ def customer_tier_changes(spark: SparkSession, base: str) -> DataFrame:
 
 def _side_warehouse(spark: SparkSession):
     """A fresh folder on shared storage for a job's side outputs (quarantines, counts)."""
-    from martlake.session import new_warehouse_path
-    from martlake.warehouse.store import Warehouse
     return Warehouse(spark, new_warehouse_path(spark, "side"))
 
 
@@ -221,7 +223,6 @@ def upsert_stores(spark: SparkSession, base: str) -> DataFrame:
 
 # ---- run log ------------------------------------------------------------------------
 
-from martlake.plans import analytics, runlog  # noqa: E402
 
 
 def _runs(spark: SparkSession, base: str) -> DataFrame:
@@ -313,10 +314,6 @@ def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
 
 # ---- sources, extracts and the warehouse ----------------------------------------------
 
-from martlake.session import new_warehouse_path  # noqa: E402
-from martlake.sources import calendar as calendar_source, csv_lines  # noqa: E402
-from martlake.warehouse import pipeline  # noqa: E402
-from martlake.warehouse.store import FACT_COLUMNS, Warehouse  # noqa: E402
 
 
 def build_calendar(spark: SparkSession, base: str) -> DataFrame:
@@ -418,8 +415,6 @@ def _upsert_in_order(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 # ---- approximate aggregates, samples, affinity and models ----------------------------
 
-from martlake.plans import approx, learning  # noqa: E402
-from martlake.sources import generators  # noqa: E402
 
 
 def approx_unique_customers(spark: SparkSession, base: str) -> DataFrame:

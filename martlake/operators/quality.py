@@ -227,3 +227,30 @@ def detect_duplicates(lines: DataFrame) -> DataFrame:
     per = lines.groupBy(*SALE_KEY).agg(F.count(F.lit(1)).alias("occurrences"),
                                        F.count_distinct("arrival_seq").alias("versions"))
     return per.filter(F.col("occurrences") > 1)
+
+
+# DuckDB SQL stating some checks over the staged tables, for tests.
+DETECT_DUPLICATES_SQL = """
+SELECT transaction_id, product_id, count(*) AS occurrences, count(DISTINCT arrival_seq) AS versions
+FROM txn_lines GROUP BY transaction_id, product_id HAVING count(*) > 1"""
+
+
+def cleaning_stats_sql(clean_sales_sql: str) -> str:
+    """Cleaning counts per batch, given SQL that ends in a ``clean_sales`` relation."""
+    from martlake.operators.cleaning import (CLEAN_CALENDAR_SQL, CLEAN_CUSTOMERS_SQL,
+                                             CLEAN_PRODUCTS_SQL, CLEAN_STORES_SQL)
+
+    def per(table, staged, cleaned, by_extract):
+        e = "extract_no" if by_extract else "0"
+        return f"""
+SELECT '{table}' AS table_name, CAST(o.e AS INTEGER) AS extract_no, o.n AS original_count,
+  coalesce(c.n, 0) AS cleaned_count, o.n - coalesce(c.n, 0) AS removed_count
+FROM (SELECT {e} AS e, count(*) AS n FROM {staged} GROUP BY 1) o
+LEFT JOIN (SELECT {e} AS e, count(*) AS n FROM ({cleaned}) GROUP BY 1) c USING (e)"""
+    return clean_sales_sql + " UNION ALL ".join([
+        "SELECT * FROM (" + per("calendar", "calendar_feed", CLEAN_CALENDAR_SQL, False) + ")",
+        "SELECT * FROM (" + per("customers", "shopper_feed", CLEAN_CUSTOMERS_SQL, True) + ")",
+        "SELECT * FROM (" + per("products", "product_feed", CLEAN_PRODUCTS_SQL, True) + ")",
+        "SELECT * FROM (" + per("stores", "store_feed", CLEAN_STORES_SQL, True) + ")",
+        "SELECT * FROM (" + per("sales", "txn_lines", "SELECT * FROM clean_sales", False) + ")",
+    ])

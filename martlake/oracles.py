@@ -4,8 +4,8 @@ Each statement is a constant beside the code of its query; it runs over the
 staged tables registered as DuckDB views under their own names.
 """
 
-from martlake.operators import cleaning
-from martlake.plans import reports
+from martlake.operators import cleaning, quality
+from martlake.plans import analytics, reports, runlog
 from martlake.plans.star import STAR_SQL
 
 ORACLE_SQL: dict[str, str] = {
@@ -29,4 +29,18 @@ SELECT transaction_id, product_id, arrival_seq, transaction_date, time_key, cust
     "daily_sales_summary": reports.DAILY_SALES_SUMMARY_SQL,
     "channel_comparison": reports.CHANNEL_COMPARISON_SQL,
     "category_performance": reports.CATEGORY_PERFORMANCE_SQL,
+    "run_state": runlog.RUN_STATE_SQL,
+    "failed_runs": runlog.FAILED_RUNS_SQL,
+    "recent_runs": runlog.RECENT_RUNS_SQL,
+    "run_performance": runlog.RUN_PERFORMANCE_SQL,
+    "detect_duplicates": quality.DETECT_DUPLICATES_SQL,
+    "cleaning_stats": quality.cleaning_stats_sql(STAR_SQL),
+    "late_arrivals": analytics.LATE_ARRIVALS_SQL,
+    "discount_band_profitability": analytics.DISCOUNT_BAND_PROFITABILITY_SQL,
+    "return_trends": analytics.RETURN_TRENDS_SQL,
+    "basket_size_distribution": analytics.BASKET_SIZE_DISTRIBUTION_SQL,
+    "cross_region_shopping": analytics.CROSS_REGION_SHOPPING_SQL,
+    "store_rank_in_region": analytics.STORE_RANK_IN_REGION_SQL,
+    "year_over_year_category": analytics.YEAR_OVER_YEAR_CATEGORY_SQL,
+    "daily_revenue_filled": analytics.DAILY_REVENUE_FILLED_SQL,
 }

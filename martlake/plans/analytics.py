@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from martlake.functions.domains import CHANNELS
 from martlake.functions.measures import pct, ratio
-from martlake.plans.reports import (CORE, core_aggs, margin_pct, return_rate, rfm_segment,
-                                    _return_aggs)
-from martlake.plans.star import Star
+from martlake.plans.reports import (CORE, _return_aggs, _sql_ratio, core_aggs, margin_pct,
+                                    return_rate, rfm_segment)
+from martlake.plans.star import STAR_SQL, Star
 
 
 def _d(value) -> Column:
@@ -256,3 +256,85 @@ def late_arrivals(txn_lines: DataFrame) -> DataFrame:
     per = lines.groupBy("source_system", band.alias("band")).agg(F.count(F.lit(1)).alias("lines"))
     total = F.sum("lines").over(Window.partitionBy("source_system"))
     return per.withColumn("share_pct", pct(F.col("lines"), total, 0, 0))
+
+
+# ---- DuckDB SQL stating some analyses over the staged tables, for tests --------------
+
+LATE_ARRIVALS_SQL = f"""
+WITH lines AS (SELECT DISTINCT ON (arrival_seq) * FROM txn_lines),
+banded AS (
+  SELECT source_system,
+    CASE WHEN d <= 0 THEN 'same day' WHEN d = 1 THEN '1 day' WHEN d <= 7 THEN '2-7 days'
+         WHEN d <= 30 THEN '8-30 days' ELSE 'over 30 days' END AS band
+  FROM (SELECT source_system,
+          CAST(extracted_at AS DATE) - TRY_CAST(transaction_date AS DATE) AS d FROM lines)),
+per AS (SELECT source_system, band, count(*) AS lines FROM banded GROUP BY ALL)
+SELECT source_system, band, lines,
+  {_sql_ratio("lines", "sum(lines) OVER (PARTITION BY source_system)", 0, 0, times=100)} AS share_pct
+FROM per"""
+
+DISCOUNT_BAND_PROFITABILITY_SQL = STAR_SQL + f"""
+SELECT f.discount_pct, count(*) AS lines, count(DISTINCT f.transaction_id) AS total_transactions,
+  CAST(sum(f.quantity) AS BIGINT) AS total_units_sold,
+  CAST(sum(f.discount_amount) AS DECIMAL(20,2)) AS total_discount_amount,
+  CAST(sum(f.net_revenue) AS DECIMAL(22,2)) AS total_net_revenue,
+  CAST(sum(f.gross_profit) AS DECIMAL(22,2)) AS total_gross_profit,
+  {_sql_ratio("sum(f.gross_profit)", "sum(f.net_revenue)", times=100)} AS profit_margin_pct,
+  {_sql_ratio("sum(f.return_quantity)", "sum(f.quantity)", 0, 0, times=100)} AS return_rate_pct
+FROM clean_sales f GROUP BY f.discount_pct ORDER BY f.discount_pct"""
+
+RETURN_TRENDS_SQL = STAR_SQL + f"""
+SELECT p.category, CAST(date_trunc('month', f.transaction_date) AS DATE) AS month,
+  CAST(sum(f.quantity) AS BIGINT) AS units_sold, CAST(sum(f.return_quantity) AS BIGINT) AS units_returned,
+  count(*) FILTER (WHERE f.return_quantity > 0) AS lines_with_returns,
+  {_sql_ratio("sum(f.return_quantity)", "sum(f.quantity)", 0, 0, times=100)} AS return_rate_pct
+FROM clean_sales f JOIN products p USING (product_id) GROUP BY ALL"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = STAR_SQL + f""",
+baskets AS (SELECT transaction_id, CAST(count(*) AS INTEGER) AS basket_lines,
+                   sum(net_revenue) AS v, min(store_id) AS store_id
+            FROM clean_sales GROUP BY transaction_id)
+SELECT s.channel, b.basket_lines, count(*) AS transactions,
+  CAST(sum(b.v) AS DECIMAL(22,2)) AS total_net_revenue,
+  {_sql_ratio("sum(b.v)", "count(*)", 2, 0)} AS avg_basket_value
+FROM baskets b JOIN stores s USING (store_id) GROUP BY ALL"""
+
+CROSS_REGION_SHOPPING_SQL = STAR_SQL + f""",
+cells AS (
+  SELECT c.region AS customer_region, s.region AS store_region,
+    count(DISTINCT f.customer_id) AS customers, count(DISTINCT f.transaction_id) AS total_transactions,
+    CAST(sum(f.net_revenue) AS DECIMAL(22,2)) AS total_net_revenue
+  FROM clean_sales f JOIN customers c USING (customer_id) JOIN stores s USING (store_id) GROUP BY ALL)
+SELECT *, {_sql_ratio("total_net_revenue", "sum(total_net_revenue) OVER (PARTITION BY customer_region)",
+                      times=100)} AS share_of_customer_region_pct FROM cells"""
+
+STORE_RANK_IN_REGION_SQL = STAR_SQL + f""",
+monthly AS (
+  SELECT f.store_id, CAST(date_trunc('month', f.transaction_date) AS DATE) AS month, s.region,
+    CAST(sum(f.net_revenue) AS DECIMAL(22,2)) AS total_net_revenue
+  FROM clean_sales f JOIN stores s USING (store_id) GROUP BY ALL)
+SELECT store_id, month, region, total_net_revenue,
+  CAST(rank() OVER (PARTITION BY region, month ORDER BY total_net_revenue DESC) AS INTEGER) AS region_rank,
+  {_sql_ratio("total_net_revenue", "sum(total_net_revenue) OVER (PARTITION BY region, month)", times=100)}
+    AS region_share_pct
+FROM monthly"""
+
+YEAR_OVER_YEAR_CATEGORY_SQL = STAR_SQL + f""",
+cells AS (
+  SELECT p.category, c.month_num,
+    CAST(coalesce(sum(f.net_revenue) FILTER (WHERE c.year = 2025), 0) AS DECIMAL(22,2)) AS revenue_2025,
+    CAST(coalesce(sum(f.net_revenue) FILTER (WHERE c.year = 2024), 0) AS DECIMAL(22,2)) AS revenue_2024
+  FROM clean_sales f JOIN products p USING (product_id) JOIN clean_calendar c USING (time_key)
+  WHERE c.year IN (2024, 2025) GROUP BY ALL)
+SELECT *, {_sql_ratio("revenue_2025 - revenue_2024", "revenue_2024", times=100)} AS yoy_growth_pct
+FROM cells"""
+
+DAILY_REVENUE_FILLED_SQL = STAR_SQL + """
+SELECT c.full_date, ch.channel, count(DISTINCT f.transaction_id) AS transactions,
+  CAST(coalesce(sum(f.net_revenue), 0) AS DECIMAL(22,2)) AS total_net_revenue
+FROM clean_calendar c
+CROSS JOIN (VALUES ('POS'), ('ERP'), ('E-commerce')) ch(channel)
+LEFT JOIN (SELECT f.*, s.channel FROM clean_sales f JOIN stores s USING (store_id)) f
+  ON f.transaction_date = c.full_date AND f.channel = ch.channel
+WHERE c.full_date BETWEEN DATE '2025-10-01' AND DATE '2025-12-31'
+GROUP BY ALL"""

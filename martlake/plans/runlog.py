@@ -107,3 +107,30 @@ def failed_run_errors(runs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("failures"),
         F.min("start_time").alias("first_seen"),
         F.max("start_time").alias("last_seen"))
+
+
+# DuckDB SQL stating the run state over the staged run events, for tests.
+RUN_STATE_SQL = """
+WITH starts AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY event_time, event_id) AS rn
+                 FROM run_log_events WHERE event_type = 'start') WHERE rn = 1),
+finishes AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id
+                                              ORDER BY event_time DESC, event_id DESC) AS rn
+                 FROM run_log_events WHERE event_type = 'finish') WHERE rn = 1)
+SELECT s.run_id, s.run_mode, s.source_system, s.event_time AS start_time, f.event_time AS end_time,
+  coalesce(f.status, 'running') AS status, coalesce(f.rows_processed, 0) AS rows_processed,
+  coalesce(f.rows_inserted, 0) AS rows_inserted, coalesce(f.rows_updated, 0) AS rows_updated,
+  f.error_message
+FROM starts s LEFT JOIN finishes f USING (run_id)"""
+
+FAILED_RUNS_SQL = f"""
+SELECT * FROM ({RUN_STATE_SQL}) WHERE status = 'failed' ORDER BY start_time DESC, run_id DESC"""
+
+RECENT_RUNS_SQL = f"""
+SELECT * FROM ({RUN_STATE_SQL}) ORDER BY start_time DESC, run_id DESC LIMIT 10"""
+
+RUN_PERFORMANCE_SQL = f"""
+SELECT run_mode, count(*) AS completed_runs, avg(rows_processed) AS avg_rows,
+  avg(CAST(trunc(epoch(end_time) - epoch(start_time)) AS BIGINT)) AS avg_duration_sec
+FROM ({RUN_STATE_SQL}) WHERE status = 'completed' GROUP BY run_mode"""
