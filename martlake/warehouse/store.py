@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from martlake.plans.runlog import EVENT_SCHEMA
 
 COMMIT_SCHEMA = ("table_name string, version bigint, run_id bigint, row_count bigint, "
-                 "committed_at timestamp_ntz")
+                 "max_key bigint, committed_at timestamp_ntz")
 FACT_COLUMNS = ["sale_key", "transaction_id", "product_id", "transaction_date", "time_key",
                 "customer_key", "product_key", "store_key", "quantity", "unit_price",
                 "net_revenue", "gross_profit", "discount_pct", "discount_amount",
@@ -71,8 +71,9 @@ class Warehouse:
         found = self._read(self.path("commits"), COMMIT_SCHEMA)
         return found if found is not None else self.spark.createDataFrame([], COMMIT_SCHEMA)
 
-    def _commit(self, table: str, version: int, run_id: int, rows: int) -> None:
-        row = [(table, version, run_id, rows, _now())]
+    def _commit(self, table: str, version: int, run_id: int, rows: int,
+                max_key: int | None = None) -> None:
+        row = [(table, version, run_id, rows, max_key, _now())]
         (self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self.path("commits")))
 
@@ -136,10 +137,9 @@ class Warehouse:
         return None if facts is None else facts.select("transaction_id", "product_key")
 
     def max_sale_key(self) -> int:
-        facts = self.facts()
-        if facts is None:
-            return 0
-        return int(facts.agg(F.max("sale_key")).first()[0] or 0)
+        """Largest sale key written, from the commit records (no scan of the facts)."""
+        top = self.commits().filter(F.col("table_name") == "facts").agg(F.max("max_key")).first()[0]
+        return int(top or 0)
 
     def append_facts(self, rows: DataFrame, run_id: int) -> int:
         """Append new facts for ``run_id`` into month partitions and publish them.
@@ -162,10 +162,10 @@ class Warehouse:
         })
         seen = Observation(f"facts_{run_id}")
         out = stamped.select(*FACT_COLUMNS, "created_at", "updated_at", "sale_month", "load_run")
-        (out.observe(seen, F.count(F.lit(1)).alias("rows"))
+        (out.observe(seen, F.count(F.lit(1)).alias("rows"), F.max("sale_key").alias("top"))
          .write.mode("append").partitionBy("sale_month", "load_run").parquet(self.path("facts")))
-        count = seen.get["rows"]
-        self._commit("facts", run_id, run_id, count)
+        count, top = seen.get["rows"], seen.get["top"]
+        self._commit("facts", run_id, run_id, count, top if top is not None else base)
         return count
 
     # ---- run log ----------------------------------------------------------------------

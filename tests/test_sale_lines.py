@@ -87,3 +87,12 @@ def test_new_facts_existing_row_wins(spark):
     got = sorted((r.transaction_id, r.product_key) for r in new_facts(batch, stored).collect())
     assert got == [("T1", 2), ("T2", 1)]
     assert new_facts(batch, batch.select("transaction_id", "product_key")).count() == 0
+
+
+def test_new_facts_shuffle_path_matches_broadcast_path(spark):
+    stored = spark.createDataFrame([("T1", 1), ("T3", 1)], "transaction_id string, product_key long")
+    batch = spark.createDataFrame([("T1", 1, 5), ("T1", 2, 1), ("T2", 1, 1), ("T3", 1, 2)],
+                                  "transaction_id string, product_key long, quantity int")
+    small = sorted(tuple(r) for r in new_facts(batch, stored).collect())
+    large = sorted(tuple(r) for r in new_facts(batch, stored, broadcast_rows=0).collect())
+    assert small == large == [("T1", 2, 1), ("T2", 1, 1)]

@@ -57,7 +57,10 @@ def test_calendar_written_once(spark, loaded):
 
 def test_incremental_load_is_replay_safe(spark, small, loaded):
     lines = Feeds(spark, small).drop_files
-    pipeline.incremental_load(loaded, lines)
+    top_before = loaded.facts().agg(F.max("sale_key")).first()[0]
+    run_id = pipeline.incremental_load(loaded, lines)
+    new_keys = loaded.facts().filter(F.col("load_run") == run_id).agg(F.min("sale_key")).first()[0]
+    assert new_keys is None or new_keys > top_before
     after_first = _fact_rows(loaded)
     pipeline.incremental_load(loaded, lines)
     assert _fact_rows(loaded) == after_first
