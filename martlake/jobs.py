@@ -308,6 +308,14 @@ def daily_revenue_anomalies(spark: SparkSession, base: str) -> DataFrame:
     return analytics.daily_revenue_anomalies(_star(spark, base))
 
 
+def basket_margin_by_tier(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.basket_margin_by_tier(_star(spark, base))
+
+
+def supplier_performance(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.supplier_performance(_star(spark, base))
+
+
 def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
     return analytics.late_arrivals(Feeds(spark, base).sales)
 

@@ -43,4 +43,6 @@ SELECT transaction_id, product_id, arrival_seq, transaction_date, time_key, cust
     "store_rank_in_region": analytics.STORE_RANK_IN_REGION_SQL,
     "year_over_year_category": analytics.YEAR_OVER_YEAR_CATEGORY_SQL,
     "daily_revenue_filled": analytics.DAILY_REVENUE_FILLED_SQL,
+    "basket_margin_by_tier": analytics.BASKET_MARGIN_BY_TIER_SQL,
+    "supplier_performance": analytics.SUPPLIER_PERFORMANCE_SQL,
 }

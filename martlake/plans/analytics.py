@@ -243,6 +243,31 @@ def daily_revenue_anomalies(star: Star, start="2024-01-29", end="2025-12-31",
                       ((F.col("r").cast("double") - mean) / std).alias("z_score"))
 
 
+def basket_margin_by_tier(star: Star) -> DataFrame:
+    """Baskets, revenue, margin and basket value per customer loyalty tier and store channel."""
+    facts = (star.facts
+             .join(star.customers.select("customer_key", "loyalty_tier"), "customer_key")
+             .join(star.stores.select("store_key", "channel"), "store_key"))
+    per = facts.groupBy("loyalty_tier", "channel").agg(*core_aggs())
+    return (per.select("loyalty_tier", "channel", *CORE, margin_pct(),
+                       ratio(F.col("total_net_revenue"), F.col("total_transactions"), 2, 0)
+                       .alias("avg_basket_value"))
+               .orderBy("loyalty_tier", "channel"))
+
+
+def supplier_performance(star: Star) -> DataFrame:
+    """Products sold, revenue, margin and return rate per supplier."""
+    prods = star.products.select("product_key", "supplier_id", "supplier_name")
+    per = (star.facts.join(prods, "product_key")
+           .groupBy("supplier_id")
+           .agg(F.min("supplier_name").alias("supplier_name"),
+                F.count_distinct("product_key").alias("products_sold"),
+                *core_aggs(), *_return_aggs()))
+    return (per.select("supplier_id", "supplier_name", "products_sold", *CORE, margin_pct(),
+                       return_rate())
+               .orderBy(F.desc("total_net_revenue"), "supplier_id"))
+
+
 LATENESS_BANDS = ["same day", "1 day", "2-7 days", "8-30 days", "over 30 days"]
 
 
@@ -338,3 +363,24 @@ LEFT JOIN (SELECT f.*, s.channel FROM clean_sales f JOIN stores s USING (store_i
   ON f.transaction_date = c.full_date AND f.channel = ch.channel
 WHERE c.full_date BETWEEN DATE '2025-10-01' AND DATE '2025-12-31'
 GROUP BY ALL"""
+
+BASKET_MARGIN_BY_TIER_SQL = STAR_SQL + f"""
+SELECT c.loyalty_tier, s.channel, count(DISTINCT f.transaction_id) AS total_transactions,
+  CAST(sum(f.quantity) AS BIGINT) AS total_units_sold,
+  CAST(sum(f.net_revenue) AS DECIMAL(22,2)) AS total_net_revenue,
+  CAST(sum(f.gross_profit) AS DECIMAL(22,2)) AS total_gross_profit,
+  {_sql_ratio("sum(f.gross_profit)", "sum(f.net_revenue)", times=100)} AS profit_margin_pct,
+  {_sql_ratio("sum(f.net_revenue)", "count(DISTINCT f.transaction_id)", 2, 0)} AS avg_basket_value
+FROM clean_sales f JOIN customers c USING (customer_id) JOIN stores s USING (store_id)
+GROUP BY ALL ORDER BY loyalty_tier, channel"""
+
+SUPPLIER_PERFORMANCE_SQL = STAR_SQL + f"""
+SELECT p.supplier_id, min(p.supplier_name) AS supplier_name,
+  count(DISTINCT f.product_id) AS products_sold, count(DISTINCT f.transaction_id) AS total_transactions,
+  CAST(sum(f.quantity) AS BIGINT) AS total_units_sold,
+  CAST(sum(f.net_revenue) AS DECIMAL(22,2)) AS total_net_revenue,
+  CAST(sum(f.gross_profit) AS DECIMAL(22,2)) AS total_gross_profit,
+  {_sql_ratio("sum(f.gross_profit)", "sum(f.net_revenue)", times=100)} AS profit_margin_pct,
+  {_sql_ratio("sum(f.return_quantity)", "sum(f.quantity)", 0, 0, times=100)} AS return_rate_pct
+FROM clean_sales f JOIN products p USING (product_id)
+GROUP BY p.supplier_id ORDER BY total_net_revenue DESC, supplier_id"""
