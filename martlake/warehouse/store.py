@@ -2,8 +2,8 @@
 
 Layout under one root folder::
 
-    calendar/                                    written once, only into an empty table
-    dimensions/<name>/snapshot=<n>/              each merge writes a new snapshot
+    calendar/version=1-<id>/                     written once, only into an empty table
+    dimensions/<name>/snapshot=<n>-<id>/         each merge writes a new snapshot
     facts/sale_month=<yyyy-MM-01>/load_run=<id>/ facts, appended per load run
     commits/                                     one row per published write
     run_log/                                     append-only run start and finish events
@@ -14,10 +14,12 @@ or a fact write becomes visible only after its data is fully written and a
 row naming it is appended to ``commits``. Readers take the latest committed
 snapshot and the committed load runs only, so they never see a partial write,
 and an interrupted write is simply never published. Writes never touch a
-folder that readers use. One writer per warehouse is assumed.
+folder that readers use, and every folder name is new, so no write ever replaces
+or deletes existing files. One writer per warehouse is assumed.
 """
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 from martlake.plans.runlog import EVENT_SCHEMA
 
 COMMIT_SCHEMA = ("table_name string, version bigint, run_id bigint, row_count bigint, "
-                 "max_key bigint, committed_at timestamp_ntz")
+                 "max_key bigint, path string, committed_at timestamp_ntz")
 FACT_COLUMNS = ["sale_key", "transaction_id", "product_id", "transaction_date", "time_key",
                 "customer_key", "product_key", "store_key", "quantity", "unit_price",
                 "net_revenue", "gross_profit", "discount_pct", "discount_amount",
@@ -49,8 +51,8 @@ class Warehouse:
     def create(cls, spark: SparkSession, root: str) -> "Warehouse":
         """A new, empty warehouse: its commit table and run log exist from the start."""
         wh = cls(spark, root)
-        spark.createDataFrame([], COMMIT_SCHEMA).write.mode("overwrite").parquet(wh.path("commits"))
-        spark.createDataFrame([], EVENT_SCHEMA).write.mode("overwrite").parquet(wh.path("run_log"))
+        spark.createDataFrame([], COMMIT_SCHEMA).write.mode("errorifexists").parquet(wh.path("commits"))
+        spark.createDataFrame([], EVENT_SCHEMA).write.mode("errorifexists").parquet(wh.path("run_log"))
         return wh
 
     def path(self, *parts: str) -> str:
@@ -72,8 +74,8 @@ class Warehouse:
         return found if found is not None else self.spark.createDataFrame([], COMMIT_SCHEMA)
 
     def _commit(self, table: str, version: int, run_id: int, rows: int,
-                max_key: int | None = None) -> None:
-        row = [(table, version, run_id, rows, max_key, _now())]
+                max_key: int | None = None, path: str | None = None) -> None:
+        row = [(table, version, run_id, rows, max_key, path, _now())]
         (self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self.path("commits")))
 
@@ -82,12 +84,21 @@ class Warehouse:
         rows = self.commits().filter(F.col("table_name") == table).select("version").distinct()
         return sorted(r[0] for r in rows.collect())
 
+    def committed_path(self, table: str) -> str | None:
+        """Folder of the latest published version of a table."""
+        row = (self.commits().filter(F.col("table_name") == table)
+               .orderBy(F.desc("version"), F.desc("committed_at")).select("path").first())
+        return None if row is None else row[0]
+
+    def _fresh(self, *parts: str) -> str:
+        """A folder name no earlier write used, so a write never replaces existing files."""
+        return self.path(*parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}")
+
     # ---- calendar -------------------------------------------------------------------
 
     def calendar(self) -> DataFrame | None:
-        if not self.committed_versions("calendar"):
-            return None
-        return self.spark.read.parquet(self.path("calendar"))
+        path = self.committed_path("calendar")
+        return None if path is None else self.spark.read.parquet(path)
 
     def load_calendar_once(self, calendar: DataFrame, run_id: int = 0) -> tuple[int, bool]:
         """Write the calendar only into an empty table: (row count, whether it was written)."""
@@ -95,30 +106,29 @@ class Warehouse:
         if existing is not None and not existing.isEmpty():
             return existing.count(), False
         seen = Observation("calendar_rows")
+        target = self._fresh("calendar", "version=1")
         (calendar.observe(seen, F.count(F.lit(1)).alias("rows"))
-         .write.mode("overwrite").parquet(self.path("calendar")))
+         .write.mode("errorifexists").parquet(target))
         rows = seen.get["rows"]
-        self._commit("calendar", 1, run_id, rows)
+        self._commit("calendar", 1, run_id, rows, path=target)
         return rows, True
 
     # ---- dimensions -----------------------------------------------------------------
 
     def dimension(self, name: str) -> DataFrame | None:
         """The latest committed snapshot of a dimension, or None before the first load."""
-        versions = self.committed_versions(name)
-        if not versions:
-            return None
-        return self.spark.read.parquet(self.path("dimensions", name, f"snapshot={versions[-1]:06d}"))
+        path = self.committed_path(name)
+        return None if path is None else self.spark.read.parquet(path)
 
     def write_dimension(self, name: str, rows: DataFrame, run_id: int) -> int:
         """Write ``rows`` as a new snapshot and publish it; returns its row count."""
         versions = self.committed_versions(name)
         version = (versions[-1] if versions else 0) + 1
-        target = self.path("dimensions", name, f"snapshot={version:06d}")
+        target = self._fresh("dimensions", name, f"snapshot={version:06d}")
         seen = Observation(f"{name}_rows")
-        rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(target)
+        rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(target)
         count = seen.get["rows"]
-        self._commit(name, version, run_id, count)
+        self._commit(name, version, run_id, count, path=target)
         return count
 
     # ---- facts ----------------------------------------------------------------------
@@ -198,9 +208,27 @@ class Warehouse:
         self._append_event(run_id, "finish", None, status,
                            (rows_processed, rows_inserted, rows_updated), error_message)
 
+    # ---- published row sets -----------------------------------------------------------
+
+    def publish_rows(self, table: str, rows: DataFrame, version: int) -> str:
+        """Write rows into a new folder and publish them as ``version`` of ``table``."""
+        target = self._fresh(table, f"version={version:09d}")
+        seen = Observation(f"{table}_{version}")
+        rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(target)
+        self._commit(table, version, 0, seen.get["rows"], path=target)
+        return target
+
+    def published_rows(self, table: str) -> DataFrame:
+        """All published versions of ``table``, one folder per version (the first published)."""
+        commits = self.commits().filter(F.col("table_name") == table)
+        firsts = (commits.groupBy("version").agg(F.min_by("path", "committed_at").alias("path"))
+                  .orderBy("version").collect())
+        return self.spark.read.parquet(*[r["path"] for r in firsts])
+
     # ---- side outputs -----------------------------------------------------------------
 
     def write_side_table(self, name: str, rows: DataFrame, run_id: int) -> str:
-        target = self.path(name, f"run_id={run_id}")
-        rows.write.mode("overwrite").parquet(target)
+        """Write a run's side output (quarantine, counts) into a new folder; returns it."""
+        target = self._fresh(name, f"run_id={run_id}")
+        rows.write.mode("errorifexists").parquet(target)
         return target
