@@ -97,7 +97,7 @@ def clean_calendar(spark: SparkSession, base: str) -> DataFrame:
 
 
 def clean_sales(spark: SparkSession, base: str) -> DataFrame:
-    return _staged(spark, base).facts.select(*fact_ops.CLEAN_SALES_COLUMNS)
+    return _staged(spark, base).facts_by_id.select(*fact_ops.CLEAN_SALES_COLUMNS)
 
 
 def assign_time_key(spark: SparkSession, base: str, fallback_key: int | None = None) -> DataFrame:
@@ -147,13 +147,14 @@ def _side_warehouse(spark: SparkSession):
 def cleaning_stats(spark: SparkSession, base: str) -> DataFrame:
     st = _staged(spark, base)
     f = st.feeds
-    return quality.cleaning_stats(f.calendar, f.customers, f.products, f.stores, f.sales, st.facts)
+    return quality.cleaning_stats(f.calendar, f.customers, f.products, f.stores, f.sales,
+                                  st.facts_by_id)
 
 
 def rejected_sales_lines(spark: SparkSession, base: str) -> DataFrame:
     """Rejected lines; the full staged rows go to a quarantine table, the result lists reasons."""
     st = _staged(spark, base)
-    rejected = fact_ops.rejected_lines(st.enriched)
+    rejected = fact_ops.rejected_lines(st.enriched_by_id)
     staged_cols = [c for c in st.feeds.sales.columns if c not in ("net_revenue", "discount_amount")]
     quarantine = rejected.select(*staged_cols, "source_net_revenue", "source_discount_amount", "reason")
     wh = _side_warehouse(spark)
@@ -201,7 +202,7 @@ def check_referential_integrity(spark: SparkSession, base: str) -> DataFrame:
 
 def reconcile_aggregates(spark: SparkSession, base: str) -> DataFrame:
     st = _staged(spark, base)
-    kept = st.enriched.filter("reject_reason IS NULL")
+    kept = st.enriched_by_id.filter("reject_reason IS NULL")
     return quality.reconcile_aggregates(kept)
 
 

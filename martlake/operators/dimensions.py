@@ -33,13 +33,7 @@ def merge_dimension(incoming: DataFrame, id_col: str, key_col: str,
     the attributes and ``last_extract_no``.
     """
     attrs = [c for c in incoming.columns if c not in ("extract_no", id_col)]
-    by_id = Window.partitionBy(id_col)
-    latest = (incoming
-              .withColumn("_first_extract", F.min("extract_no").over(by_id))
-              .withColumn("_latest", F.row_number().over(by_id.orderBy(F.desc("extract_no"))))
-              .filter(F.col("_latest") == 1)
-              .withColumnRenamed("extract_no", "last_extract_no")
-              .drop("_latest"))
+    latest = latest_members(incoming, id_col, keep_first_extract=True)
     columns = [key_col, id_col, *attrs, "last_extract_no"]
     if stored is None:
         keyed = assign_surrogate_keys(latest, id_col, key_col, "_first_extract", 0, buckets)
@@ -57,6 +51,22 @@ def merge_dimension(incoming: DataFrame, id_col: str, key_col: str,
             .unionByName(new_keyed.select(*columns)))
 
 
+def latest_members(incoming: DataFrame, id_col: str, keep_first_extract: bool = False) -> DataFrame:
+    """One row per id with the attributes of the latest extract that kept it.
+
+    This is the merged dimension without surrogate keys, for plans that join on
+    business ids and so need no key assignment.
+    """
+    by_id = Window.partitionBy(id_col)
+    latest = incoming
+    if keep_first_extract:
+        latest = latest.withColumn("_first_extract", F.min("extract_no").over(by_id))
+    return (latest.withColumn("_latest", F.row_number().over(by_id.orderBy(F.desc("extract_no"))))
+                  .filter(F.col("_latest") == 1)
+                  .withColumnRenamed("extract_no", "last_extract_no")
+                  .drop("_latest"))
+
+
 def upsert_customers(shopper_feed: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     return merge_dimension(clean_customers(shopper_feed), "customer_id", "customer_key", stored)
 

@@ -91,9 +91,9 @@ def check_lines(ranked: DataFrame, calendar: DataFrame, customers: DataFrame,
     if "_arrival_rank" not in ranked.columns:
         ranked = ranked.withColumn("_arrival_rank", F.lit(1))
     timed = assign_time_key(ranked, calendar, fallback_key)
-    cust = customers.select("customer_id", "customer_key")
-    prod = products.select("product_id", "product_key", F.col("margin_pct").alias("_margin"))
-    stor = stores.select("store_id", "store_key")
+    cust = _lookup(customers, "customer_id", "customer_key")
+    prod = _lookup(products, "product_id", "product_key", F.col("margin_pct").alias("_margin"))
+    stor = _lookup(stores, "store_id", "store_key")
     joined = (timed.join(cust, "customer_id", "left")
                    .join(prod, "product_id", "left")
                    .join(stor, "store_id", "left"))
@@ -107,9 +107,9 @@ def check_lines(ranked: DataFrame, calendar: DataFrame, customers: DataFrame,
     flags = {
         "duplicate_key": F.col("_arrival_rank") > 1,
         "no_time_key": F.col("time_key").isNull(),
-        "unknown_customer": F.col("customer_key").isNull(),
-        "unknown_product": F.col("product_key").isNull(),
-        "unknown_store": F.col("store_key").isNull(),
+        "unknown_customer": F.col("_customer_id_found").isNull(),
+        "unknown_product": F.col("_product_id_found").isNull(),
+        "unknown_store": F.col("_store_id_found").isNull(),
         "bad_quantity": ~F.coalesce(q > 0, F.lit(False)),
         "bad_price": ~F.coalesce(F.col("unit_price") > 0, F.lit(False)),
         "bad_discount": ~F.coalesce(F.col("discount_pct") >= 0, F.lit(False)),
@@ -121,7 +121,14 @@ def check_lines(ranked: DataFrame, calendar: DataFrame, customers: DataFrame,
     reason = F.lit(None).cast("string")
     for name in reversed(REJECT_REASONS):
         reason = F.when(flags[name], F.lit(name)).otherwise(reason)
-    return with_measures.withColumn("reject_reason", reason).drop("_margin")
+    return (with_measures.withColumn("reject_reason", reason)
+            .drop("_margin", "_customer_id_found", "_product_id_found", "_store_id_found"))
+
+
+def _lookup(dim: DataFrame, id_col: str, key_col: str, *extra) -> DataFrame:
+    """A dimension's id (and surrogate key, when it has one) with a found flag for joins."""
+    cols = [id_col] + ([key_col] if key_col in dim.columns else []) + list(extra)
+    return dim.select(*cols).withColumn(f"_{id_col}_found", F.lit(True))
 
 
 def rank_arrivals(lines: DataFrame, order: list[str]) -> DataFrame:
@@ -140,9 +147,10 @@ def rank_arrivals(lines: DataFrame, order: list[str]) -> DataFrame:
 
 
 def kept_lines(enriched: DataFrame) -> DataFrame:
-    """Lines that pass every rule, with contract columns and surrogate keys."""
+    """Lines that pass every rule, with contract columns and any surrogate keys resolved."""
+    keys = [k for k in KEY_COLUMNS if k in enriched.columns]
     return (enriched.filter(F.col("reject_reason").isNull())
-                    .select(*CLEAN_SALES_COLUMNS, *KEY_COLUMNS))
+                    .select(*CLEAN_SALES_COLUMNS, *keys))
 
 
 def rejected_lines(enriched: DataFrame) -> DataFrame:

@@ -31,15 +31,14 @@ def _with(star: Star, *dims: str) -> DataFrame:
     facts = star.facts
     for attr in dims:
         if attr == "category":
-            facts = facts.join(star.products.select("product_key", "category"), "product_key")
+            facts = facts.join(star.pick(star.products, star.product_ref, "category"), star.product_ref)
         elif attr == "channel":
-            facts = facts.join(star.stores.select("store_key", "channel"), "store_key")
+            facts = facts.join(star.pick(star.stores, star.store_ref, "channel"), star.store_ref)
         elif attr == "store_region":
-            facts = facts.join(star.stores.select("store_key", F.col("region").alias("store_region")),
-                               "store_key")
+            facts = facts.join(star.pick(star.stores, star.store_ref, F.col("region").alias("store_region")),
+                               star.store_ref)
         elif attr == "customer_region":
-            facts = facts.join(star.customers.select(
-                "customer_key", F.col("region").alias("customer_region")), "customer_key")
+            facts = facts.join(star.pick(star.customers, star.customer_ref, F.col("region").alias("customer_region")), star.customer_ref)
     return facts
 
 
@@ -57,8 +56,8 @@ def basket_size_distribution(star: Star) -> DataFrame:
     baskets = star.facts.groupBy("transaction_id").agg(
         F.count(F.lit(1)).cast("int").alias("basket_lines"),
         F.sum("net_revenue").alias("basket_value"),
-        F.min("store_key").alias("store_key"))
-    with_channel = baskets.join(star.stores.select("store_key", "channel"), "store_key")
+        F.min(star.store_ref).alias(star.store_ref))
+    with_channel = baskets.join(star.pick(star.stores, star.store_ref, "channel"), star.store_ref)
     per = with_channel.groupBy("channel", "basket_lines").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.sum("basket_value").cast("decimal(22,2)").alias("total_net_revenue"))
@@ -91,9 +90,9 @@ def year_over_year_category(star: Star, year: int = 2025, prior: int = 2024) ->
 
 
 def store_rank_in_region(star: Star) -> DataFrame:
-    per = star.facts.groupBy("store_key", _month()).agg(
+    per = star.facts.groupBy(star.store_ref, _month()).agg(
         F.sum("net_revenue").alias("total_net_revenue"))
-    joined = per.join(star.stores.select("store_key", "store_id", "region"), "store_key")
+    joined = per.join(star.pick(star.stores, star.store_ref, "store_id", "region"), star.store_ref)
     # One row per store and month: these windows run over the aggregate, not the facts.
     w = Window.partitionBy("region", "month")
     return joined.select(
@@ -106,7 +105,7 @@ def store_rank_in_region(star: Star) -> DataFrame:
 def cross_region_shopping(star: Star) -> DataFrame:
     per = _with(star, "customer_region", "store_region").groupBy(
         "customer_region", "store_region").agg(
-        F.count_distinct("customer_key").alias("customers"),
+        F.count_distinct(star.customer_ref).alias("customers"),
         F.count_distinct("transaction_id").alias("total_transactions"),
         F.sum("net_revenue").alias("total_net_revenue"))
     total = F.sum("total_net_revenue").over(Window.partitionBy("customer_region"))
@@ -115,18 +114,18 @@ def cross_region_shopping(star: Star) -> DataFrame:
 
 def customer_lifetime_summary(star: Star, as_of="2026-01-10") -> DataFrame:
     facts = _with(star, "category")
-    per = facts.groupBy("customer_key").agg(
+    per = facts.groupBy(star.customer_ref).agg(
         F.min("transaction_date").alias("first_purchase_date"),
         F.max("transaction_date").alias("last_purchase_date"),
         F.count_distinct("transaction_id").alias("frequency"),
         F.sum("net_revenue").alias("monetary"),
-        F.count_distinct("product_key").alias("distinct_products"))
-    by_cat = facts.groupBy("customer_key", "category").agg(F.sum("net_revenue").alias("_rev"))
-    top = by_cat.groupBy("customer_key").agg(
+        F.count_distinct(star.product_ref).alias("distinct_products"))
+    by_cat = facts.groupBy(star.customer_ref, "category").agg(F.sum("net_revenue").alias("_rev"))
+    top = by_cat.groupBy(star.customer_ref).agg(
         F.min_by("category", F.struct(-F.col("_rev"), F.col("category"))).alias("top_category"))
     recency = F.datediff(_d(as_of), F.col("last_purchase_date"))
-    joined = (star.customers.select("customer_key", "customer_id", "loyalty_tier")
-              .join(per, "customer_key", "left").join(top, "customer_key", "left"))
+    joined = (star.pick(star.customers, star.customer_ref, "customer_id", "loyalty_tier")
+              .join(per, star.customer_ref, "left").join(top, star.customer_ref, "left"))
     return joined.select(
         "customer_id", "loyalty_tier", "first_purchase_date", "last_purchase_date",
         F.coalesce("frequency", F.lit(0)).alias("frequency"), "monetary",
@@ -137,9 +136,9 @@ def customer_lifetime_summary(star: Star, as_of="2026-01-10") -> DataFrame:
 
 def _customer_months(star: Star) -> DataFrame:
     """One row per (customer, month) with revenue, and the customer's first month."""
-    per = star.facts.groupBy("customer_key", _month()).agg(F.sum("net_revenue").alias("revenue"))
+    per = star.facts.groupBy(star.customer_ref, _month()).agg(F.sum("net_revenue").alias("revenue"))
     return per.withColumn("first_month",
-                          F.min("month").over(Window.partitionBy("customer_key")))
+                          F.min("month").over(Window.partitionBy(star.customer_ref)))
 
 
 def new_vs_returning_revenue(star: Star) -> DataFrame:
@@ -218,18 +217,18 @@ def daily_revenue_anomalies(star: Star, start="2024-01-29", end="2025-12-31",
     ``lookback`` days, the day is flagged when (n·r − S1)² > sigmas²·(n·S2 − S1²)
     and the variance is positive, so a flat series never flags from rounding.
     """
-    daily = star.facts.groupBy("store_key", F.col("transaction_date").alias("full_date")).agg(
+    daily = star.facts.groupBy(star.store_ref, F.col("transaction_date").alias("full_date")).agg(
         F.sum("net_revenue").alias("revenue"))
     first = dt.date.fromisoformat(start) - dt.timedelta(days=lookback)
-    grid = (daily.select("store_key").distinct()
+    grid = (daily.select(star.store_ref).distinct()
             .withColumn("full_date", F.explode(F.sequence(F.lit(first), _d(end)))))
-    series = (grid.join(daily, ["store_key", "full_date"], "left")
+    series = (grid.join(daily, [star.store_ref, "full_date"], "left")
               .withColumn("r", F.coalesce("revenue", F.lit(0)).cast("decimal(22,2)")))
-    w = Window.partitionBy("store_key").orderBy("full_date").rowsBetween(-lookback, -1)
+    w = Window.partitionBy(star.store_ref).orderBy("full_date").rowsBetween(-lookback, -1)
     n = F.lit(lookback)
     s1 = F.sum("r").over(w)
     s2 = F.sum(F.col("r") * F.col("r")).over(w)
-    stats = series.select("store_key", "full_date", "r", s1.alias("s1"), s2.alias("s2"),
+    stats = series.select(star.store_ref, "full_date", "r", s1.alias("s1"), s2.alias("s2"),
                           F.count(F.lit(1)).over(w).alias("_n"))
     spread = F.col("_n") * F.col("s2") - F.col("s1") * F.col("s1")
     dev = F.col("_n") * F.col("r") - F.col("s1")
@@ -237,7 +236,7 @@ def daily_revenue_anomalies(star: Star, start="2024-01-29", end="2025-12-31",
                            & (spread > 0) & (dev * dev > F.lit(sigmas * sigmas) * spread))
     mean = F.col("s1").cast("double") / lookback
     std = F.sqrt(spread.cast("double")) / lookback
-    out = flagged.join(star.stores.select("store_key", "store_id"), "store_key")
+    out = flagged.join(star.pick(star.stores, star.store_ref, "store_id"), star.store_ref)
     return out.select("store_id", "full_date", F.col("r").alias("revenue"),
                       mean.alias("trailing_mean"), std.alias("trailing_std"),
                       ((F.col("r").cast("double") - mean) / std).alias("z_score"))
@@ -246,8 +245,8 @@ def daily_revenue_anomalies(star: Star, start="2024-01-29", end="2025-12-31",
 def basket_margin_by_tier(star: Star) -> DataFrame:
     """Baskets, revenue, margin and basket value per customer loyalty tier and store channel."""
     facts = (star.facts
-             .join(star.customers.select("customer_key", "loyalty_tier"), "customer_key")
-             .join(star.stores.select("store_key", "channel"), "store_key"))
+             .join(star.pick(star.customers, star.customer_ref, "loyalty_tier"), star.customer_ref)
+             .join(star.pick(star.stores, star.store_ref, "channel"), star.store_ref))
     per = facts.groupBy("loyalty_tier", "channel").agg(*core_aggs())
     return (per.select("loyalty_tier", "channel", *CORE, margin_pct(),
                        ratio(F.col("total_net_revenue"), F.col("total_transactions"), 2, 0)
@@ -257,11 +256,11 @@ def basket_margin_by_tier(star: Star) -> DataFrame:
 
 def supplier_performance(star: Star) -> DataFrame:
     """Products sold, revenue, margin and return rate per supplier."""
-    prods = star.products.select("product_key", "supplier_id", "supplier_name")
-    per = (star.facts.join(prods, "product_key")
+    prods = star.pick(star.products, star.product_ref, "supplier_id", "supplier_name")
+    per = (star.facts.join(prods, star.product_ref)
            .groupBy("supplier_id")
            .agg(F.min("supplier_name").alias("supplier_name"),
-                F.count_distinct("product_key").alias("products_sold"),
+                F.count_distinct(star.product_ref).alias("products_sold"),
                 *core_aggs(), *_return_aggs()))
     return (per.select("supplier_id", "supplier_name", "products_sold", *CORE, margin_pct(),
                        return_rate())

@@ -18,17 +18,17 @@ HLL_LG_K = 16
 
 
 def approx_unique_customers(star: Star, lg_k: int = HLL_LG_K) -> DataFrame:
-    per = star.facts.groupBy("store_key", F.trunc("transaction_date", "month").alias("month")).agg(
-        F.hll_sketch_agg(F.col("customer_key"), lg_k).alias("_sketch"))
-    joined = per.join(star.stores.select("store_key", "store_id"), "store_key")
+    per = star.facts.groupBy(star.store_ref, F.trunc("transaction_date", "month").alias("month")).agg(
+        F.hll_sketch_agg(F.col(star.customer_ref), lg_k).alias("_sketch"))
+    joined = per.join(star.pick(star.stores, star.store_ref, "store_id"), star.store_ref)
     return joined.select("store_id", "month",
                          F.hll_sketch_estimate("_sketch").cast("double").alias("approx_customers"))
 
 
 def _baskets(star: Star) -> DataFrame:
     per = star.facts.groupBy("transaction_id").agg(
-        F.sum("net_revenue").alias("basket_value"), F.min("store_key").alias("store_key"))
-    return per.join(star.stores.select("store_key", "channel"), "store_key")
+        F.sum("net_revenue").alias("basket_value"), F.min(star.store_ref).alias(star.store_ref))
+    return per.join(star.pick(star.stores, star.store_ref, "channel"), star.store_ref)
 
 
 def approx_basket_quantiles(star: Star, accuracy: int = 10000) -> DataFrame:
@@ -43,7 +43,7 @@ def approx_basket_quantiles(star: Star, accuracy: int = 10000) -> DataFrame:
 
 def sample_lines_by_channel(star: Star, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A Bernoulli sample of facts: each kept independently with probability ``fraction``."""
-    facts = star.facts.join(star.stores.select("store_key", "channel"), "store_key")
+    facts = star.facts.join(star.pick(star.stores, star.store_ref, "channel"), star.store_ref)
     draw = uniform(seed, "sample", F.col("transaction_id"), F.col("product_id"))
     return facts.filter(draw < F.lit(fraction)).select("transaction_id", "product_id", "channel",
                                                        "net_revenue")
@@ -56,7 +56,7 @@ def category_pair_affinity(star: Star) -> DataFrame:
     per set; pairs are expanded only from those distinct sets, which are few
     (bounded by the category count), never from individual baskets.
     """
-    facts = star.facts.join(star.products.select("product_key", "category"), "product_key")
+    facts = star.facts.join(star.pick(star.products, star.product_ref, "category"), star.product_ref)
     basket_sets = (facts.groupBy("transaction_id")
                    .agg(F.array_sort(F.collect_set("category")).alias("cats")))
     signatures = basket_sets.groupBy("cats").agg(F.count(F.lit(1)).alias("n"))

@@ -75,22 +75,22 @@ def _facts_in_range(star: Star, start, end) -> DataFrame:
 STORE_COLUMNS = ["store_id", "store_name", "store_type", "channel", "region"]
 
 
-def _store_revenue(facts: DataFrame, stores: DataFrame) -> DataFrame:
-    per_store = facts.groupBy("store_key").agg(*core_aggs())
-    joined = per_store.join(stores.select("store_key", *STORE_COLUMNS), "store_key")
+def _store_revenue(star: Star, facts: DataFrame) -> DataFrame:
+    per_store = facts.groupBy(star.store_ref).agg(*core_aggs())
+    joined = per_store.join(star.pick(star.stores, star.store_ref, *STORE_COLUMNS), star.store_ref)
     return (joined.select(*STORE_COLUMNS, *CORE, margin_pct(), basket_value())
                   .orderBy(F.desc("total_net_revenue"), "store_id"))
 
 
 def revenue_by_store(star: Star) -> DataFrame:
     """Revenue by Store: every store with facts, revenue descending."""
-    out = _store_revenue(star.facts, star.stores)
+    out = _store_revenue(star, star.facts)
     return out.select(F.lit("Revenue by Store").alias("report_name"), *out.columns)
 
 
 def store_revenue_summary(star: Star, p_start_date="2025-01-01", p_end_date="2025-06-30") -> DataFrame:
     """The store revenue report over calendar dates in [p_start_date, p_end_date]."""
-    return _store_revenue(_facts_in_range(star, p_start_date, p_end_date), star.stores)
+    return _store_revenue(star, _facts_in_range(star, p_start_date, p_end_date))
 
 
 def monthly_sales_trends(star: Star) -> DataFrame:
@@ -110,9 +110,9 @@ def monthly_sales_trends(star: Star) -> DataFrame:
 
 def top_products(star: Star, k: int = 10) -> DataFrame:
     """Top 10 Products by net revenue, ties by lower product_id."""
-    per = star.facts.groupBy("product_key").agg(*core_aggs("transaction_count"), *_return_aggs())
+    per = star.facts.groupBy(star.product_ref).agg(*core_aggs("transaction_count"), *_return_aggs())
     cols = ["product_id", "product_name", "category", "brand"]
-    joined = per.join(star.products.select("product_key", *cols), "product_key")
+    joined = per.join(star.pick(star.products, star.product_ref, *cols), star.product_ref)
     return (joined.select(F.lit("Top 10 Products").alias("report_name"), *cols,
                           "transaction_count", "total_units_sold", "total_net_revenue",
                           "total_gross_profit", margin_pct(), return_rate())
@@ -134,7 +134,7 @@ def customer_status(days: Column) -> Column:
 
 
 def _customer_purchases(star: Star, as_of) -> DataFrame:
-    per = star.facts.groupBy("customer_key").agg(
+    per = star.facts.groupBy(star.customer_ref).agg(
         F.count_distinct("transaction_id").alias("frequency"),
         F.sum("net_revenue").alias("monetary"),
         F.max("transaction_date").alias("last_purchase_date"))
@@ -148,9 +148,9 @@ def _customer_name() -> Column:
 def customer_rfm(star: Star, as_of="2026-01-10", k: int = 20) -> DataFrame:
     """Customer RFM Analysis: the 20 customers with the highest spend."""
     per = _customer_purchases(star, as_of)
-    cust = star.customers.select("customer_key", "customer_id", "first_name", "last_name",
+    cust = star.pick(star.customers, star.customer_ref, "customer_id", "first_name", "last_name",
                                  "loyalty_tier", "region", "age_group")
-    joined = per.join(cust, "customer_key")
+    joined = per.join(cust, star.customer_ref)
     return (joined.select(F.lit("Customer RFM Analysis").alias("report_name"), "customer_id",
                           _customer_name(), "loyalty_tier", "region", "age_group", "frequency",
                           F.col("monetary").alias("monetary_value"),
@@ -175,9 +175,9 @@ def rfm_segment(recency: Column, frequency: Column, monetary: Column) -> Column:
 def rfm_segmentation(star: Star, as_of="2026-01-10") -> DataFrame:
     """Every customer with a sale, segmented by recency, frequency and monetary value."""
     per = _customer_purchases(star, as_of)
-    cust = star.customers.select("customer_key", "customer_id", "first_name", "last_name",
+    cust = star.pick(star.customers, star.customer_ref, "customer_id", "first_name", "last_name",
                                  "loyalty_tier")
-    joined = per.join(cust, "customer_key")
+    joined = per.join(cust, star.customer_ref)
     return (joined.select("customer_id", _customer_name(), "loyalty_tier", "frequency",
                           "monetary", "recency_days", "last_purchase_date",
                           rfm_segment(F.col("recency_days"), F.col("frequency"),
@@ -188,8 +188,8 @@ def rfm_segmentation(star: Star, as_of="2026-01-10") -> DataFrame:
 def category_channel_revenue(star: Star) -> DataFrame:
     """Revenue by Category × Channel with each cell's share of its category and channel."""
     facts = (star.facts
-             .join(star.products.select("product_key", "category"), "product_key")
-             .join(star.stores.select("store_key", "channel"), "store_key"))
+             .join(star.pick(star.products, star.product_ref, "category"), star.product_ref)
+             .join(star.pick(star.stores, star.store_ref, "channel"), star.store_ref))
     cells = facts.groupBy("category", "channel").agg(*core_aggs())
     # The cell table is small (categories × channels); window totals over it are cheap.
     cat_total = F.sum("total_net_revenue").over(Window.partitionBy("category"))
@@ -219,8 +219,8 @@ def daily_sales_summary(star: Star, p_date="2025-12-24") -> DataFrame:
     facts = star.facts.filter(F.col("transaction_date") == _date(p_date)).join(cal, "time_key")
     per = facts.groupBy("full_date", "day_name", "is_weekend").agg(
         *core_aggs(), *_discount_aggs(),
-        F.count_distinct("customer_key").alias("unique_customers"),
-        F.count_distinct("store_key").alias("active_stores"))
+        F.count_distinct(star.customer_ref).alias("unique_customers"),
+        F.count_distinct(star.store_ref).alias("active_stores"))
     return per.select("full_date", "day_name", "is_weekend", *CORE, avg_discount(),
                       "unique_customers", "active_stores")
 
@@ -231,11 +231,11 @@ def category_performance(star: Star) -> DataFrame:
     Facts are aggregated per group first and then joined to per-group product
     counts, instead of outer-joining every product to every fact.
     """
-    prods = star.products.select("product_key", "category", "subcategory")
-    sold = (star.facts.join(prods, "product_key")
+    prods = star.pick(star.products, star.product_ref, "category", "subcategory")
+    sold = (star.facts.join(prods, star.product_ref)
             .groupBy("category", "subcategory").agg(*core_aggs(), *_return_aggs()))
     counts = prods.groupBy("category", "subcategory").agg(
-        F.count_distinct("product_key").alias("total_products"))
+        F.count_distinct(star.product_ref).alias("total_products"))
     cond = (counts["category"].eqNullSafe(sold["category"])
             & counts["subcategory"].eqNullSafe(sold["subcategory"]))
     joined = counts.join(sold, cond, "left").select(
@@ -250,10 +250,10 @@ def category_performance(star: Star) -> DataFrame:
 def channel_comparison(star: Star, p_start_date="2025-10-01", p_end_date="2025-12-31") -> DataFrame:
     """Store channels compared over a calendar date range."""
     facts = (_facts_in_range(star, p_start_date, p_end_date)
-             .join(star.stores.select("store_key", "channel"), "store_key"))
+             .join(star.pick(star.stores, star.store_ref, "channel"), star.store_ref))
     per = facts.groupBy("channel").agg(
-        F.count_distinct("store_key").alias("total_stores"), *core_aggs(), *_discount_aggs(),
-        F.count_distinct("customer_key").alias("unique_customers"))
+        F.count_distinct(star.store_ref).alias("total_stores"), *core_aggs(), *_discount_aggs(),
+        F.count_distinct(star.customer_ref).alias("unique_customers"))
     return (per.select("channel", "total_stores", *CORE, basket_value(), avg_discount(),
                        "unique_customers")
                .orderBy(F.desc("total_net_revenue")))

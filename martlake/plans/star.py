@@ -12,24 +12,45 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martlake.operators.cleaning import (CLEAN_CALENDAR_SQL, CLEAN_CUSTOMERS_SQL,
                                          CLEAN_PRODUCTS_SQL, CLEAN_STORES_SQL, clean_calendar)
-from martlake.operators.dimensions import upsert_customers, upsert_products, upsert_stores
+from martlake.operators.cleaning import clean_customers, clean_products, clean_stores
+from martlake.operators.dimensions import (latest_members, upsert_customers, upsert_products,
+                                           upsert_stores)
 from martlake.operators.facts import enrich_lines, kept_lines
 from martlake.sources.feeds import Feeds
 
 
 @dataclass(eq=False)
 class Star:
-    """Calendar, customers, products, stores and facts (kept sale lines with keys)."""
+    """Calendar, customers, products, stores and facts (kept sale lines).
+
+    The ``*_ref`` fields name the columns that join facts to each dimension:
+    surrogate keys in a stored warehouse, business ids in a star derived
+    straight from the feeds (which then needs no key assignment at all).
+    """
 
     calendar: DataFrame
     customers: DataFrame
     products: DataFrame
     stores: DataFrame
     facts: DataFrame
+    customer_ref: str = "customer_key"
+    product_ref: str = "product_key"
+    store_ref: str = "store_key"
 
     @classmethod
     def from_feeds(cls, spark: SparkSession, base: str) -> "Star":
-        return StagedStar(Feeds(spark, base)).star
+        return StagedStar(Feeds(spark, base)).report_star
+
+    def pick(self, dim: DataFrame, ref: str, *cols) -> DataFrame:
+        """The join column and ``cols`` (names or expressions) of a dimension, each once."""
+        out, seen = [], set()
+        for c in (ref, *cols):
+            if isinstance(c, str):
+                if c in seen:
+                    continue
+                seen.add(c)
+            out.append(c)
+        return dim.select(*out)
 
 
 class StagedStar:
@@ -67,6 +88,35 @@ class StagedStar:
     def star(self) -> Star:
         return Star(self.calendar, self.customers, self.products, self.stores, self.facts)
 
+    @cached_property
+    def customer_members(self) -> DataFrame:
+        return latest_members(clean_customers(self.feeds.customers), "customer_id")
+
+    @cached_property
+    def product_members(self) -> DataFrame:
+        return latest_members(clean_products(self.feeds.products), "product_id")
+
+    @cached_property
+    def store_members(self) -> DataFrame:
+        return latest_members(clean_stores(self.feeds.stores), "store_id")
+
+    @cached_property
+    def enriched_by_id(self) -> DataFrame:
+        """Checked sale lines against dimensions without surrogate keys."""
+        return enrich_lines(self.feeds.sales, self.calendar, self.customer_members,
+                            self.product_members, self.store_members)
+
+    @cached_property
+    def facts_by_id(self) -> DataFrame:
+        return kept_lines(self.enriched_by_id)
+
+    @cached_property
+    def report_star(self) -> Star:
+        """The star joined on business ids: the same rows, without key assignment."""
+        return Star(self.calendar, self.customer_members, self.product_members,
+                    self.store_members, self.facts_by_id,
+                    customer_ref="customer_id", product_ref="product_id", store_ref="store_id")
+
 
 # DuckDB SQL for the star derived from the staged tables: a WITH-list that defines
 # clean_calendar, customers, products, stores (latest kept extract per id) and facts

@@ -21,15 +21,18 @@ def star(spark, small):
 
 @pytest.fixture(scope="module")
 def facts(star):
-    cols = ["transaction_id", "product_id", "transaction_date", "customer_key", "product_key",
-            "store_key", "net_revenue", "quantity", "return_quantity"]
-    return [r.asDict() for r in star.facts.select(*cols).collect()]
+    cols = ["transaction_id", "product_id", "transaction_date", star.customer_ref,
+            star.product_ref, star.store_ref, "net_revenue", "quantity", "return_quantity"]
+    rows = [r.asDict() for r in star.facts.select(*dict.fromkeys(cols)).collect()]
+    refs = {"customer_key": star.customer_ref, "product_key": star.product_ref,
+            "store_key": star.store_ref}
+    return [{**r, **{k: r[v] for k, v in refs.items()}} for r in rows]
 
 
 @pytest.fixture(scope="module")
 def dims(star):
-    stores = {r.store_key: r.asDict() for r in star.stores.collect()}
-    products = {r.product_key: r.asDict() for r in star.products.collect()}
+    stores = {r[star.store_ref]: r.asDict() for r in star.stores.collect()}
+    products = {r[star.product_ref]: r.asDict() for r in star.products.collect()}
     return stores, products
 
 
@@ -148,7 +151,7 @@ def test_sample_is_repeatable_and_within_bound(spark, star, dims):
     for r in one:
         per[r[2]] += 1
     totals = {r.channel: r["count"] for r in
-              star.facts.join(star.stores.select("store_key", "channel"), "store_key")
+              star.facts.join(star.pick(star.stores, star.store_ref, "channel"), star.store_ref)
               .groupBy("channel").count().collect()}
     for channel, n in totals.items():
         assert abs(per[channel] - 0.05 * n) <= 4 * math.sqrt(0.05 * 0.95 * n) + 1
