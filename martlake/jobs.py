@@ -154,7 +154,9 @@ def cleaning_stats(spark: SparkSession, base: str) -> DataFrame:
 def rejected_sales_lines(spark: SparkSession, base: str) -> DataFrame:
     """Rejected lines; the full staged rows go to a quarantine table, the result lists reasons."""
     st = _staged(spark, base)
-    rejected = fact_ops.rejected_lines(st.enriched_by_id)
+    enriched = fact_ops.enrich_lines(st.feeds.sales, st.calendar, st.customer_members,
+                                     st.product_members, st.store_members, all_columns=True)
+    rejected = fact_ops.rejected_lines(enriched)
     staged_cols = [c for c in st.feeds.sales.columns if c not in ("net_revenue", "discount_amount")]
     quarantine = rejected.select(*staged_cols, "source_net_revenue", "source_discount_amount", "reason")
     wh = _side_warehouse(spark)

@@ -67,15 +67,27 @@ def derive_sale_measures(lines: DataFrame, products: DataFrame) -> DataFrame:
     return joined.withColumns(measures).drop("_margin")
 
 
+# Staged sale-line columns that cleaning and loading read.
+LINE_COLUMNS = ["arrival_seq", "transaction_id", "transaction_date", "customer_id", "product_id",
+                "store_id", "quantity", "unit_price", "discount_pct", "discount_amount",
+                "net_revenue", "return_quantity", "source_system"]
+
+
 def enrich_lines(lines: DataFrame, calendar: DataFrame, customers: DataFrame,
                  products: DataFrame, stores: DataFrame, order: list | None = None,
-                 fallback_key: int | None = None) -> DataFrame:
+                 fallback_key: int | None = None, all_columns: bool = False) -> DataFrame:
     """Staged lines with arrival rank, time key, surrogate keys, derived measures and rule flags.
 
     ``order`` is the arrival order within a (transaction_id, product_id); by
-    default ``arrival_seq``.
+    default ``arrival_seq``. Only the columns cleaning reads are carried, so
+    the scan is pruned, unless ``all_columns`` keeps every staged column (for
+    quarantine tables).
     """
-    ranked = rank_arrivals(lines, order or ["arrival_seq"])
+    order = order or ["arrival_seq"]
+    if not all_columns:
+        keep = [c for c in dict.fromkeys([*order, *LINE_COLUMNS]) if c in lines.columns]
+        lines = lines.select(*keep)
+    ranked = rank_arrivals(lines, order)
     return check_lines(ranked, calendar, customers, products, stores, fallback_key)
 
 
@@ -132,18 +144,17 @@ def _lookup(dim: DataFrame, id_col: str, key_col: str, *extra) -> DataFrame:
 
 
 def rank_arrivals(lines: DataFrame, order: list[str]) -> DataFrame:
-    """Drop repeated deliveries and rank the rest by arrival within each sale key.
+    """Drop repeated deliveries, then rank the rest by arrival within each sale key.
 
-    Rows equal in every ``order`` column are copies of one delivery and count
-    once. One window pass does both, so this costs one shuffle on the key.
+    Rows equal in every ``order`` column are copies of one delivery, equal in
+    every column. They are collapsed first by a hash aggregation that combines
+    map-side, so even a group of copies holding a large share of all rows
+    reaches the shuffle as a few rows per task; the keep-first window then sees
+    one row per delivery.
     """
+    deliveries = lines.distinct()
     w = Window.partitionBy(*SALE_KEY).orderBy(*order)
-    same = F.row_number().over(w) > 1
-    for c in order:
-        same = same & F.lag(c).over(w).eqNullSafe(F.col(c))
-    return (lines.withColumn("_copy", same)
-                 .withColumn("_arrival_rank", F.dense_rank().over(w))
-                 .filter(~F.col("_copy")).drop("_copy"))
+    return deliveries.withColumn("_arrival_rank", F.row_number().over(w))
 
 
 def kept_lines(enriched: DataFrame) -> DataFrame:

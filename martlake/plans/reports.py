@@ -69,6 +69,8 @@ def _facts_in_range(star: Star, start, end) -> DataFrame:
     cal = F.broadcast(star.calendar.filter(F.col("full_date").between(_date(start), _date(end)))
                       .select("time_key"))
     facts = star.facts.filter(F.col("transaction_date").between(_date(start), _date(end)))
+    if "sale_month" in facts.columns:
+        facts = facts.filter(F.col("sale_month").between(F.trunc(_date(start), "month"), _date(end)))
     return facts.join(cal, "time_key")
 
 

@@ -86,7 +86,7 @@ def _append_batch(wh: Warehouse, lines: DataFrame, run_id: int, order: list[str]
     # Kept for the duration of the load: the fact write, the cleaning counts and
     # the quarantine all read it, and a lost block is recomputed from lineage.
     enriched = enrich_lines(lines, star.calendar, star.customers, star.products, star.stores,
-                            order).persist(StorageLevel.MEMORY_AND_DISK)
+                            order, all_columns=True).persist(StorageLevel.MEMORY_AND_DISK)
     kept = kept_lines(enriched)
     fresh = new_facts(kept, star.facts) if wh.facts() is not None else kept
     return wh.append_facts(fresh, run_id), enriched
