@@ -17,7 +17,7 @@ from martlake.session import new_warehouse_path
 from martlake.sources import calendar as calendar_source
 from martlake.sources import csv_lines, generators
 from martlake.sources.feeds import Feeds
-from martlake.warehouse import pipeline
+from martlake.warehouse import loads
 from martlake.warehouse.store import FACT_COLUMNS, Warehouse
 
 def _star(spark: SparkSession, base: str) -> Star:
@@ -328,7 +328,7 @@ def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def build_calendar(spark: SparkSession, base: str) -> DataFrame:
-    """The date dimension over the reference range 2020-01-01 to 2025-12-31."""
+    """The date dimension over the default range 2020-01-01 to 2025-12-31."""
     return calendar_source.build_calendar(spark)
 
 
@@ -376,13 +376,13 @@ def append_new_facts(spark: SparkSession, base: str) -> DataFrame:
     and the run log records the inserted count.
     """
     wh = _loaded(spark, base)
-    run_id = pipeline.incremental_load(wh, Feeds(spark, base).drop_files)
+    run_id = loads.incremental_load(wh, Feeds(spark, base).drop_files)
     return wh.facts().filter(F.col("load_run") == run_id).select(*APPENDED_COLUMNS)
 
 
 def _loaded(spark: SparkSession, base: str) -> Warehouse:
     wh = Warehouse.create(spark, new_warehouse_path(spark))
-    pipeline.initial_load(wh, Feeds(spark, base))
+    loads.initial_load(wh, Feeds(spark, base))
     return wh
 
 
@@ -392,7 +392,7 @@ def initial_load(spark: SparkSession, base: str) -> DataFrame:
 
 def incremental_load(spark: SparkSession, base: str) -> DataFrame:
     wh = _loaded(spark, base)
-    pipeline.incremental_load(wh, Feeds(spark, base).drop_files)
+    loads.incremental_load(wh, Feeds(spark, base).drop_files)
     return wh.facts().select(*FACT_COLUMNS)
 
 
@@ -414,7 +414,7 @@ def _upsert_in_order(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Apply each staged extract in turn, writing a new snapshot after each one."""
     feeds = Feeds(spark, base)
     staged = {"customers": feeds.customers, "products": feeds.products, "stores": feeds.stores}[name]
-    _, id_col, key_col, cleaner = next(d for d in pipeline.DIMENSIONS if d[0] == name)
+    _, id_col, key_col, cleaner = next(d for d in loads.DIMENSIONS if d[0] == name)
     wh = Warehouse.create(spark, new_warehouse_path(spark))
     extracts = sorted(r[0] for r in staged.select("extract_no").distinct().collect())
     for extract_no in extracts:

@@ -158,7 +158,7 @@ def rank_arrivals(lines: DataFrame, order: list[str]) -> DataFrame:
 
 
 def kept_lines(enriched: DataFrame) -> DataFrame:
-    """Lines that pass every rule, with contract columns and any surrogate keys resolved."""
+    """Lines that pass every rule, with the clean sales columns and any surrogate keys resolved."""
     keys = [k for k in KEY_COLUMNS if k in enriched.columns]
     return (enriched.filter(F.col("reject_reason").isNull())
                     .select(*CLEAN_SALES_COLUMNS, *keys))

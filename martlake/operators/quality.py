@@ -1,4 +1,4 @@
-"""Data-quality checks: cleaning counts, quarantines, rule scores, contracts, reconciliation.
+"""Data-quality checks: cleaning counts, quarantines, rule scores, table definitions, reconciliation.
 
 Parquet enforces no NOT NULL, key or check constraint, so the warehouse's
 table definitions are checked here, as DataFrame plans that count with

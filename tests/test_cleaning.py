@@ -29,7 +29,7 @@ def _cust(seq, cid, first="Ana", email="a@x.test", phone="555-0100", tier="gold"
             date, active)
 
 
-def test_customers_reference_case(spark):
+def test_customers_basic_case(spark):
     rows = [_cust(1, "C1"), _cust(2, "C2", email=None),
             _cust(3, "C1", first=None, tier="diamond", age="99"), _cust(4, "C4", active=False)]
     out = cleaning.clean_customers(spark.createDataFrame(rows, CUSTOMER))
@@ -80,7 +80,7 @@ def _prod(seq, pid, sub="Books - Budget", cost="5.00", price="7.00", margin="30.
             supp_name, True, "2024-05-06")
 
 
-def test_products_reference_case(spark):
+def test_products_basic_case(spark):
     rows = [_prod(1, "P1"), _prod(2, "P2", sub=None), _prod(3, "P1"),
             _prod(4, "P4", cost="-5.00", price="0.00", supp=None)]
     out = {r.product_id: r for r in
@@ -103,7 +103,7 @@ def _store(seq, sid, stype="standard", channel="POS", address="1 Main St", area=
             area, True)
 
 
-def test_stores_reference_case_and_fills(spark):
+def test_stores_basic_case_and_fills(spark):
     rows = [_store(1, "S1"), _store(2, "S2"), _store(3, "S1"),
             _store(4, "S4", stype="kiosk", channel="WEB", address=None, area=None),
             _store(5, "S5", address=None, area=None), _store(6, "S6", channel="pos")]
@@ -117,7 +117,7 @@ def _day(seq, key, date, name="Monday"):
     return (seq, key, date, name, "January", 1, 1, 2020, False, False, 1)
 
 
-def test_calendar_reference_case(spark):
+def test_calendar_basic_case(spark):
     rows = [_day(1, 1, "2020-01-01"), _day(2, 2, "2020-01-02"), _day(3, 3, "2020-01-01"),
             _day(4, 4, "2020-01-03")]
     out = cleaning.clean_calendar(spark.createDataFrame(rows, CALENDAR)).orderBy("time_key")

@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns exactly what the SQL returns, on two table sets."""
+"""Each query with DuckDB SQL stating its result returns exactly what the SQL returns, on two table sets."""
 
 import datetime as dt
 import os
@@ -37,7 +37,7 @@ def _duck(folder: str, sql: str):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_query_matches_reference_sql(spark, data_dir, folder, name):
+def test_query_matches_its_sql(spark, data_dir, folder, name):
     base = os.path.join(data_dir, folder)
     df = getattr(jobs, name)(spark, base)
     got = [tuple(_norm(v) for v in row) for row in df.collect()]

@@ -9,14 +9,14 @@ from martlake.operators.cleaning import clean_calendar
 from martlake.plans.runlog import run_state
 from martlake.sources.calendar import build_calendar
 from martlake.sources.feeds import Feeds
-from martlake.warehouse import pipeline
+from martlake.warehouse import loads
 from martlake.warehouse.store import FACT_COLUMNS, Warehouse
 
 
 @pytest.fixture(scope="module")
 def loaded(spark, small):
     wh = Warehouse.create(spark, tempfile.mkdtemp(prefix="martlake-wh-"))
-    pipeline.initial_load(wh, Feeds(spark, small))
+    loads.initial_load(wh, Feeds(spark, small))
     return wh
 
 
@@ -40,7 +40,7 @@ def test_initial_load_matches_staged_star(spark, small, loaded):
 def test_rerun_changes_nothing(spark, small, loaded):
     before = _fact_rows(loaded)
     dims = {n: sorted(tuple(r) for r in loaded.dimension(n).collect()) for n in ("customers", "stores")}
-    run_id = pipeline.initial_load(loaded, Feeds(spark, small))
+    run_id = loads.initial_load(loaded, Feeds(spark, small))
     assert _fact_rows(loaded) == before
     for n, rows in dims.items():
         assert sorted(tuple(r) for r in loaded.dimension(n).collect()) == rows
@@ -58,11 +58,11 @@ def test_calendar_written_once(spark, loaded):
 def test_incremental_load_is_replay_safe(spark, small, loaded):
     lines = Feeds(spark, small).drop_files
     top_before = loaded.facts().agg(F.max("sale_key")).first()[0]
-    run_id = pipeline.incremental_load(loaded, lines)
+    run_id = loads.incremental_load(loaded, lines)
     new_keys = loaded.facts().filter(F.col("load_run") == run_id).agg(F.min("sale_key")).first()[0]
     assert new_keys is None or new_keys > top_before
     after_first = _fact_rows(loaded)
-    pipeline.incremental_load(loaded, lines)
+    loads.incremental_load(loaded, lines)
     assert _fact_rows(loaded) == after_first
     stored_keys = loaded.facts().groupBy("transaction_id", "product_key").count()
     assert stored_keys.filter("count > 1").count() == 0
@@ -77,9 +77,9 @@ def test_failed_load_is_logged_and_rerun_completes(spark, small):
             raise RuntimeError("made-up failure after the dimension writes")
 
     with pytest.raises(RuntimeError):
-        pipeline.initial_load(wh, feeds, hook=fail)
+        loads.initial_load(wh, feeds, hook=fail)
     keys = sorted(tuple(r) for r in wh.dimension("customers").select("customer_id", "customer_key").collect())
-    second = pipeline.rerun_initial_load(wh, feeds)
+    second = loads.rerun_initial_load(wh, feeds)
     state = {r.run_id: r for r in run_state(wh.run_events()).collect()}
     assert state[1].status == "failed" and "made-up failure" in state[1].error_message
     assert state[second].status == "completed" and state[second].rows_inserted == wh.facts().count()
