@@ -212,3 +212,27 @@ def new_facts(batch: DataFrame, stored: DataFrame,
         present = stored_keys.join(batch_keys, keys, "left_semi")
         return batch.join(present, keys, "left_anti")
     return batch.join(stored_keys, keys, "left_anti")
+
+
+def _star_sql() -> str:
+    from martlake.plans.star import STAR_SQL
+    return STAR_SQL
+
+
+def assign_time_key_sql() -> str:
+    """DuckDB SQL stating the time key of every distinct staged line, for tests."""
+    return _star_sql() + """
+SELECT l.arrival_seq, TRY_CAST(l.transaction_date AS DATE) AS transaction_date, c.time_key
+FROM (SELECT DISTINCT ON (arrival_seq) * FROM txn_lines) l
+LEFT JOIN clean_calendar c ON c.full_date = TRY_CAST(l.transaction_date AS DATE)"""
+
+
+def derive_sale_measures_sql() -> str:
+    """DuckDB SQL stating the derived measures of every distinct staged line, for tests."""
+    return _star_sql() + """
+SELECT arrival_seq, CAST(d AS DECIMAL(10,2)) AS discount_amount,
+  CAST(n AS DECIMAL(12,2)) AS net_revenue, CAST(round(n * margin_pct * 0.01, 2) AS DECIMAL(12,2)) AS gross_profit
+FROM (SELECT l.arrival_seq, p.margin_pct, round(l.unit_price * l.quantity * l.discount_pct * 0.01, 2) AS d,
+             l.unit_price * l.quantity - round(l.unit_price * l.quantity * l.discount_pct * 0.01, 2) AS n
+      FROM (SELECT DISTINCT ON (arrival_seq) * FROM txn_lines) l
+      LEFT JOIN products p USING (product_id))"""

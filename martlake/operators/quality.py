@@ -254,3 +254,49 @@ LEFT JOIN (SELECT {e} AS e, count(*) AS n FROM ({cleaned}) GROUP BY 1) c USING (
         "SELECT * FROM (" + per("stores", "store_feed", CLEAN_STORES_SQL, True) + ")",
         "SELECT * FROM (" + per("sales", "txn_lines", "SELECT * FROM clean_sales", False) + ")",
     ])
+
+
+def _star_sql() -> str:
+    from martlake.plans.star import STAR_SQL
+    return STAR_SQL
+
+
+def _ratio_sql(*args, **kwargs) -> str:
+    from martlake.plans.reports import _sql_ratio
+    return _sql_ratio(*args, **kwargs)
+
+
+def reconcile_aggregates_sql() -> str:
+    return _star_sql() + """
+SELECT source_system, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS total_units,
+  count(source_net_revenue) AS reported_lines,
+  CAST(sum(source_net_revenue) AS DECIMAL(22,2)) AS reported_net_revenue,
+  CAST(sum(net_revenue) FILTER (WHERE source_net_revenue IS NOT NULL) AS DECIMAL(22,2))
+    AS derived_net_revenue,
+  CAST(CAST(sum(source_net_revenue) AS DECIMAL(22,2))
+       - CAST(sum(net_revenue) FILTER (WHERE source_net_revenue IS NOT NULL) AS DECIMAL(22,2))
+       AS DECIMAL(23,2)) AS difference
+FROM clean_sales GROUP BY source_system"""
+
+
+def price_mismatch_lines_sql() -> str:
+    return _star_sql() + f"""
+SELECT f.transaction_id, f.product_id, f.unit_price AS line_price, p.unit_price AS list_price,
+  {_ratio_sql("f.unit_price - p.unit_price", "p.unit_price", times=100)} AS diff_pct
+FROM clean_sales f JOIN products p USING (product_id) WHERE f.unit_price <> p.unit_price"""
+
+
+def check_referential_integrity_sql() -> str:
+    return _star_sql() + """
+SELECT 'customer' AS dimension, count(*) AS orphan_lines, count(DISTINCT customer_id) AS orphan_ids
+FROM first_lines WHERE customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM customers)
+UNION ALL
+SELECT 'product', count(*), count(DISTINCT product_id)
+FROM first_lines WHERE product_id IS NULL OR product_id NOT IN (SELECT product_id FROM products)
+UNION ALL
+SELECT 'store', count(*), count(DISTINCT store_id)
+FROM first_lines WHERE store_id IS NULL OR store_id NOT IN (SELECT store_id FROM stores)
+UNION ALL
+SELECT 'calendar', count(*), count(DISTINCT transaction_date)
+FROM first_lines WHERE TRY_CAST(transaction_date AS DATE) IS NULL
+   OR TRY_CAST(transaction_date AS DATE) NOT IN (SELECT full_date FROM clean_calendar)"""

@@ -5,6 +5,7 @@ staged tables registered as DuckDB views under their own names.
 """
 
 from martlake.operators import cleaning, quality
+from martlake.operators import facts as fact_ops
 from martlake.plans import analytics, reports, runlog
 from martlake.plans.star import STAR_SQL
 
@@ -45,4 +46,12 @@ SELECT transaction_id, product_id, arrival_seq, transaction_date, time_key, cust
     "daily_revenue_filled": analytics.DAILY_REVENUE_FILLED_SQL,
     "basket_margin_by_tier": analytics.BASKET_MARGIN_BY_TIER_SQL,
     "supplier_performance": analytics.SUPPLIER_PERFORMANCE_SQL,
+    "reconcile_aggregates": quality.reconcile_aggregates_sql(),
+    "price_mismatch_lines": quality.price_mismatch_lines_sql(),
+    "check_referential_integrity": quality.check_referential_integrity_sql(),
+    "new_vs_returning_revenue": analytics.NEW_VS_RETURNING_REVENUE_SQL,
+    "customer_monthly_cohorts": analytics.CUSTOMER_MONTHLY_COHORTS_SQL,
+    "customer_lifetime_summary": analytics.CUSTOMER_LIFETIME_SUMMARY_SQL,
+    "assign_time_key": fact_ops.assign_time_key_sql(),
+    "derive_sale_measures": fact_ops.derive_sale_measures_sql(),
 }

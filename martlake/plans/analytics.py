@@ -383,3 +383,55 @@ SELECT p.supplier_id, min(p.supplier_name) AS supplier_name,
   {_sql_ratio("sum(f.return_quantity)", "sum(f.quantity)", 0, 0, times=100)} AS return_rate_pct
 FROM clean_sales f JOIN products p USING (product_id)
 GROUP BY p.supplier_id ORDER BY total_net_revenue DESC, supplier_id"""
+
+_CUSTOMER_MONTHS_SQL = """,
+cm AS (SELECT customer_id, CAST(date_trunc('month', transaction_date) AS DATE) AS month,
+              sum(net_revenue) AS revenue FROM clean_sales GROUP BY ALL),
+cmf AS (SELECT *, min(month) OVER (PARTITION BY customer_id) AS first_month FROM cm)"""
+
+NEW_VS_RETURNING_REVENUE_SQL = STAR_SQL + _CUSTOMER_MONTHS_SQL + f"""
+SELECT month, count(*) FILTER (WHERE month = first_month) AS new_customers,
+  count(*) FILTER (WHERE month <> first_month) AS returning_customers,
+  CAST(coalesce(sum(revenue) FILTER (WHERE month = first_month), 0) AS DECIMAL(22,2)) AS new_revenue,
+  CAST(coalesce(sum(revenue) FILTER (WHERE month <> first_month), 0) AS DECIMAL(22,2)) AS returning_revenue,
+  {_sql_ratio("coalesce(sum(revenue) FILTER (WHERE month = first_month), 0)", "sum(revenue)", times=100)}
+    AS new_revenue_share_pct
+FROM cmf GROUP BY month"""
+
+CUSTOMER_MONTHLY_COHORTS_SQL = STAR_SQL + _CUSTOMER_MONTHS_SQL + f""",
+per AS (SELECT first_month AS cohort_month,
+               CAST(date_diff('month', first_month, month) AS INTEGER) AS months_since,
+               count(*) AS active_customers FROM cmf GROUP BY ALL)
+SELECT cohort_month, months_since, active_customers,
+  max(active_customers) FILTER (WHERE months_since = 0) OVER (PARTITION BY cohort_month) AS cohort_size,
+  {_sql_ratio("active_customers",
+              "max(active_customers) FILTER (WHERE months_since = 0) OVER (PARTITION BY cohort_month)",
+              0, 0, times=100)} AS retention_pct
+FROM per"""
+
+CUSTOMER_LIFETIME_SUMMARY_SQL = STAR_SQL + """,
+per AS (SELECT customer_id, min(transaction_date) AS first_purchase_date,
+               max(transaction_date) AS last_purchase_date,
+               count(DISTINCT transaction_id) AS frequency,
+               CAST(sum(net_revenue) AS DECIMAL(22,2)) AS monetary,
+               count(DISTINCT product_id) AS distinct_products
+        FROM clean_sales GROUP BY customer_id),
+cat AS (SELECT f.customer_id, p.category, sum(f.net_revenue) AS rev
+        FROM clean_sales f JOIN products p USING (product_id) GROUP BY ALL),
+top AS (SELECT customer_id, category AS top_category FROM (
+          SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY rev DESC, category) AS rn
+          FROM cat) WHERE rn = 1)
+SELECT c.customer_id, c.loyalty_tier, per.first_purchase_date, per.last_purchase_date,
+  coalesce(per.frequency, 0) AS frequency, per.monetary,
+  coalesce(per.distinct_products, 0) AS distinct_products, top.top_category,
+  CASE WHEN per.frequency IS NULL THEN NULL
+       WHEN r <= 30 AND per.frequency >= 10 AND per.monetary >= 1000 THEN 'Champions'
+       WHEN r <= 60 AND per.frequency >= 5 AND per.monetary >= 500 THEN 'Loyal Customers'
+       WHEN r <= 90 AND per.frequency >= 3 THEN 'Potential Loyalists'
+       WHEN r <= 30 AND per.frequency < 3 THEN 'New Customers'
+       WHEN r BETWEEN 91 AND 180 THEN 'At Risk'
+       WHEN r > 180 THEN 'Churned' ELSE 'Others' END AS rfm_segment
+FROM customers c
+LEFT JOIN (SELECT *, CAST(DATE '2026-01-10' - last_purchase_date AS INTEGER) AS r FROM per) per
+  USING (customer_id)
+LEFT JOIN top USING (customer_id)"""
