@@ -300,3 +300,51 @@ UNION ALL
 SELECT 'calendar', count(*), count(DISTINCT transaction_date)
 FROM first_lines WHERE TRY_CAST(transaction_date AS DATE) IS NULL
    OR TRY_CAST(transaction_date AS DATE) NOT IN (SELECT full_date FROM clean_calendar)"""
+
+
+def quality_rule_violations_sql() -> str:
+    """DuckDB SQL stating the rule counts over the staged tables, for tests."""
+    tiers = "('bronze', 'silver', 'gold', 'platinum')"
+    ages = "('18-24', '25-34', '35-44', '45-54', '55-64', '65+')"
+    channels = "('POS', 'ERP', 'E-commerce')"
+
+    def rank(table, keys):
+        return (f"(SELECT *, dense_rank() OVER (PARTITION BY {keys} ORDER BY arrival_seq) AS r "
+                f"FROM {table})")
+
+    def block(name, source, rules):
+        counts = ", ".join(f"count(*) FILTER (WHERE {cond}) AS {rule}" for rule, cond in rules)
+        names = ", ".join(rule for rule, _ in rules)
+        return (f"SELECT '{name}' AS table_name, rule, violating_rows FROM "
+                f"(SELECT {counts} FROM {source}) UNPIVOT (violating_rows FOR rule IN ({names}))")
+
+    sales_source = (f"(SELECT s.*, c.time_key AS cal_key FROM {rank('txn_lines', 'transaction_id, product_id')} s "
+                    "LEFT JOIN clean_calendar c ON c.full_date = TRY_CAST(s.transaction_date AS DATE))")
+    parts = [
+        block("customers", rank("shopper_feed", "extract_no, customer_id"), [
+            ("duplicate_id", "r > 1"),
+            ("bad_tier", f"loyalty_tier IS NULL OR loyalty_tier NOT IN {tiers}"),
+            ("bad_age_group", f"age_group IS NULL OR age_group NOT IN {ages}"),
+            ("null_email", "email IS NULL"), ("null_phone", "phone IS NULL")]),
+        block("products", rank("product_feed", "extract_no, product_id"), [
+            ("duplicate_id", "r > 1"), ("bad_cost", "NOT coalesce(unit_cost > 0, false)"),
+            ("bad_price", "NOT coalesce(unit_price > 0, false)"),
+            ("bad_margin", "NOT coalesce(margin_pct >= 0, false)"),
+            ("null_subcategory", "subcategory IS NULL"), ("null_supplier_id", "supplier_id IS NULL")]),
+        block("stores", rank("store_feed", "extract_no, store_id"), [
+            ("duplicate_id", "r > 1"),
+            ("bad_type", "store_type IS NULL OR store_type NOT IN ('flagship', 'standard', 'outlet', 'online')"),
+            ("bad_channel", f"channel IS NULL OR channel NOT IN {channels}"),
+            ("null_address", "address IS NULL"), ("null_square_footage", "square_footage IS NULL")]),
+        block("sales", sales_source, [
+            ("duplicate_key", "r > 1"),
+            ("unknown_customer", "customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM customers)"),
+            ("unknown_product", "product_id IS NULL OR product_id NOT IN (SELECT product_id FROM products)"),
+            ("unknown_store", "store_id IS NULL OR store_id NOT IN (SELECT store_id FROM stores)"),
+            ("no_time_key", "cal_key IS NULL"), ("bad_quantity", "NOT coalesce(quantity > 0, false)"),
+            ("bad_price", "NOT coalesce(unit_price > 0, false)"),
+            ("bad_discount", "NOT coalesce(discount_pct >= 0, false)"),
+            ("bad_return", "NOT coalesce(return_quantity >= 0 AND return_quantity <= quantity, false)"),
+            ("bad_source_system", f"source_system IS NULL OR source_system NOT IN {channels}")]),
+    ]
+    return _star_sql() + " UNION ALL ".join(f"SELECT * FROM ({p})" for p in parts)

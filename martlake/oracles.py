@@ -53,5 +53,6 @@ SELECT transaction_id, product_id, arrival_seq, transaction_date, time_key, cust
     "customer_monthly_cohorts": analytics.CUSTOMER_MONTHLY_COHORTS_SQL,
     "customer_lifetime_summary": analytics.CUSTOMER_LIFETIME_SUMMARY_SQL,
     "assign_time_key": fact_ops.assign_time_key_sql(),
+    "quality_rule_violations": quality.quality_rule_violations_sql(),
     "derive_sale_measures": fact_ops.derive_sale_measures_sql(),
 }
