@@ -2,7 +2,8 @@
 
 A cluster names its shared storage in ``spark.checkpoint.dir``; the warehouse
 lives beneath it unless ``spark.martlake.warehouse.dir`` names another shared
-folder. Neither is ever a machine-local temporary folder on a cluster.
+folder, and falls back to Spark's own ``spark.sql.warehouse.dir``. None of them
+is ever a machine-local temporary folder chosen here.
 """
 
 import uuid
@@ -37,7 +38,7 @@ def warehouse_root(spark: SparkSession) -> str:
     configured = spark.conf.get(WAREHOUSE_CONF, None)
     if configured:
         return configured.rstrip("/")
-    shared = checkpoint_dir(spark)
+    shared = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
     if not shared:
         raise RuntimeError(
             f"no shared folder for the warehouse: set {WAREHOUSE_CONF} or spark.checkpoint.dir")
