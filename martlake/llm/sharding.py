@@ -44,8 +44,8 @@ def _move_towards_copies(linked: DataFrame, single_loads: list[int], most: int,
     """One round: rows go to the shard that holds most copies of their text, as far as that one has room."""
     loads = [a + b for a, b in zip(single_loads, _loads(linked, shards))]
     counts = linked.groupBy("text_key", "shard").agg(F.count("*").alias("here")).withColumn(
-        "pull", F.struct("here", F.xxhash64("text_key", "shard").alias("draw"), "shard"))
-    best = counts.where(_at(loads, "shard") < most).groupBy("text_key").agg(F.max("pull").alias("best"))
+        "pull", F.struct("here", (_at(loads, "shard") < most).alias("room"), F.xxhash64("text_key", "shard").alias("draw"), "shard"))
+    best = counts.where("pull.room").groupBy("text_key").agg(F.max("pull").alias("best"))
     wishes = counts.join(best, "text_key").where("best > pull").select("text_key", "shard", F.col("best.shard").alias("wanted"))
     moving = linked.join(wishes, ["text_key", "shard"], "left")
     # At most one row for two shards comes to the driver.
