@@ -6,6 +6,9 @@ that write (loads, snapshots, partitions) write under the warehouse folder
 that ``martlake.session.warehouse_root`` derives from the session.
 """
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -144,6 +147,12 @@ def _side_warehouse(spark: SparkSession):
     return Warehouse(spark, new_warehouse_path(spark, "side"))
 
 
+def _keeper(spark: SparkSession) -> Callable[[str, DataFrame], DataFrame]:
+    """Writes a named side table of a job and reads it back."""
+    side = _side_warehouse(spark)
+    return lambda name, rows: spark.read.schema(rows.schema).parquet(side.write_side_table(name, rows, 0))
+
+
 def cleaning_stats(spark: SparkSession, base: str) -> DataFrame:
     st = _staged(spark, base)
     f = st.feeds
@@ -173,9 +182,33 @@ def quality_rule_violations(spark: SparkSession, base: str) -> DataFrame:
 
 def enforce_contract(spark: SparkSession, base: str) -> DataFrame:
     """Violations of the customer table definition, written to a quarantine table."""
-    _conforming, violations = quality.enforce_customer_contract(Feeds(spark, base).customers)
-    path = _side_warehouse(spark).write_side_table("quarantine/customer_contract", violations, 0)
-    return spark.read.parquet(path)
+    conforming, violations = quality.enforce_customer_contract(Feeds(spark, base).customers)
+    keep = _keeper(spark)
+    keep("conforming/customers", conforming)
+    return keep("quarantine/customer_contract", violations)
+
+
+def enforce_table_definitions(spark: SparkSession, base: str) -> DataFrame:
+    """Violations of the calendar, product, store, sale and run table definitions.
+
+    Violations go to a quarantine table and conforming rows to a table each.
+    """
+    st, keep = _staged(spark, base), _keeper(spark)
+    f = st.feeds
+    tables = {
+        "calendar": (cleaning.clean_calendar(f.calendar), F.date_format("full_date", "yyyy-MM-dd")),
+        "products": (cleaning.clean_products(f.products), F.col("product_id")),
+        "stores": (cleaning.clean_stores(f.stores), F.col("store_id")),
+        "sales": (keep("checked/sales", clean_sales(spark, base)), F.col("arrival_seq")),
+        "runs": (run_state(spark, base), F.col("run_id")),
+    }
+    found = []
+    for name, (rows, row_id) in tables.items():
+        columns = [c for c in rows.columns if c not in ("arrival_seq", "extract_no")]
+        conforming, violations = quality.enforce_table_definition(name, rows, row_id, columns)
+        keep(f"conforming/{name}", conforming)
+        found.append(violations)
+    return keep("quarantine/table_definitions", reduce(DataFrame.unionByName, found))
 
 
 def price_mismatch_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -191,7 +224,7 @@ def reconcile_row_counts(spark: SparkSession, base: str) -> DataFrame:
         ("customers", f.customers, st.customers),
         ("products", f.products, st.products),
         ("stores", f.stores, st.stores),
-        ("sales", f.sales, st.facts),
+        ("sales", f.sales, st.facts_by_id),
     ])
 
 
@@ -319,6 +352,14 @@ def supplier_performance(spark: SparkSession, base: str) -> DataFrame:
     return analytics.supplier_performance(_star(spark, base))
 
 
+def channel_switchers(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.channel_switchers(_star(spark, base))
+
+
+def sales_cube(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.sales_cube(_star(spark, base))
+
+
 def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
     return analytics.late_arrivals(Feeds(spark, base).sales)
 
@@ -350,7 +391,7 @@ def extract_file_summary(spark: SparkSession, base: str) -> DataFrame:
 def replayed_lines(spark: SparkSession, base: str) -> DataFrame:
     st = _staged(spark, base)
     incoming, _ = csv_lines.parse_lines(st.feeds.drop_files)
-    stored = st.facts.select("transaction_id", "product_id",
+    stored = st.facts_by_id.select("transaction_id", "product_id",
                              F.col("transaction_date").alias("stored_date"),
                              F.col("quantity").alias("stored_quantity"),
                              F.col("net_revenue").alias("stored_net_revenue"))
@@ -449,7 +490,7 @@ def customer_kmeans_segments(spark: SparkSession, base: str) -> DataFrame:
 
 
 def churn_propensity(spark: SparkSession, base: str) -> DataFrame:
-    return learning.churn_propensity(_star(spark, base))
+    return learning.churn_propensity(_star(spark, base), _keeper(spark))
 
 
 def category_demand_forecast(spark: SparkSession, base: str) -> DataFrame:

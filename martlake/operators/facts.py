@@ -192,26 +192,16 @@ def resolve_surrogate_keys(lines: DataFrame, customers: DataFrame, products: Dat
     return resolved, counts
 
 
-# Largest batch whose keys are broadcast for the replay check (about 100 MB of keys).
-BROADCAST_BATCH_ROWS = 2_000_000
-
-
-def new_facts(batch: DataFrame, stored: DataFrame,
-              broadcast_rows: int = BROADCAST_BATCH_ROWS) -> DataFrame:
+def new_facts(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Batch lines whose (transaction_id, product_key) is not stored; a stored row always wins.
 
-    Only the two key columns of the stored facts are read, across every
-    partition: a replayed line may carry another date. When the batch is small
-    (it is counted first) its keys are broadcast and the stored keys are only
-    scanned, never shuffled; a larger batch uses a shuffle anti-join.
+    Only the two key columns of the stored facts are read, across every partition: a
+    replayed line may carry another date. Stored keys outside the batch are dropped
+    first, which needs no shuffle of them where Spark finds the batch small.
     """
     keys = ["transaction_id", "product_key"]
-    stored_keys = stored.select(*keys)
-    if batch.select(*keys).count() <= broadcast_rows:
-        batch_keys = F.broadcast(batch.select(*keys).distinct())
-        present = stored_keys.join(batch_keys, keys, "left_semi")
-        return batch.join(present, keys, "left_anti")
-    return batch.join(stored_keys, keys, "left_anti")
+    present = stored.select(*keys).join(batch.select(*keys).distinct(), keys, "left_semi")
+    return batch.join(present, keys, "left_anti")
 
 
 def _star_sql() -> str:

@@ -23,7 +23,14 @@ STATS_SCHEMA = "table_name string, extract_no int, original_count bigint, cleane
 
 def _batch_counts(staged: DataFrame, cleaned: DataFrame, table: str,
                   by_extract: bool) -> DataFrame:
-    extract = F.col("extract_no") if by_extract else F.lit(0)
+    if not by_extract:
+        # One batch: a global count gives its row even when nothing was staged.
+        counts = staged.agg(F.count(F.lit(1)).alias("original_count")).crossJoin(
+            cleaned.agg(F.count(F.lit(1)).alias("cleaned_count")))
+        return counts.select(
+            F.lit(table).alias("table_name"), F.lit(0).alias("extract_no"), "original_count",
+            "cleaned_count", (F.col("original_count") - F.col("cleaned_count")).alias("removed_count"))
+    extract = F.col("extract_no")
     orig = staged.groupBy(extract.cast("int").alias("extract_no")).agg(
         F.count(F.lit(1)).alias("original_count"))
     kept = cleaned.groupBy(extract.cast("int").alias("extract_no")).agg(
@@ -132,11 +139,13 @@ CUSTOMER_DOMAINS = {"loyalty_tier": LOYALTY_TIERS, "age_group": AGE_GROUPS}
 
 
 def enforce_contract(rows: DataFrame, required: list[str], max_length: dict[str, int],
-                     domains: dict[str, list[str]], key: list[str]) -> tuple[DataFrame, DataFrame]:
+                     domains: dict[str, list[str]], key: list[str | Column],
+                     not_negative: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Split rows into conforming rows and one violation row per (key, rule) broken.
 
-    Rules are written 'required:<column>', 'length:<column>' and
-    'domain:<column>'. Lengths count characters, not bytes.
+    Rules are written 'required:<column>', 'length:<column>', 'domain:<column>' and
+    'range:<column>' (below zero). Lengths count characters, not bytes. A null breaks
+    only the first.
     """
     checks = []
     for c in required:
@@ -145,6 +154,8 @@ def enforce_contract(rows: DataFrame, required: list[str], max_length: dict[str,
         checks.append(F.when(F.char_length(F.col(c)) > n, F.lit(f"length:{c}")))
     for c, values in domains.items():
         checks.append(F.when(F.col(c).isNotNull() & ~F.col(c).isin(values), F.lit(f"domain:{c}")))
+    for c in not_negative:
+        checks.append(F.when(F.col(c) < 0, F.lit(f"range:{c}")))
     broken = F.filter(F.array(*checks), lambda x: x.isNotNull())
     tagged = rows.withColumn("_broken", broken)
     conforming = tagged.filter(F.size("_broken") == 0).drop("_broken")
@@ -158,6 +169,36 @@ def enforce_customer_contract(shopper_feed: DataFrame) -> tuple[DataFrame, DataF
                             CUSTOMER_DOMAINS, ["extract_no", "customer_id"])
 
 
+# Maximum lengths in the calendar, product, store, sale and run tables.
+TABLE_LENGTHS = {
+    "calendar": {"day_name": 20, "month_name": 20},
+    "products": {"product_id": 50, "supplier_id": 50, "category": 100, "subcategory": 100,
+                 "brand": 100, "product_name": 255, "supplier_name": 255},
+    "stores": {"store_id": 50, "region": 50, "country": 50, "city": 100, "store_name": 255,
+               "address": 500},
+    "sales": {"transaction_id": 100},
+    "runs": {"source_system": 50},
+}
+OPTIONAL_COLUMNS = {"products": {"subcategory", "supplier_id", "supplier_name"},
+                    "stores": {"address", "square_footage"},
+                    "runs": {"end_time", "error_message", "source_system"}}
+RUN_DOMAINS = {"run_mode": ["initial", "incremental"], "status": ["running", "completed", "failed"]}
+NOT_NEGATIVE = {"calendar": ("month_num", "quarter", "year", "week_of_year"), "stores": ("square_footage",),
+                "runs": ("run_id", "rows_processed", "rows_inserted", "rows_updated")}
+
+
+def enforce_table_definition(table: str, rows: DataFrame, row_id: Column,
+                             columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Split a table's rows by its definition; violations have table_name, extract_no, row_id and rule."""
+    optional = OPTIONAL_COLUMNS.get(table, set())
+    extract = F.col("extract_no") if "extract_no" in rows.columns else F.lit(0)
+    return enforce_contract(
+        rows, [c for c in columns if c not in optional], TABLE_LENGTHS[table],
+        RUN_DOMAINS if table == "runs" else {},
+        [F.lit(table).alias("table_name"), extract.cast("int").alias("extract_no"),
+         row_id.cast("string").alias("row_id")], NOT_NEGATIVE.get(table, ()))
+
+
 def price_mismatch_lines(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Kept lines sold at a price other than the product's current list price."""
     joined = facts.select("transaction_id", "product_id", "product_key",

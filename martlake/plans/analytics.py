@@ -267,7 +267,8 @@ def supplier_performance(star: Star) -> DataFrame:
                .orderBy(F.desc("total_net_revenue"), "supplier_id"))
 
 
-LATENESS_BANDS = ["same day", "1 day", "2-7 days", "8-30 days", "over 30 days"]
+LATENESS_BANDS = ["before sale date", "same day", "1 day", "2-7 days", "8-30 days", "over 30 days",
+                  "no valid date"]
 
 
 def late_arrivals(txn_lines: DataFrame) -> DataFrame:
@@ -275,20 +276,73 @@ def late_arrivals(txn_lines: DataFrame) -> DataFrame:
     lines = txn_lines.dropDuplicates(["arrival_seq"])
     days = F.datediff(F.col("extracted_at").cast("date"),
                       F.try_to_date(F.col("transaction_date"), "yyyy-MM-dd"))
-    band = (F.when(days <= 0, "same day").when(days == 1, "1 day").when(days <= 7, "2-7 days")
+    band = (F.when(days.isNull(), "no valid date").when(days < 0, "before sale date")
+             .when(days == 0, "same day").when(days == 1, "1 day").when(days <= 7, "2-7 days")
              .when(days <= 30, "8-30 days").otherwise("over 30 days"))
     per = lines.groupBy("source_system", band.alias("band")).agg(F.count(F.lit(1)).alias("lines"))
     total = F.sum("lines").over(Window.partitionBy("source_system"))
     return per.withColumn("share_pct", pct(F.col("lines"), total, 0, 0))
 
 
+def channel_switchers(star: Star, first: tuple[str, str] = ("2024-01-01", "2024-12-31"),
+                      second: tuple[str, str] = ("2025-01-01", "2025-12-31")) -> DataFrame:
+    """Customers who bought mostly in stores in the first period and mostly online in the second.
+
+    ``moved_revenue`` is the smaller of the fall in store revenue and the rise in online
+    revenue. Both ends of a period count; an equal split is no majority.
+    """
+    stores = star.pick(star.stores, star.store_ref, (F.col("channel") == "E-commerce").alias("online"))
+    customers = star.pick(star.customers, star.customer_ref, "customer_id")
+    day = F.col("transaction_date")
+    periods = {"first": day.between(*first), "second": day.between(*second)}
+    sides = {"store": ~F.col("online"), "online": F.col("online")}
+    sums = [F.coalesce(F.sum(F.when(inside & side, F.col("net_revenue"))), F.lit(0)).cast("decimal(22,2)")
+            .alias(f"{period}_{name}_revenue") for period, inside in periods.items() for name, side in sides.items()]
+    per = (star.facts.where(periods["first"] | periods["second"]).join(stores, star.store_ref)
+           .groupBy(star.customer_ref).agg(*sums))
+    moved = F.least(F.col("first_store_revenue") - F.col("second_store_revenue"),
+                    F.col("second_online_revenue") - F.col("first_online_revenue"))
+    switched = per.withColumn("moved_revenue", moved.cast("decimal(23,2)")).where(
+        "first_store_revenue > first_online_revenue AND second_online_revenue > second_store_revenue "
+        "AND moved_revenue > 0")
+    return switched.join(customers, star.customer_ref).select(
+        "customer_id", *(f"{p}_{s}_revenue" for p in periods for s in sides), "moved_revenue")
+
+
+CUBE_DIMENSIONS = ["month", "channel", "region", "category"]
+
+
+def sales_cube(star: Star) -> DataFrame:
+    """Sales totals and distinct counts for every combination of month, channel, region and category.
+
+    ``summed_over`` names the dimensions that a subtotal row sums over, to tell them from
+    nulls in the data. Lines are first summed per basket and customer, so the sixteen
+    groupings expand one row for each of those.
+    """
+    stores = star.pick(star.stores, star.store_ref, "channel", "region")
+    products = star.pick(star.products, star.product_ref, "category")
+    customer = F.col(star.customer_ref).alias("buyer")
+    baskets = (star.facts.select(star.store_ref, star.product_ref, customer, "transaction_id", "quantity", "net_revenue",
+                                 "gross_profit", F.trunc("transaction_date", "month").alias("month"))
+               .join(stores, star.store_ref).join(products, star.product_ref)
+               .groupBy(*CUBE_DIMENSIONS, "transaction_id", "buyer")
+               .agg(*(F.sum(c).alias(c) for c in ("quantity", "net_revenue", "gross_profit"))))
+    summed = F.concat_ws(",", *(F.when(F.grouping(d) == 1, F.lit(d)) for d in CUBE_DIMENSIONS))
+    return baskets.cube(*CUBE_DIMENSIONS).agg(
+        summed.alias("summed_over"), F.count_distinct("transaction_id").alias("total_transactions"),
+        F.count_distinct("buyer").alias("unique_customers"), F.sum("quantity").cast("bigint").alias("total_units_sold"),
+        F.sum("net_revenue").cast("decimal(22,2)").alias("total_net_revenue"),
+        F.sum("gross_profit").cast("decimal(22,2)").alias("total_gross_profit"))
+
+
 # ---- DuckDB SQL stating some analyses over the staged tables, for tests --------------
 
 LATE_ARRIVALS_SQL = f"""
 WITH lines AS (SELECT DISTINCT ON (arrival_seq) * FROM txn_lines),
 banded AS (
   SELECT source_system,
-    CASE WHEN d <= 0 THEN 'same day' WHEN d = 1 THEN '1 day' WHEN d <= 7 THEN '2-7 days'
+    CASE WHEN d IS NULL THEN 'no valid date' WHEN d < 0 THEN 'before sale date'
+         WHEN d = 0 THEN 'same day' WHEN d = 1 THEN '1 day' WHEN d <= 7 THEN '2-7 days'
          WHEN d <= 30 THEN '8-30 days' ELSE 'over 30 days' END AS band
   FROM (SELECT source_system,
           CAST(extracted_at AS DATE) - TRY_CAST(transaction_date AS DATE) AS d FROM lines)),

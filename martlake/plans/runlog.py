@@ -62,7 +62,7 @@ def failed_runs(runs: DataFrame) -> DataFrame:
 
 def _seconds_between(start: Column, end: Column) -> Column:
     """Elapsed seconds, fractions kept."""
-    return (F.unix_micros(end.cast("timestamp")) - F.unix_micros(start.cast("timestamp"))) / 1e6
+    return F.timestamp_diff("MICROSECOND", start.cast("timestamp_ntz"), end.cast("timestamp_ntz")) / 1e6
 
 
 def run_performance(runs: DataFrame) -> DataFrame:

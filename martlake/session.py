@@ -33,12 +33,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return value or None
 
 
+def is_cluster(spark: SparkSession) -> bool:
+    """Whether tasks run on other machines than the driver, or may do so."""
+    master = spark.sparkContext.master
+    return not master.startswith("local") or master.startswith("local-cluster")
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """The folder that holds warehouses: the configured one, else under the checkpoint dir."""
     configured = spark.conf.get(WAREHOUSE_CONF, None)
     if configured:
         return configured.rstrip("/")
     shared = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
+    if shared and not checkpoint_dir(spark) and is_cluster(spark) and shared.startswith(("file:", "/")):
+        shared = None  # each machine would write to its own disk
     if not shared:
         raise RuntimeError(
             f"no shared folder for the warehouse: set {WAREHOUSE_CONF} or spark.checkpoint.dir")

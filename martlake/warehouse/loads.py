@@ -9,7 +9,6 @@ pairs not stored yet.
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +20,7 @@ from martlake.plans.runlog import run_state
 from martlake.plans.star import Star
 from martlake.sources.csv_lines import parse_lines
 from martlake.sources.feeds import Feeds
-from martlake.warehouse.store import Warehouse
+from martlake.warehouse.store import FACT_SCHEMA, Warehouse
 
 DIMENSIONS = [("customers", "customer_id", "customer_key", clean_customers),
               ("products", "product_id", "product_key", clean_products),
@@ -66,27 +65,19 @@ def stored_star(wh: Warehouse) -> Star:
     """The star schema as stored: calendar, latest snapshots, committed facts."""
     facts = wh.facts()
     if facts is None:
-        facts = wh.spark.createDataFrame([], _empty_fact_schema(wh))
+        facts = wh.spark.createDataFrame([], FACT_SCHEMA)
     return Star(wh.calendar(), wh.dimension("customers"), wh.dimension("products"),
                 wh.dimension("stores"), facts)
 
 
-def _empty_fact_schema(wh: Warehouse) -> str:
-    return ("sale_key bigint, transaction_id string, product_id string, transaction_date date, "
-            "time_key bigint, customer_key bigint, product_key bigint, store_key bigint, "
-            "quantity int, unit_price decimal(10,2), net_revenue decimal(12,2), "
-            "gross_profit decimal(12,2), discount_pct decimal(5,2), "
-            "discount_amount decimal(10,2), return_quantity int, source_system string, "
-            "sale_month date, load_run bigint")
-
-
 def _append_batch(wh: Warehouse, lines: DataFrame, run_id: int, order: list[str]) -> tuple[int, DataFrame]:
     """Clean staged lines against the stored star and append the new ones."""
     star = stored_star(wh)
-    # Kept for the duration of the load: the fact write, the cleaning counts and
-    # the quarantine all read it, and a lost block is recomputed from lineage.
-    enriched = enrich_lines(lines, star.calendar, star.customers, star.products, star.stores,
-                            order, all_columns=True).persist(StorageLevel.MEMORY_AND_DISK)
+    # Checked once and written: the facts, the cleaning counts and the quarantine read the table.
+    checked = enrich_lines(lines, star.calendar, star.customers, star.products, star.stores,
+                           order, all_columns=True)
+    path = wh.write_side_table("checked/sales", checked, run_id)
+    enriched = wh.spark.read.schema(checked.schema).parquet(path)
     kept = kept_lines(enriched)
     fresh = new_facts(kept, star.facts) if wh.facts() is not None else kept
     return wh.append_facts(fresh, run_id), enriched
@@ -107,7 +98,6 @@ def initial_load(wh: Warehouse, feeds: Feeds, hook: Hook = None) -> int:
                                feeds.sales, kept_lines(enriched))
         wh.write_side_table("cleaning_stats", stats, run_id)
         wh.write_side_table("quarantine/sales", rejected_lines(enriched), run_id)
-        enriched.unpersist()
         processed = feeds.sales.count()
         wh.finish_run(run_id, "completed", processed, inserted, updated)
     except Exception as err:
@@ -124,10 +114,9 @@ def incremental_load(wh: Warehouse, drop_lines: DataFrame, source_system: str |
         valid, quarantined = parse_lines(drop_lines)
         wh.write_side_table("quarantine/csv_lines", quarantined, run_id)
         batch = valid.withColumn("arrival_seq", F.lit(None).cast("bigint"))
-        inserted, enriched = _append_batch(wh, batch, run_id, ["file_name", "line_no"])
-        enriched.unpersist()
+        inserted, checked = _append_batch(wh, batch, run_id, ["file_name", "line_no"])
         _step(hook, "facts")
-        processed = valid.count()
+        processed = checked.count()
         wh.finish_run(run_id, "completed", processed, inserted, 0)
     except Exception as err:
         wh.finish_run(run_id, "failed", error_message=f"{type(err).__name__}: {err}")

@@ -36,6 +36,14 @@ FACT_COLUMNS = ["sale_key", "transaction_id", "product_id", "transaction_date",
                 "return_quantity", "source_system"]
 
 
+FACT_SCHEMA = (
+    "sale_key bigint, transaction_id string, product_id string, transaction_date date, time_key bigint, "
+    "customer_key bigint, product_key bigint, store_key bigint, quantity int, unit_price decimal(10,2), "
+    "net_revenue decimal(12,2), gross_profit decimal(12,2), discount_pct decimal(5,2), "
+    "discount_amount decimal(10,2), return_quantity int, source_system string, created_at timestamp_ntz, "
+    "updated_at timestamp_ntz, sale_month date, load_run bigint")
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
@@ -138,14 +146,9 @@ class Warehouse:
         runs = self.committed_versions("facts")
         if not runs:
             return None
-        df = self.spark.read.option("basePath", self.path("facts")).parquet(self.path("facts"))
+        df = self.spark.read.schema(FACT_SCHEMA).parquet(self.path("facts"))
         return df.filter(F.col("load_run").isin(runs))
 
-    def fact_keys(self) -> DataFrame | None:
-        """The two key columns of every committed fact, for replay checks."""
-        facts = self.facts()
-        return None if facts is None else facts.select("transaction_id", "product_key")
-
     def max_sale_key(self) -> int:
         """Largest sale key written, from the commit records (no scan of the facts)."""
         top = self.commits().filter(F.col("table_name") == "facts").agg(F.max("max_key")).first()[0]

@@ -70,7 +70,7 @@ def test_malformed_date_in_kept_row_fails(spark):
 
 def test_malformed_date_in_dropped_row_is_ignored(spark):
     df = spark.createDataFrame([_cust(1, "C1", date="2024/01/02", tier="bad")], CUSTOMER)
-    assert cleaning.clean_customers(df).count() == 0
+    assert cleaning.clean_customers(df).collect() == []
 
 
 def _prod(seq, pid, sub="Books - Budget", cost="5.00", price="7.00", margin="30.00",

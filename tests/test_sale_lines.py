@@ -89,10 +89,15 @@ def test_new_facts_existing_row_wins(spark):
     assert new_facts(batch, batch.select("transaction_id", "product_key")).count() == 0
 
 
-def test_new_facts_shuffle_path_matches_broadcast_path(spark):
+def test_new_facts_is_the_same_whichever_join_spark_picks(spark):
     stored = spark.createDataFrame([("T1", 1), ("T3", 1)], "transaction_id string, product_key long")
     batch = spark.createDataFrame([("T1", 1, 5), ("T1", 2, 1), ("T2", 1, 1), ("T3", 1, 2)],
                                   "transaction_id string, product_key long, quantity int")
     small = sorted(tuple(r) for r in new_facts(batch, stored).collect())
-    large = sorted(tuple(r) for r in new_facts(batch, stored, broadcast_rows=0).collect())
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = sorted(tuple(r) for r in new_facts(batch, stored).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert small == large == [("T1", 2, 1), ("T2", 1, 1)]
