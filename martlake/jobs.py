@@ -124,7 +124,8 @@ def assign_surrogate_keys(spark: SparkSession, base: str) -> DataFrame:
 
 def resolve_surrogate_keys(spark: SparkSession, base: str) -> DataFrame:
     st = _staged(spark, base)
-    first = fact_ops.rank_arrivals(st.feeds.sales, ["arrival_seq"]).filter("_arrival_rank = 1")
+    lines = st.feeds.sales.select("arrival_seq", "transaction_id", "product_id", "customer_id", "store_id")
+    first = fact_ops.rank_arrivals(lines, ["arrival_seq"]).filter("_arrival_rank = 1")
     resolved, counts = fact_ops.resolve_surrogate_keys(first, st.customers, st.products, st.stores)
     _side_warehouse(spark).write_side_table("unresolved_line_counts", counts, 0)
     return resolved.select("arrival_seq", "transaction_id", "product_id", "customer_key",
@@ -149,8 +150,7 @@ def _side_warehouse(spark: SparkSession):
 
 def _keeper(spark: SparkSession) -> Callable[[str, DataFrame], DataFrame]:
     """Writes a named side table of a job and reads it back."""
-    side = _side_warehouse(spark)
-    return lambda name, rows: spark.read.schema(rows.schema).parquet(side.write_side_table(name, rows, 0))
+    return _side_warehouse(spark).keep
 
 
 def cleaning_stats(spark: SparkSession, base: str) -> DataFrame:
@@ -213,7 +213,7 @@ def enforce_table_definitions(spark: SparkSession, base: str) -> DataFrame:
 
 def price_mismatch_lines(spark: SparkSession, base: str) -> DataFrame:
     st = _staged(spark, base)
-    return quality.price_mismatch_lines(st.facts, st.products)
+    return quality.price_mismatch_lines(st.facts_by_id, st.product_members)
 
 
 def reconcile_row_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -230,7 +230,8 @@ def reconcile_row_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def check_referential_integrity(spark: SparkSession, base: str) -> DataFrame:
     st = _staged(spark, base)
-    first = fact_ops.rank_arrivals(st.feeds.sales, ["arrival_seq"]).filter("_arrival_rank = 1")
+    lines = st.feeds.sales.select("arrival_seq", "transaction_id", "product_id", "customer_id", "store_id", "transaction_date")
+    first = fact_ops.rank_arrivals(lines, ["arrival_seq"]).filter("_arrival_rank = 1")
     return quality.check_referential_integrity(first, st.calendar, st.customers, st.products,
                                                st.stores)
 
@@ -437,6 +438,25 @@ def incremental_load(spark: SparkSession, base: str) -> DataFrame:
     return wh.facts().select(*FACT_COLUMNS)
 
 
+def run_log(spark: SparkSession, base: str) -> DataFrame:
+    """The log of an initial load and one incremental load per extract day."""
+    log = loads.load_day_by_day(Warehouse.create(spark, new_warehouse_path(spark)), Feeds(spark, base))
+    return log.select("run_id", "batch", "run_mode", "source_system", "status", "rows_processed", "rows_inserted",
+                      "rows_updated", "error_message")
+
+
+def refresh_reports(spark: SparkSession, base: str, as_of: str = "2026-01-20") -> DataFrame:
+    """All reports as tables for dashboards, after the initial and an incremental load."""
+    wh = _loaded(spark, base)
+    loads.incremental_load(wh, Feeds(spark, base).drop_files)
+    return loads.refresh_reports(wh, as_of)
+
+
+def recover_rejected_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Sale lines that were refused at first and loaded once a later extract knew their ids."""
+    return loads.load_extract_by_extract(Warehouse.create(spark, new_warehouse_path(spark)), Feeds(spark, base))
+
+
 def load_calendar_once(spark: SparkSession, base: str) -> DataFrame:
     wh = Warehouse.create(spark, new_warehouse_path(spark))
     wh.load_calendar_once(cleaning.clean_calendar(Feeds(spark, base).calendar))
@@ -493,6 +513,11 @@ def churn_propensity(spark: SparkSession, base: str) -> DataFrame:
     return learning.churn_propensity(_star(spark, base), _keeper(spark))
 
 
+def product_recommendations(spark: SparkSession, base: str) -> DataFrame:
+    """Ten products for every customer that they haven't bought yet, best first."""
+    return learning.product_recommendations(_staged(spark, base).star, _keeper(spark))
+
+
 def category_demand_forecast(spark: SparkSession, base: str) -> DataFrame:
     return learning.category_demand_forecast(_star(spark, base))
 

@@ -21,6 +21,8 @@ from martlake.functions.domains import CHANNELS, in_domain
 from martlake.functions.measures import sale_measures
 
 SALE_KEY = ["transaction_id", "product_id"]
+# What a later master extract can mend: the line waits for an id to become known.
+UNKNOWN_REASONS = ["unknown_customer", "unknown_product", "unknown_store"]
 
 CLEAN_SALES_COLUMNS = ["transaction_id", "product_id", "arrival_seq", "transaction_date", "time_key",
                        "customer_id", "store_id", "quantity", "unit_price", "discount_pct",
@@ -106,7 +108,11 @@ def check_lines(ranked: DataFrame, calendar: DataFrame, customers: DataFrame,
     cust = _lookup(customers, "customer_id", "customer_key")
     prod = _lookup(products, "product_id", "product_key", F.col("margin_pct").alias("_margin"))
     stor = _lookup(stores, "store_id", "store_key")
-    joined = (timed.join(cust, "customer_id", "left")
+    # Lines without a customer are spread by transaction, so that they don't meet in one task.
+    spread = F.coalesce("customer_id", F.concat(F.lit("\0"), "transaction_id"))
+    joined = (timed.withColumn("_customer_ref", spread)
+                   .join(cust.withColumnRenamed("customer_id", "_customer_ref"), "_customer_ref", "left")
+                   .drop("_customer_ref")
                    .join(prod, "product_id", "left")
                    .join(stor, "store_id", "left"))
     measures = sale_measures(F.col("unit_price"), F.col("quantity"), F.col("discount_pct"),
@@ -170,6 +176,14 @@ def rejected_lines(enriched: DataFrame) -> DataFrame:
         "reject_reason", "reason")
 
 
+def waiting_lines(checked: DataFrame) -> DataFrame:
+    """The refused lines that only wait for a customer, product or store, as they were staged."""
+    restored = {"net_revenue": "source_net_revenue", "discount_amount": "source_discount_amount"}
+    return checked.filter(F.col("reject_reason").isin(UNKNOWN_REASONS)).select(
+        *[F.col(restored.get(c, c)).alias(c) for c in LINE_COLUMNS],
+        *[c for c in ("reason",) if c in checked.columns])
+
+
 def resolve_surrogate_keys(lines: DataFrame, customers: DataFrame, products: DataFrame,
                            stores: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Lines whose three ids all resolve, with keys; and unresolved counts per dimension.

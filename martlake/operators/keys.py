@@ -12,7 +12,8 @@ existing key.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 256
+# Part of the order of keys: a stored dimension keeps its number of buckets.
+DEFAULT_BUCKETS = 4096
 
 
 def assign_surrogate_keys(ids: DataFrame, id_col: str, key_col: str, order_col: str,

@@ -201,9 +201,8 @@ def enforce_table_definition(table: str, rows: DataFrame, row_id: Column,
 
 def price_mismatch_lines(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Kept lines sold at a price other than the product's current list price."""
-    joined = facts.select("transaction_id", "product_id", "product_key",
-                          F.col("unit_price").alias("line_price")).join(
-        products.select("product_key", F.col("unit_price").alias("list_price")), "product_key")
+    joined = facts.select("transaction_id", "product_id", F.col("unit_price").alias("line_price")).join(
+        products.select("product_id", F.col("unit_price").alias("list_price")), "product_id")
     diff = pct(F.col("line_price") - F.col("list_price"), F.col("list_price"))
     return (joined.filter(F.col("line_price") != F.col("list_price"))
                   .select("transaction_id", "product_id", "line_price", "list_price",

@@ -7,18 +7,23 @@ keep keys, and facts are appended only for (transaction_id, product_key)
 pairs not stored yet.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import reduce
+from inspect import signature
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlake.operators.cleaning import clean_calendar, clean_customers, clean_products, clean_stores
 from martlake.operators.dimensions import merge_dimension
-from martlake.operators.facts import enrich_lines, kept_lines, new_facts, rejected_lines
+from martlake.operators.facts import (check_lines, enrich_lines, kept_lines, new_facts, rejected_lines,
+                                      waiting_lines)
 from martlake.operators.quality import cleaning_stats
+from martlake.plans import reports
 from martlake.plans.runlog import run_state
 from martlake.plans.star import Star
-from martlake.sources.csv_lines import parse_lines
+from martlake.sources.csv_lines import parsed_lines, split_parsed
 from martlake.sources.feeds import Feeds
 from martlake.warehouse.store import FACT_SCHEMA, Warehouse
 
@@ -26,6 +31,27 @@ DIMENSIONS = [("customers", "customer_id", "customer_key", clean_customers),
               ("products", "product_id", "product_key", clean_products),
               ("stores", "store_id", "store_key", clean_stores)]
 
+ALL_SOURCES = "ALL"
+
+RECOVERED_COLUMNS = ["transaction_id", "product_id", "arrival_seq", "transaction_date", "customer_id", "store_id",
+                     "quantity", "net_revenue", "reason"]
+
+# The reports kept for dashboards, each with its column of net revenue.
+REPORTS = {
+    "revenue_by_store": (reports.revenue_by_store, "total_net_revenue"),
+    "monthly_sales_trends": (reports.monthly_sales_trends, "total_net_revenue"),
+    "top_products": (reports.top_products, "total_net_revenue"),
+    "promotion_impact": (reports.promotion_impact, "total_net_revenue"),
+    "customer_rfm": (reports.customer_rfm, "monetary_value"),
+    "category_channel_revenue": (reports.category_channel_revenue, "total_net_revenue"),
+    "weekend_vs_weekday": (reports.weekend_vs_weekday, "total_net_revenue"),
+    "store_revenue_summary": (reports.store_revenue_summary, "total_net_revenue"),
+    "rfm_segmentation": (reports.rfm_segmentation, "monetary"),
+    "daily_sales_summary": (reports.daily_sales_summary, "total_net_revenue"),
+    "category_performance": (reports.category_performance, "total_net_revenue"),
+    "channel_comparison": (reports.channel_comparison, "total_net_revenue"),
+}
+
 Hook = Callable[[str], None] | None
 
 
@@ -45,20 +71,29 @@ def close_unfinished_runs(wh: Warehouse, run_mode: str | None = None) -> list[in
     return ids
 
 
-def merge_dimensions(wh: Warehouse, feeds: Feeds, run_id: int) -> int:
-    """Apply every staged extract to each dimension and publish new snapshots.
+def staged_members(feeds: Feeds, extract_no: int | None = None) -> dict[str, DataFrame]:
+    """The staged rows of each dimension, of all extracts or of one."""
+    staged = {"customers": feeds.customers, "products": feeds.products, "stores": feeds.stores}
+    if extract_no is None:
+        return staged
+    return {name: rows.filter(F.col("extract_no") == extract_no) for name, rows in staged.items()}
+
+
+def merge_dimensions(wh: Warehouse, staged: dict[str, DataFrame], run_id: int) -> tuple[int, int]:
+    """Apply staged extracts to each dimension and publish new snapshots.
 
-    Returns the number of stored members whose attributes were replaced.
+    Returns how many members are new, and how many cleaned rows replaced a member that was
+    there, be it stored or from an earlier extract of the same load.
     """
-    staged = {"customers": feeds.customers, "products": feeds.products, "stores": feeds.stores}
-    updated = 0
+    inserted = updated = 0
     for name, id_col, key_col, cleaner in DIMENSIONS:
         stored = wh.dimension(name)
         cleaned = cleaner(staged[name])
-        if stored is not None:
-            updated += cleaned.select(id_col).distinct().join(stored.select(id_col), id_col).count()
-        wh.write_dimension(name, merge_dimension(cleaned, id_col, key_col, stored), run_id)
-    return updated
+        before = 0 if stored is None else stored.count()
+        new = wh.write_dimension(name, merge_dimension(cleaned, id_col, key_col, stored), run_id) - before
+        inserted += new
+        updated += cleaned.count() - new
+    return inserted, updated
 
 
 def stored_star(wh: Warehouse) -> Star:
@@ -74,56 +109,131 @@ def _append_batch(wh: Warehouse, lines: DataFrame, run_id: int, order: list[str]
     """Clean staged lines against the stored star and append the new ones."""
     star = stored_star(wh)
     # Checked once and written: the facts, the cleaning counts and the quarantine read the table.
-    checked = enrich_lines(lines, star.calendar, star.customers, star.products, star.stores,
-                           order, all_columns=True)
-    path = wh.write_side_table("checked/sales", checked, run_id)
-    enriched = wh.spark.read.schema(checked.schema).parquet(path)
-    kept = kept_lines(enriched)
-    fresh = new_facts(kept, star.facts) if wh.facts() is not None else kept
-    return wh.append_facts(fresh, run_id), enriched
+    checked = wh.keep("checked/sales", enrich_lines(
+        lines, star.calendar, star.customers, star.products, star.stores, order, all_columns=True), run_id)
+    return _append_kept(wh, checked, run_id), checked
+
+
+def _append_kept(wh: Warehouse, checked: DataFrame, run_id: int) -> int:
+    kept, stored = kept_lines(checked), wh.facts()
+    return wh.append_facts(kept if stored is None else new_facts(kept, stored), run_id)
+
+
+@contextmanager
+def _logged_run(wh: Warehouse, run_mode: str, source_system: str = ALL_SOURCES) -> Iterator[tuple[int, dict[str, int]]]:
+    """Open a run and close it with the counts that its steps add up, or as failed with the error's text."""
+    run_id = wh.start_run(run_mode, source_system)
+    counts = {"rows_processed": 0, "rows_inserted": 0, "rows_updated": 0}
+    try:
+        yield run_id, counts
+    except Exception as err:
+        wh.finish_run(run_id, "failed", error_message=f"{type(err).__name__}: {err}")
+        raise
+    wh.finish_run(run_id, "completed", **counts)
+
+
+def _load_master_data(wh: Warehouse, feeds: Feeds, staged: dict[str, DataFrame], run_id: int,
+                      counts: dict[str, int], hook: Hook = None) -> None:
+    rows, written = wh.load_calendar_once(clean_calendar(feeds.calendar), run_id)
+    _step(hook, "calendar")
+    inserted, updated = merge_dimensions(wh, staged, run_id)
+    _step(hook, "dimensions")
+    counts["rows_inserted"] += inserted + (rows if written else 0)
+    counts["rows_updated"] += updated
 
 
 def initial_load(wh: Warehouse, feeds: Feeds, hook: Hook = None) -> int:
     """Load calendar, customers, products, stores, then facts; returns the run id."""
-    run_id = wh.start_run("initial")
-    try:
-        clean_cal = clean_calendar(feeds.calendar)
-        wh.load_calendar_once(clean_cal, run_id)
-        _step(hook, "calendar")
-        updated = merge_dimensions(wh, feeds, run_id)
-        _step(hook, "dimensions")
-        inserted, enriched = _append_batch(wh, feeds.sales, run_id, ["arrival_seq"])
+    with _logged_run(wh, "initial") as (run_id, counts):
+        staged = staged_members(feeds)
+        _load_master_data(wh, feeds, staged, run_id, counts, hook)
+        inserted, checked = _append_batch(wh, feeds.sales, run_id, ["arrival_seq"])
+        counts["rows_inserted"] += inserted
         _step(hook, "facts")
         stats = cleaning_stats(feeds.calendar, feeds.customers, feeds.products, feeds.stores,
-                               feeds.sales, kept_lines(enriched))
+                               feeds.sales, kept_lines(checked))
         wh.write_side_table("cleaning_stats", stats, run_id)
-        wh.write_side_table("quarantine/sales", rejected_lines(enriched), run_id)
-        processed = feeds.sales.count()
-        wh.finish_run(run_id, "completed", processed, inserted, updated)
-    except Exception as err:
-        wh.finish_run(run_id, "failed", error_message=f"{type(err).__name__}: {err}")
-        raise
+        wh.write_side_table("quarantine/sales", rejected_lines(checked), run_id)
+        counts["rows_processed"] = sum(rows.count() for rows in (feeds.calendar, *staged.values(), feeds.sales))
     return run_id
 
 
-def incremental_load(wh: Warehouse, drop_lines: DataFrame, source_system: str | None = None,
+def incremental_load(wh: Warehouse, drop_lines: DataFrame, source_system: str = ALL_SOURCES,
                      hook: Hook = None) -> int:
     """Append the sale lines of raw CSV extract lines; dimensions are not changed."""
-    run_id = wh.start_run("incremental", source_system)
-    try:
-        valid, quarantined = parse_lines(drop_lines)
+    with _logged_run(wh, "incremental", source_system) as (run_id, counts):
+        valid, quarantined = split_parsed(wh.keep("parsed/csv_lines", parsed_lines(drop_lines), run_id))
         wh.write_side_table("quarantine/csv_lines", quarantined, run_id)
         batch = valid.withColumn("arrival_seq", F.lit(None).cast("bigint"))
-        inserted, checked = _append_batch(wh, batch, run_id, ["file_name", "line_no"])
+        counts["rows_inserted"], _ = _append_batch(wh, batch, run_id, ["file_name", "line_no"])
         _step(hook, "facts")
-        processed = checked.count()
-        wh.finish_run(run_id, "completed", processed, inserted, 0)
-    except Exception as err:
-        wh.finish_run(run_id, "failed", error_message=f"{type(err).__name__}: {err}")
-        raise
+        counts["rows_processed"] = valid.count()
     return run_id
 
 
+def load_day_by_day(wh: Warehouse, feeds: Feeds) -> DataFrame:
+    """The initial load, then one incremental load per extract day; returns the log of these runs.
+
+    The day is the second part of a file's name. ``batch`` names what each run loaded.
+    """
+    batches = [(initial_load(wh, feeds), "initial")]
+    lines = feeds.drop_files.withColumn("extract_day", F.get(F.split("file_name", "/"), F.lit(1)))
+    days = lines.select("extract_day").where("extract_day is not null").distinct().orderBy("extract_day")
+    for (day,) in days.collect():
+        batches.append((incremental_load(wh, lines.where(F.col("extract_day") == day)), day))
+    named = wh.spark.createDataFrame(batches, "run_id bigint, batch string")
+    return run_state(wh.run_events()).join(F.broadcast(named), "run_id")
+
+
+def load_extract_by_extract(wh: Warehouse, feeds: Feeds) -> DataFrame:
+    """Load the sale lines after the first master extract and retry refused ones after each later extract.
+
+    Lines refused only for an unknown customer, product or store wait in ``quarantine/waiting``,
+    of which each retry publishes a new version without the lines that it loaded. Returns the
+    recovered lines with the ``reason`` they had waited for and the ``loaded_extract`` that
+    brought the last missing id.
+    """
+    found = {r[0] for rows in staged_members(feeds).values() for r in rows.select("extract_no").distinct().collect()}
+    waiting, recovered = None, []
+    for version, extract_no in enumerate(sorted({0, *found}), 1):
+        with _logged_run(wh, "initial" if waiting is None else "incremental") as (run_id, counts):
+            _load_master_data(wh, feeds, staged_members(feeds, extract_no), run_id, counts)
+            if waiting is None:
+                inserted, checked = _append_batch(wh, feeds.sales, run_id, ["arrival_seq"])
+                wh.write_side_table("quarantine/sales", rejected_lines(checked), run_id)
+                checked = checked.withColumn("reason", F.col("reject_reason"))
+            else:
+                star = stored_star(wh)
+                checked = wh.keep("checked/retries", check_lines(
+                    waiting, star.calendar, star.customers, star.products, star.stores), run_id)
+                inserted = _append_kept(wh, checked, run_id)
+            counts["rows_inserted"] += inserted
+            counts["rows_processed"] = checked.count()
+            loaded = checked.where("reject_reason is null" if version > 1 else "false")
+            recovered.append(loaded.select(*RECOVERED_COLUMNS, F.lit(extract_no).cast("int").alias("loaded_extract")))
+            left = waiting_lines(checked)
+            path = wh.publish_rows("quarantine/waiting", left, version)
+            waiting = wh.spark.read.schema(left.schema).parquet(path)
+    return reduce(DataFrame.unionByName, recovered)
+
+
+def refresh_reports(wh: Warehouse, as_of: str) -> DataFrame:
+    """Write every report on the stored tables as a table of its own, ``reports/<name>``.
+
+    A report's new version is published once all its rows are written; until then readers
+    find the old one. Returns each report's number of rows and its total net revenue.
+    """
+    star, summary = stored_star(wh), []
+    for name, (report, revenue) in REPORTS.items():
+        rows = report(star, as_of=as_of) if "as_of" in signature(report).parameters else report(star)
+        table = f"reports/{name}"
+        path = wh.publish_rows(table, rows, max(wh.committed_versions(table), default=0) + 1)
+        summary.append(wh.spark.read.schema(rows.schema).parquet(path).agg(
+            F.lit(name).alias("report"), F.count(F.lit(1)).alias("report_rows"),
+            F.coalesce(F.sum(revenue), F.lit(0)).cast("decimal(32,2)").alias("total_net_revenue")))
+    return reduce(DataFrame.unionByName, summary)
+
+
 def rerun_initial_load(wh: Warehouse, feeds: Feeds, hook: Hook = None) -> int:
     """Close any stopped initial run as failed, then load again without duplicating rows."""
     close_unfinished_runs(wh, "initial")

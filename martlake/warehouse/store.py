@@ -235,3 +235,7 @@ class Warehouse:
         target = self._fresh(name, f"run_id={run_id}")
         rows.write.mode("errorifexists").parquet(target)
         return target
+
+    def keep(self, name: str, rows: DataFrame, run_id: int = 0) -> DataFrame:
+        """Write a side table and read it back, so that later steps don't compute its rows again."""
+        return self.spark.read.schema(rows.schema).parquet(self.write_side_table(name, rows, run_id))

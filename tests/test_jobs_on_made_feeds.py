@@ -96,6 +96,22 @@ def test_lapsed_customers_score_higher(spark):
     assert min(p for c, p in found.items() if c[0] == "l") > max(p for c, p in found.items() if c[0] == "a")
 
 
+def test_recommendations_follow_customers_with_the_same_taste(spark):
+    facts = spark.createDataFrame(
+        [(f"T{c}-{p}", c, p) for c in range(1, 21) for p in range(1, 11) if (c <= 10) == (p <= 5) and (c, p) != (1, 5)],
+        "transaction_id string, customer_key long, product_key long")
+    customers = spark.createDataFrame([(c, f"C{c}") for c in range(1, 22)], "customer_key long, customer_id string")
+    products = spark.createDataFrame([(p, f"P{p}", None) for p in range(1, 11)], "product_key long, product_id string, product_name string")
+    star = Star(None, customers, products, None, facts)
+    found = {(r.customer_id, r.place): r.product_id for r in learning.product_recommendations(star, lambda _, rows: rows, k=3).collect()}
+    assert found["C1", 1] == "P5" and len(found) == 21 * 3
+    bought = {(f"C{r.customer_key}", f"P{r.product_key}") for r in facts.collect()}
+    assert not bought & {(c, p) for (c, _), p in found.items()}
+    assert found["C21", 1] == "P1"
+    empty = Star(None, customers, products, None, facts.limit(0))
+    assert learning.product_recommendations(empty, lambda _, rows: rows).count() == 0
+
+
 def test_table_definitions_list_each_broken_rule(spark):
     rows = spark.createDataFrame([("S1", 0, None, "x" * 51, -1), ("S2", 0, "n", None, None)], "store_id string, extract_no int, store_name string, region string, square_footage int")
     full = rows.selectExpr("*", "'c' country", "'c' city", "'a' address")

@@ -89,3 +89,30 @@ def test_failed_load_is_logged_and_rerun_completes(spark, small):
 def test_stored_calendar_equals_cleaned(spark, small, loaded):
     want = sorted(tuple(r) for r in clean_calendar(Feeds(spark, small).calendar).collect())
     assert sorted(tuple(r) for r in loaded.calendar().collect()) == want
+
+
+def test_daily_loads_log_what_they_add_and_reports_follow(spark, small, tmp_path):
+    wh = Warehouse.create(spark, str(tmp_path / "wh"))
+    feeds = Feeds(spark, small)
+    runs = sorted(loads.load_day_by_day(wh, feeds).collect(), key=lambda r: r.run_id)
+    assert [r.batch for r in runs][:2] == ["initial", "2026-01-11"] and [r.batch for r in runs[1:]] == sorted(r.batch for r in runs[1:])
+    assert {(r.status, r.source_system) for r in runs} == {("completed", "ALL")}
+    tables = [wh.calendar(), wh.facts(), *(wh.dimension(d) for d in ("customers", "products", "stores"))]
+    assert sum(r.rows_inserted for r in runs) == sum(t.count() for t in tables)
+    summary = {r.report: r for r in loads.refresh_reports(wh, "2026-01-20").collect()}
+    total = wh.facts().agg(F.sum("net_revenue")).first()[0]
+    assert len(summary) == 12 and summary["revenue_by_store"].total_net_revenue == summary["rfm_segmentation"].total_net_revenue == total
+    stored = spark.read.parquet(wh.committed_path("reports/top_products"))
+    assert stored.count() == summary["top_products"].report_rows == 10
+
+
+def test_lines_wait_for_later_extracts_and_complete_the_load(spark, small, tmp_path):
+    from martlake.plans.star import StagedStar
+    wh = Warehouse.create(spark, str(tmp_path / "wh"))
+    recovered = loads.load_extract_by_extract(wh, Feeds(spark, small)).collect()
+    key = ["transaction_id", "product_id", "quantity", "net_revenue"]
+    stored = sorted(tuple(r) for r in wh.facts().select(*key).collect())
+    assert stored == sorted(tuple(r) for r in StagedStar(Feeds(spark, small)).facts_by_id.select(*key).collect())
+    assert recovered and {r.loaded_extract for r in recovered} <= {1, 2, 3, 4}
+    waiting = {r.arrival_seq for r in spark.read.parquet(wh.committed_path("quarantine/waiting")).collect()}
+    assert waiting and not waiting & {r.arrival_seq for r in recovered}
