@@ -10,7 +10,8 @@ from martlake.llm.linking import comparison_blocks, components, whole_groups
 from martlake.llm.storage import save
 
 BLOCK_ROWS = 512
-CHUNK_CHARS = 1 << 20
+# Few enough for a core's cache.
+CHUNK_CHARS = 1 << 17
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
@@ -83,7 +84,10 @@ def jaccard_links(lines: list[str], similarity: float, length: int) -> Iterator[
 
     Each line is compared with the earlier ones, but not with a component that it has joined.
     """
-    sets = [np.unique(line_shingles([line], length)[0]) for line in lines]
+    sets = []
+    for part in _chunks(lines):
+        hashes, starts = line_shingles(lines[part], length)
+        sets += map(np.unique, np.split(hashes, starts[1:]))
     groups: list[list[int]] = []
     for k, own in enumerate(sets):
         joined, others = [k], []
@@ -148,7 +152,7 @@ def line_components(docs: DataFrame, similarity: float = 0.8, length: int = 8, b
                 found += [(keys[start + i], keys[start + j]) for i, j in jaccard_links(block, similarity, length)]
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-    blocks = comparison_blocks(members.join(texts, "line_key"), "band", "line_key", BLOCK_ROWS)
+    blocks = comparison_blocks(members.join(texts, "line_key"), "band", "line_key", BLOCK_ROWS, counted=members)
     roots = components(blocks.select("band", "part_low", "part_high", "line_key", "line").mapInArrow(linked, "a long, b long"))
     placed = (lines.select("doc_id", "line_no", "line_key").join(roots, F.col("line_key") == roots["item"], "left")
               .select("doc_id", "line_no", F.coalesce("component", "line_key").alias("component_id")))

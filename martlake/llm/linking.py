@@ -13,15 +13,16 @@ from pyspark.sql import DataFrame, functions as F
 from martlake.llm.storage import save
 
 
-def comparison_blocks(rows: DataFrame, key: str, item: str, most: int) -> DataFrame:
+def comparison_blocks(rows: DataFrame, key: str, item: str, most: int, counted: DataFrame | None = None) -> DataFrame:
     """Deal out the rows of each key so that any two of them meet in a block of bounded size.
 
     Keys with one row are left out, as nothing there can be linked. A key with more than
     ``most`` rows is cut into parts by a hash of ``item``, and every two parts meet in one
     block (``part_low``, ``part_high``; a row's own part is ``part``). The result is
-    partitioned and sorted by block.
+    partitioned and sorted by block. ``counted`` has the same keys as often as ``rows``, where
+    counting those would cost more.
     """
-    sizes = rows.groupBy(key).agg(F.count("*").alias("key_rows")).where("key_rows > 1")
+    sizes = (rows if counted is None else counted).groupBy(key).agg(F.count("*").alias("key_rows")).where("key_rows > 1")
     return (
         rows.join(sizes, key)
         .withColumn("parts", F.ceil(F.col("key_rows") / most).cast("int"))
