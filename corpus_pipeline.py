@@ -26,7 +26,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents in which no benchmark item stands."""
+    """Documents in which no benchmark item stands, whole or in part."""
     return decontaminate.drop_contaminated(docs, spark.read.parquet(f"{base}/benchmark.parquet"))
 
 

@@ -4,6 +4,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from martlake.llm import decontaminate, html_text, licenses, quality
 
 
@@ -31,9 +32,12 @@ def test_leaks_match_brute_force(spark, docs_of):
     benchmark = spark.createDataFrame([*enumerate(items), (None, "null"), (9, None)], "item_id long, text string")
     docs = docs_of(texts)
     found = {(r.doc_id, r.item_id) for r in decontaminate.benchmark_matches(docs, benchmark).collect()}
-    want = {(d, i) for d, t in enumerate(texts) for i, item in enumerate(items[:4])
-            if slow_edits(item, decontaminate.normal(t)) <= min(int(0.05 * len(item)), (len(item) - 8) // 8)}
-    assert found == want and 15 < len(want) < 60
+    whole = {(d, i) for d, t in enumerate(texts) for i, item in enumerate(items[:4])
+             if slow_edits(item, decontaminate.normal(t)) <= min(int(0.05 * len(item)), (len(item) - 8) // 8)}
+    parts = {(d, i) for d, t in enumerate(texts) for i, item in enumerate(items[:4]) if (d, i) not in whole and len(item) > 64
+             and any(slow_edits(item[k:k + 64], decontaminate.normal(t)) <= 3 for k in {*range(0, len(item) - 64, 8), len(item) - 64})}
+    want = whole | parts
+    assert found == want and 15 < len(whole) < 60 and parts
     kept = decontaminate.drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(range(len(texts))) - {d for d, _ in want}
     assert decontaminate.drop_contaminated(docs, benchmark.limit(0)).count() == len(texts)
@@ -48,6 +52,32 @@ def test_a_passage_found_twice_has_its_places():
     assert text[found[0]["start"]:found[0]["end"]] == item
 
 
+def test_parts_of_an_item_have_their_places():
+    lines = ["the first line of this question tells at length what is given, and by whom", "a line between them that gets lost",
+             "the last line asks how many of the apples are left when all have eaten, and why"]
+    index = decontaminate.ItemIndex([(5, "\n".join(lines))], 0.05)
+    text = f"words before {lines[0]} other words {lines[2]} words after"
+    found = index.matches(text)
+    assert [m["item_id"] for m in found] == [5, 5]
+    for m, line in zip(found, (lines[0], lines[2])):
+        assert abs(m["start"] - text.index(line)) <= 8 and abs(m["end"] - text.index(line) - len(line)) <= 8 and m["edits"] <= 6
+    assert index.matches(lines[0][:50]) == []
+
+
+def test_an_item_that_two_documents_share_is_found_after_line_deduplication(spark, docs_of, tmp_path):
+    item = ("Three friends share a basket of forty apples on their way to the market in town.\n"
+            "Each of them eats two apples before noon and gives one to a stranger.\n"
+            "How many apples are left in the basket when they come to the market at last?")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = docs_of([f"An old book of sums has this one: {item} The answer is at the end.", "Rain fell on the hills all week, and nobody went out.",
+                    f"We met at school and were asked: {item} Nobody knew, so we went home and slept until the next day."])
+    for stage in (corpus_pipeline.drop_repeated_lines, corpus_pipeline.drop_near_duplicates):
+        docs = stage(spark, docs, str(tmp_path))
+    left = {r.doc_id: r.text for r in docs.collect()}
+    assert set(left) == {0, 1, 2} and "gives one to a stranger" not in left[2]
+    assert [r.doc_id for r in corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()] == [1]
+
+
 def test_patience_alignment_is_ascending_and_exact_on_equal_words():
     rng = random.Random(4)
     for _ in range(200):
