@@ -5,6 +5,8 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from martlake.llm.storage import save
 
 BUCKETS = 256
+# Rounds end after one that joins less than this share of what is still apart.
+LEAST_GAIN = 0.01
 
 
 def _at(values: list[int], index: str) -> Column:
@@ -18,6 +20,12 @@ def _loads(rows: DataFrame, shards: int) -> list[int]:
     return [found.get(s, 0) for s in range(shards)]
 
 
+def _apart(linked: DataFrame) -> int:
+    """In how many shards more than one each text stands, summed over all texts."""
+    held = linked.groupBy("text_key", "shard").count().groupBy("text_key").agg((F.count("*") - 1).alias("more"))
+    return held.agg(F.sum("more")).first()[0] or 0
+
+
 def _running(values: list[int]) -> list[int]:
     """The sum of the values before each one."""
     return [sum(values[:k]) for k in range(len(values))]
@@ -75,7 +83,7 @@ def _ranked(rows: DataFrame, most: int) -> DataFrame:
         "rank", F.col("inside") + F.col("before")).drop("bucket", "inside", "before", "order_key")
 
 
-def assign_shards(docs: DataFrame, shards: int = 40, rounds: int = 4, slack: float = 0.05) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int = 40, slack: float = 0.05) -> DataFrame:
     """Put every document into a shard so that copies of a text share one and row counts differ by at most one.
 
     Returns ``doc_id``, ``size`` (UTF-8 bytes of the text and 16), ``text_crc32``, ``shard``
@@ -83,8 +91,8 @@ def assign_shards(docs: DataFrame, shards: int = 40, rounds: int = 4, slack: flo
     and the checksum of none. Rows that equal each other are placed one by one.
 
     Documents begin in shards drawn by a hash. In each round, rows with copies elsewhere
-    move to the shard where most copies are, as far as it has room within ``slack``. At the
-    end, shards above the even size pass rows on to those below it, rows without copies first.
+    move to the shard where most copies are, as far as it has room within ``slack``. Rounds
+    go on until one joins hardly any more copies. Then shards above the even size pass rows on to those below it, rows without copies first.
     A text with more copies than a shard has rows fills several shards.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -98,8 +106,10 @@ def assign_shards(docs: DataFrame, shards: int = 40, rounds: int = 4, slack: flo
     single_loads, total = _loads(singles, shards), marked.count()
     # Hashing alone leaves shards uneven by the root of their size, which needs room as well.
     most = int(total / shards + max(slack * total / shards, 3 * (total / shards) ** 0.5)) + 1
-    for turn in range(rounds):
+    apart, before, turn = _apart(linked), None, 0
+    while apart and (before is None or apart < (1 - LEAST_GAIN) * before):
         linked = save(_move_towards_copies(linked, single_loads, most, shards, turn), "shard-round")
+        apart, before, turn = _apart(linked), apart, turn + 1
 
     placed = save(_ranked(singles.unionByName(linked), most), "shard-ranks")
     loads = _loads(placed, shards)

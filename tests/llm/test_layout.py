@@ -53,6 +53,14 @@ def test_shards_are_even_gapless_and_keep_copies_together(spark, docs_of, texts)
     assert sum(n == 2 for n in pairs.values()) >= (36 if pairs else 0)
 
 
+def test_shards_keep_most_copies_together_when_group_sizes_are_skewed(spark, docs_of):
+    texts = [f"skew {k}" for k, n in enumerate([300] * 6 + [60] * 20 + [5] * 200) for _ in range(n)]
+    shards = {}
+    for r in sharding.assign_shards(docs_of(texts), 10).collect():
+        shards.setdefault(texts[r.doc_id], set()).add(r.shard)
+    assert sum(len(s) > 1 for s in shards.values()) <= 30
+
+
 def slow_pack(lengths, sources, clusters, capacity):
     bins, out = [], {}
     for k in sorted(range(len(lengths)), key=lambda k: -lengths[k]):
