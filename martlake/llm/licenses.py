@@ -23,6 +23,46 @@ TEMPLATES = {
                 "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
                 "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
                 "permit persons to whom the Software is furnished to do so, subject to the following conditions",
+    "Apache-2.0-text": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+                       "compliance with the License. You may obtain a copy of the License at "
+                       "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
+                       "software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS "
+                       "OF ANY KIND, either express or implied. See the License for the specific language governing permissions and "
+                       "limitations under the License.",
+    "GPL-2.0-text": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+                    "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+                    "option) any later version",
+    "GPL-3.0-text": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+                    "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+                    "option) any later version",
+    "LGPL-2.1": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+                "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or "
+                "(at your option) any later version",
+    "LGPL-3.0": "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+                "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
+                "your option) any later version",
+    "AGPL-3.0": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+                "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
+                "your option) any later version",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
+               "was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+    "BSD-2-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+                    "the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, "
+                    "this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the "
+                    "above copyright notice, this list of conditions and the following disclaimer in the documentation and/or "
+                    "other materials provided with the distribution.",
+    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+                    "the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, "
+                    "this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the "
+                    "above copyright notice, this list of conditions and the following disclaimer in the documentation and/or "
+                    "other materials provided with the distribution. 3. Neither the name of the copyright holder nor the names of "
+                    "its contributors may be used to endorse or promote products derived from this software without specific "
+                    "prior written permission.",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+           "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "Unlicense": "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, "
+                 "publish, use, compile, sell, or distribute this software, either in source code form or as a compiled "
+                 "binary, for any purpose, commercial or non-commercial, and by any means.",
     "all-rights-reserved": "All rights reserved",
 }
 FOUND = "doc_id long, license string, coverage double, start_word int, end_word int, notice string"

@@ -105,6 +105,15 @@ PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><b
 <section id="comments"><p>Great post</p></section></article><div class='sidebar'><p>Side</p></div><footer>&copy; us</footer>"""
 
 
+def test_notices_of_common_licenses_are_told_apart():
+    templates = [licenses.Template(n, w, 0.9) for n, w in licenses.TEMPLATES.items()]
+    for name in ("Apache-2.0-text", "GPL-2.0-text", "GPL-3.0-text", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause", "ISC", "Unlicense"):
+        words = licenses.TEMPLATES[name].split()
+        comment = "\n".join("# " + " ".join(words[k:k + 9]) for k in range(0, len(words), 9))
+        found = licenses.notices(f"# Some tool, by its authors\n{comment}\nimport os\n", templates)
+        assert [n[0] for n in found] == [name]
+
+
 def test_main_text_of_a_marked_page():
     assert html_text.main_texts([PAGE, None, ""]) == ["Big & news\n\nFirst line goes on\n\nSecond part é\n\none\n\ntwo", "", ""]
 
