@@ -4,8 +4,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from martlake.llm import (decontaminate, embeddings, html_text, licenses, lines, packing, quality, sharding, simhash,
+from martlake.llm import (archives, decontaminate, embeddings, html_text, licenses, lines, packing, periodic, quality, sharding, simhash,
                           token_files)
+from martlake.llm.storage import new_path
 
 SHARDS = 40
 
@@ -63,3 +64,17 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     """Documents packed into training sequences."""
     return packing.pack(_table(spark, base, "documents"))
+
+
+def page_archives(spark: SparkSession, base: str) -> DataFrame:
+    """Web archives of all pages, and what each page's record in them says."""
+    pages = _table(spark, base, "pages")
+    found = archives.read_archives(archives.write_archives(pages, new_path(spark, "archives")))
+    kind = pages.schema["page_id"].dataType.simpleString()
+    return found.select(archives.page_id_of("record_id", kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                        archives.page_id_of("refers_to", kind).alias("refers_to"), "damage")
+
+
+def periodic_runs(spark: SparkSession, base: str) -> DataFrame:
+    """Stretches of the documents that repeat the same words over and over: their number, the longest one, and checksums."""
+    return periodic.run_digests(periodic.periodic_runs(_table(spark, base, "documents")))
