@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from martlake.operators import cleaning, dimensions, quality
 from martlake.operators import facts as fact_ops
+from martlake.operators.dedup import keep_first
+from martlake.operators.lookups import hot_ids
 from martlake.plans import analytics, approx, learning, reports, runlog
 from martlake.plans.star import StagedStar, Star
 from martlake.session import new_warehouse_path
@@ -23,6 +25,9 @@ from martlake.sources.feeds import Feeds
 from martlake.warehouse import loads
 from martlake.warehouse.store import FACT_COLUMNS, Warehouse
 
+ID_COLUMNS = ["customer_id", "product_id", "store_id"]
+
+
 def _star(spark: SparkSession, base: str) -> Star:
     return Star.from_feeds(spark, base)
 
@@ -125,9 +130,11 @@ def assign_surrogate_keys(spark: SparkSession, base: str) -> DataFrame:
 def resolve_surrogate_keys(spark: SparkSession, base: str) -> DataFrame:
     st = _staged(spark, base)
     lines = st.feeds.sales.select("arrival_seq", "transaction_id", "product_id", "customer_id", "store_id")
-    first = fact_ops.rank_arrivals(lines, ["arrival_seq"]).filter("_arrival_rank = 1")
-    resolved, counts = fact_ops.resolve_surrogate_keys(first, st.customers, st.products, st.stores)
-    _side_warehouse(spark).write_side_table("unresolved_line_counts", counts, 0)
+    keyed = fact_ops.surrogate_keys(keep_first(lines, fact_ops.SALE_KEY, ["arrival_seq"]), st.customers, st.products, st.stores,
+                                    hot_ids(lines, ID_COLUMNS))
+    keep = _keeper(spark)
+    resolved, counts = fact_ops.resolve_surrogate_keys(keep("keyed_lines", keyed))
+    keep("unresolved_line_counts", counts)
     return resolved.select("arrival_seq", "transaction_id", "product_id", "customer_key",
                            "product_key", "store_key")
 
@@ -231,9 +238,9 @@ def reconcile_row_counts(spark: SparkSession, base: str) -> DataFrame:
 def check_referential_integrity(spark: SparkSession, base: str) -> DataFrame:
     st = _staged(spark, base)
     lines = st.feeds.sales.select("arrival_seq", "transaction_id", "product_id", "customer_id", "store_id", "transaction_date")
-    first = fact_ops.rank_arrivals(lines, ["arrival_seq"]).filter("_arrival_rank = 1")
-    return quality.check_referential_integrity(first, st.calendar, st.customers, st.products,
-                                               st.stores)
+    first = keep_first(lines, fact_ops.SALE_KEY, ["arrival_seq"])
+    return quality.check_referential_integrity(first, st.calendar, st.customer_members, st.product_members,
+                                               st.store_members, hot_ids(lines, ID_COLUMNS))
 
 
 def reconcile_aggregates(spark: SparkSession, base: str) -> DataFrame:

@@ -13,12 +13,16 @@ such as the large online store. The calendar holds one row per day, a proven
 bound, so it is always broadcast.
 """
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlake.functions.dates import try_iso_date
 from martlake.functions.domains import CHANNELS, in_domain
 from martlake.functions.measures import sale_measures
+from martlake.operators.dedup import keep_first
+from martlake.operators.lookups import look_up
 
 SALE_KEY = ["transaction_id", "product_id"]
 # What a later master extract can mend: the line waits for an id to become known.
@@ -77,19 +81,21 @@ LINE_COLUMNS = ["arrival_seq", "transaction_id", "transaction_date", "customer_i
 
 def enrich_lines(lines: DataFrame, calendar: DataFrame, customers: DataFrame,
                  products: DataFrame, stores: DataFrame, order: list | None = None,
-                 fallback_key: int | None = None, all_columns: bool = False) -> DataFrame:
+                 fallback_key: int | None = None, all_columns: bool = False,
+                 first_only: bool = False) -> DataFrame:
     """Staged lines with arrival rank, time key, surrogate keys, derived measures and rule flags.
 
     ``order`` is the arrival order within a (transaction_id, product_id); by
     default ``arrival_seq``. Only the columns cleaning reads are carried, so
     the scan is pruned, unless ``all_columns`` keeps every staged column (for
-    quarantine tables).
+    quarantine tables). ``first_only`` leaves out later arrivals, which are never
+    kept; that takes one shuffle of the lines instead of two.
     """
     order = order or ["arrival_seq"]
     if not all_columns:
         keep = [c for c in dict.fromkeys([*order, *LINE_COLUMNS]) if c in lines.columns]
         lines = lines.select(*keep)
-    ranked = rank_arrivals(lines, order)
+    ranked = keep_first(lines, SALE_KEY, order) if first_only else rank_arrivals(lines, order)
     return check_lines(ranked, calendar, customers, products, stores, fallback_key)
 
 
@@ -184,34 +190,48 @@ def waiting_lines(checked: DataFrame) -> DataFrame:
         *[c for c in ("reason",) if c in checked.columns])
 
 
-def resolve_surrogate_keys(lines: DataFrame, customers: DataFrame, products: DataFrame,
-                           stores: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Lines whose three ids all resolve, with keys; and unresolved counts per dimension.
+def surrogate_keys(lines: DataFrame, customers: DataFrame, products: DataFrame, stores: DataFrame,
+                   hot: DataFrame) -> DataFrame:
+    """Lines with their three surrogate keys, null where an id is unknown or missing.
 
-    The input is one row per (transaction_id, product_id). Counts are one row
-    with ``unresolved_customers``, ``unresolved_products``, ``unresolved_stores``
-    and ``dropped_lines``.
+    The input is one row per (transaction_id, product_id). ``hot`` names the ids that hold
+    many lines (see ``lookups.hot_ids``), whose lines are spread over tasks.
     """
-    joined = (lines.join(customers.select("customer_id", "customer_key"), "customer_id", "left")
-                   .join(products.select("product_id", "product_key"), "product_id", "left")
-                   .join(stores.select("store_id", "store_key"), "store_id", "left"))
-    resolved = joined.filter(F.col("customer_key").isNotNull() & F.col("product_key").isNotNull()
-                             & F.col("store_key").isNotNull())
-    counts = joined.agg(
-        F.count_if(F.col("customer_key").isNull()).alias("unresolved_customers"),
-        F.count_if(F.col("product_key").isNull()).alias("unresolved_products"),
-        F.count_if(F.col("store_key").isNull()).alias("unresolved_stores"),
-        F.count_if(F.col("customer_key").isNull() | F.col("product_key").isNull()
-                   | F.col("store_key").isNull()).alias("dropped_lines"))
-    return resolved, counts
+    for members, id_col, key in ((customers, "customer_id", "customer_key"), (products, "product_id", "product_key"),
+                                 (stores, "store_id", "store_key")):
+        lines = look_up(lines, members.select(id_col, key), id_col, hot, SALE_KEY)
+    return lines
+
+
+def resolve_surrogate_keys(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Lines whose three ids all resolve; and unresolved counts per dimension.
+
+    ``keyed`` is the result of ``surrogate_keys``. Counts are one row with
+    ``unresolved_customers``, ``unresolved_products``, ``unresolved_stores`` and ``dropped_lines``.
+    """
+    missing = {c: F.col(c).isNull() for c in KEY_COLUMNS}
+    dropped = missing["customer_key"] | missing["product_key"] | missing["store_key"]
+    counts = keyed.agg(
+        F.count_if(missing["customer_key"]).alias("unresolved_customers"),
+        F.count_if(missing["product_key"]).alias("unresolved_products"),
+        F.count_if(missing["store_key"]).alias("unresolved_stores"),
+        F.count_if(dropped).alias("dropped_lines"))
+    return keyed.filter(~dropped), counts
+
+
+def id_ranges(lines: DataFrame) -> list[tuple[dt.date, str, str]]:
+    """The lowest and the highest transaction_id for each month of sale: one small row per month."""
+    month = F.trunc("transaction_date", "month").alias("month")
+    return [tuple(r) for r in lines.groupBy(month).agg(F.min("transaction_id"), F.max("transaction_id")).collect()]
 
 
 def new_facts(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Batch lines whose (transaction_id, product_key) is not stored; a stored row always wins.
 
-    Only the two key columns of the stored facts are read, across every partition: a
-    replayed line may carry another date. Stored keys outside the batch are dropped
-    first, which needs no shuffle of them where Spark finds the batch small.
+    Only the two key columns of ``stored`` are read, which holds at least the facts that
+    share a transaction with the batch, whatever their date: a replayed line may carry another
+    one. Stored keys outside the batch are dropped first, which needs no shuffle of them where
+    Spark finds the batch small.
     """
     keys = ["transaction_id", "product_key"]
     present = stored.select(*keys).join(batch.select(*keys).distinct(), keys, "left_semi")

@@ -16,6 +16,7 @@ from martlake.functions.measures import pct
 from martlake.operators.cleaning import (clean_calendar, clean_customers, clean_products,
                                          clean_stores)
 from martlake.operators.facts import SALE_KEY
+from martlake.operators.lookups import hot_ids, look_up
 
 STATS_SCHEMA = "table_name string, extract_no int, original_count bigint, cleaned_count bigint, " \
                "removed_count bigint"
@@ -225,27 +226,29 @@ def reconcile_row_counts(pairs: list[tuple[str, DataFrame, DataFrame]]) -> DataF
 
 
 def check_referential_integrity(first_lines: DataFrame, calendar: DataFrame, customers: DataFrame,
-                                products: DataFrame, stores: DataFrame) -> DataFrame:
-    """Lines whose customer, product, store or date does not resolve, per dimension."""
-    checks = [
-        ("customer", "customer_id", customers.select("customer_id").withColumn("_hit", F.lit(True))),
-        ("product", "product_id", products.select("product_id").withColumn("_hit", F.lit(True))),
-        ("store", "store_id", stores.select("store_id").withColumn("_hit", F.lit(True))),
-    ]
-    parts = []
-    for name, col, dim in checks:
-        joined = first_lines.select(col).join(dim, col, "left")
-        parts.append(joined.filter(F.col("_hit").isNull()).agg(
-            F.count(F.lit(1)).alias("orphan_lines"),
-            F.count_distinct(col).alias("orphan_ids")).select(F.lit(name).alias("dimension"), "*"))
-    cal = F.broadcast(calendar.select(F.col("full_date").alias("_d")).withColumn("_hit", F.lit(True)))
-    dated = first_lines.select("transaction_date").withColumn(
-        "_d", try_iso_date(F.col("transaction_date").cast("string"))).join(cal, "_d", "left")
-    parts.append(dated.filter(F.col("_hit").isNull()).agg(
-        F.count(F.lit(1)).alias("orphan_lines"),
-        F.count_distinct("transaction_date").alias("orphan_ids")).select(
-        F.lit("calendar").alias("dimension"), "*"))
-    return reduce(DataFrame.unionByName, parts)
+                                products: DataFrame, stores: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """Lines whose customer, product, store or date does not resolve, per dimension.
+
+    The lines are read once and carry a flag for each dimension; only what does not resolve is
+    counted by id. ``hot`` names the ids that hold many lines (see ``lookups.hot_ids``).
+    """
+    hot = hot_ids(first_lines, ["customer_id", "product_id", "store_id"]) if hot is None else hot
+    dimensions = {"customer": ("customer_id", customers), "product": ("product_id", products), "store": ("store_id", stores)}
+    checked, orphans = first_lines.select(*SALE_KEY, "customer_id", "store_id", "transaction_date"), []
+    for name, (column, members) in dimensions.items():
+        flag = f"_{name}_found"
+        checked = look_up(checked, members.select(column, F.lit(True).alias(flag)), column, hot, SALE_KEY)
+        orphans.append(F.when(F.col(flag).isNull(), F.struct(F.lit(name).alias("dimension"), F.col(column).cast("string").alias("id"))))
+    cal = F.broadcast(calendar.select(F.col("full_date").alias("_d"), F.lit(True).alias("_date_found")))
+    checked = checked.withColumn("_d", try_iso_date(F.col("transaction_date").cast("string"))).join(cal, "_d", "left")
+    orphans.append(F.when(F.col("_date_found").isNull(),
+                          F.struct(F.lit("calendar").alias("dimension"), F.col("transaction_date").cast("string").alias("id"))))
+    found = checked.select(F.explode(F.array_compact(F.array(*orphans))).alias("x")).select("x.*")
+    per_id = found.groupBy("dimension", "id").agg(F.count(F.lit(1)).alias("lines"))
+    per_dimension = per_id.groupBy("dimension").agg(F.sum("lines").alias("orphan_lines"), F.count("id").alias("orphan_ids"))
+    names = first_lines.sparkSession.createDataFrame([(n,) for n in (*dimensions, "calendar")], "dimension string")
+    return names.join(per_dimension, "dimension", "left").select(
+        "dimension", F.coalesce("orphan_lines", F.lit(0)).alias("orphan_lines"), F.coalesce("orphan_ids", F.lit(0)).alias("orphan_ids"))
 
 
 def reconcile_aggregates(kept_with_source: DataFrame) -> DataFrame:

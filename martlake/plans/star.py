@@ -77,8 +77,9 @@ class StagedStar:
 
     @cached_property
     def enriched(self) -> DataFrame:
+        """First arrivals of the sale lines, checked."""
         return enrich_lines(self.feeds.sales, self.calendar, self.customers, self.products,
-                            self.stores)
+                            self.stores, first_only=True)
 
     @cached_property
     def facts(self) -> DataFrame:
@@ -102,9 +103,9 @@ class StagedStar:
 
     @cached_property
     def enriched_by_id(self) -> DataFrame:
-        """Checked sale lines against dimensions without surrogate keys."""
+        """First arrivals of the sale lines, checked against dimensions without surrogate keys."""
         return enrich_lines(self.feeds.sales, self.calendar, self.customer_members,
-                            self.product_members, self.store_members)
+                            self.product_members, self.store_members, first_only=True)
 
     @cached_property
     def facts_by_id(self) -> DataFrame:

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from martlake.operators.cleaning import clean_calendar, clean_customers, clean_products, clean_stores
 from martlake.operators.dimensions import merge_dimension
-from martlake.operators.facts import (check_lines, enrich_lines, kept_lines, new_facts, rejected_lines,
-                                      waiting_lines)
+from martlake.operators.facts import (check_lines, enrich_lines, id_ranges, kept_lines, new_facts,
+                                      rejected_lines, waiting_lines)
 from martlake.operators.quality import cleaning_stats
 from martlake.plans import reports
 from martlake.plans.runlog import run_state
@@ -115,8 +115,10 @@ def _append_batch(wh: Warehouse, lines: DataFrame, run_id: int, order: list[str]
 
 
 def _append_kept(wh: Warehouse, checked: DataFrame, run_id: int) -> int:
-    kept, stored = kept_lines(checked), wh.facts()
-    return wh.append_facts(kept if stored is None else new_facts(kept, stored), run_id)
+    kept = kept_lines(checked)
+    ranges = id_ranges(kept)
+    stored = wh.facts_in_reach(ranges)
+    return wh.append_facts(kept if stored is None else new_facts(kept, stored), run_id, ranges)
 
 
 @contextmanager

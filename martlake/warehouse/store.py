@@ -21,6 +21,8 @@ or deletes existing files. One writer per warehouse is assumed.
 import datetime as dt
 import uuid
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -29,7 +31,8 @@ from pyspark.sql import functions as F
 from martlake.plans.runlog import EVENT_SCHEMA
 
 COMMIT_SCHEMA = ("table_name string, version bigint, run_id bigint, row_count bigint, "
-                 "max_key bigint, path string, committed_at timestamp_ntz")
+                 "max_key bigint, path string, committed_at timestamp_ntz, "
+                 "id_ranges array<struct<month: date, low: string, high: string>>")
 FACT_COLUMNS = ["sale_key", "transaction_id", "product_id", "transaction_date", "time_key",
                 "customer_key", "product_key", "store_key", "quantity", "unit_price",
                 "net_revenue", "gross_profit", "discount_pct", "discount_amount",
@@ -82,8 +85,8 @@ class Warehouse:
         return found if found is not None else self.spark.createDataFrame([], COMMIT_SCHEMA)
 
     def _commit(self, table: str, version: int, run_id: int, rows: int,
-                max_key: int | None = None, path: str | None = None) -> None:
-        row = [(table, version, run_id, rows, max_key, path, _now())]
+                max_key: int | None = None, path: str | None = None, id_ranges: list | None = None) -> None:
+        row = [(table, version, run_id, rows, max_key, path, _now(), id_ranges)]
         (self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self.path("commits")))
 
@@ -149,14 +152,41 @@ class Warehouse:
         df = self.spark.read.schema(FACT_SCHEMA).parquet(self.path("facts"))
         return df.filter(F.col("load_run").isin(runs))
 
+    def facts_in_reach(self, ranges: list[tuple[dt.date, str, str]]) -> DataFrame | None:
+        """The facts whose transaction_id may lie in one of the ranges (see ``facts.id_ranges``).
+
+        Files are chosen by the ids that their commits recorded, and parts of a file by its
+        Parquet statistics, since the rows of a file are sorted by transaction_id. With ids
+        that rise over time, a batch of recent sales reads recent sales only.
+        """
+        facts, spans = self.facts(), []
+        if facts is None:
+            return None
+        for low, high in sorted((low, high) for _, low, high in ranges):
+            if spans and low <= spans[-1][1]:
+                spans[-1] = (spans[-1][0], max(high, spans[-1][1]))
+            else:
+                spans.append((low, high))
+        parts, unrecorded = [], []
+        for run, recorded in self.commits().filter("table_name = 'facts'").select("version", "id_ranges").distinct().collect():
+            if recorded is None:
+                unrecorded.append(run)
+            parts += [f"{month}/{run}" for month, low, high in recorded or [] if any(low <= h and lo <= high for lo, h in spans)]
+        near = F.concat_ws("/", F.col("sale_month").cast("string"), F.col("load_run").cast("string")).isin(parts)
+        inside = reduce(or_, (F.col("transaction_id").between(*span) for span in spans), F.lit(False))
+        return facts.filter(near | F.col("load_run").isin(unrecorded)).filter(inside)
+
     def max_sale_key(self) -> int:
         """Largest sale key written, from the commit records (no scan of the facts)."""
         top = self.commits().filter(F.col("table_name") == "facts").agg(F.max("max_key")).first()[0]
         return int(top or 0)
 
-    def append_facts(self, rows: DataFrame, run_id: int) -> int:
+    def append_facts(self, rows: DataFrame, run_id: int, ranges: list[tuple[dt.date, str, str]] | None = None) -> int:
         """Append new facts for ``run_id`` into month partitions and publish them.
 
+        ``ranges`` are the transaction ids of the rows, or of more, for each month of sale;
+        later loads skip this run's files by them. Each file is sorted by transaction_id.
+
         Sale keys continue above the stored maximum. They are unique but not
         dense: each task numbers its rows from its own offset, so no single
         task ever sees all new facts.
@@ -167,18 +197,19 @@ class Warehouse:
         # task, so a retried task renumbers only its own rows.
         months = (rows.withColumn("sale_month", F.trunc("transaction_date", "month"))
                   .hint("rebalance", "sale_month"))
-        stamped = months.withColumns({
+        placed = (months.withColumn("load_run", F.lit(run_id).cast("bigint"))
+                  .sortWithinPartitions("sale_month", "load_run", "transaction_id"))
+        stamped = placed.withColumns({
             "sale_key": F.lit(base + 1) + F.monotonically_increasing_id(),
             "created_at": F.current_timestamp().cast("timestamp_ntz"),
             "updated_at": F.current_timestamp().cast("timestamp_ntz"),
-            "load_run": F.lit(run_id).cast("bigint"),
         })
         seen = Observation(f"facts_{run_id}")
         out = stamped.select(*FACT_COLUMNS, "created_at", "updated_at", "sale_month", "load_run")
         (out.observe(seen, F.count(F.lit(1)).alias("rows"), F.max("sale_key").alias("top"))
          .write.mode("append").partitionBy("sale_month", "load_run").parquet(self.path("facts")))
         count, top = seen.get["rows"], seen.get["top"]
-        self._commit("facts", run_id, run_id, count, top if top is not None else base)
+        self._commit("facts", run_id, run_id, count, top if top is not None else base, id_ranges=ranges)
         return count
 
     # ---- run log ----------------------------------------------------------------------
