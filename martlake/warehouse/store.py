@@ -24,11 +24,11 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.plans.runlog import EVENT_SCHEMA
+from martlake.warehouse.journal import Journal
 
 COMMIT_SCHEMA = ("table_name string, version bigint, run_id bigint, row_count bigint, "
                  "max_key bigint, path string, committed_at timestamp_ntz, "
@@ -62,33 +62,31 @@ class Warehouse:
     def create(cls, spark: SparkSession, root: str) -> "Warehouse":
         """A new, empty warehouse: its commit table and run log exist from the start."""
         wh = cls(spark, root)
-        spark.createDataFrame([], COMMIT_SCHEMA).write.mode("errorifexists").parquet(wh.path("commits"))
-        spark.createDataFrame([], EVENT_SCHEMA).write.mode("errorifexists").parquet(wh.path("run_log"))
+        wh._commit_log.create()
+        wh._run_log.create()
         return wh
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
 
-    def _read(self, path: str, schema: str | None = None) -> DataFrame | None:
-        try:
-            reader = self.spark.read
-            if schema:
-                reader = reader.schema(schema)
-            return reader.parquet(path)
-        except AnalysisException:
-            return None
+    @property
+    def _commit_log(self) -> Journal:
+        return Journal(self.spark, self.path("commits"), COMMIT_SCHEMA)
+
+    @property
+    def _run_log(self) -> Journal:
+        return Journal(self.spark, self.path("run_log"), EVENT_SCHEMA)
 
     # ---- commits --------------------------------------------------------------------
 
     def commits(self) -> DataFrame:
-        found = self._read(self.path("commits"), COMMIT_SCHEMA)
-        return found if found is not None else self.spark.createDataFrame([], COMMIT_SCHEMA)
+        return self._commit_log.rows()
 
     def _commit(self, table: str, version: int, run_id: int, rows: int,
                 max_key: int | None = None, path: str | None = None, id_ranges: list | None = None) -> None:
-        row = [(table, version, run_id, rows, max_key, path, _now(), id_ranges)]
-        (self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(self.path("commits")))
+        ranges = id_ranges and [{"month": month, "low": low, "high": high} for month, low, high in id_ranges]
+        self._commit_log.append(table_name=table, version=version, run_id=run_id, row_count=rows, max_key=max_key,
+                                path=path, committed_at=_now(), id_ranges=ranges)
 
     def committed_versions(self, table: str) -> list[int]:
         """Published versions of a table (a handful of rows per table)."""
@@ -215,25 +213,28 @@ class Warehouse:
     # ---- run log ----------------------------------------------------------------------
 
     def run_events(self) -> DataFrame:
-        found = self._read(self.path("run_log"), EVENT_SCHEMA)
-        return found if found is not None else self.spark.createDataFrame([], EVENT_SCHEMA)
+        return self._run_log.rows()
 
     def _append_event(self, run_id: int, event_type: str, run_mode: str | None, status: str,
                       counts: tuple[int, int, int] = (0, 0, 0), error: str | None = None,
-                      source_system: str | None = None) -> None:
-        events = self.run_events()
-        next_id = int(events.agg(F.max("event_id")).first()[0] or 0) + 1
-        row = [(next_id, run_id, event_type, _now(), run_mode, status, *counts, error,
-                source_system)]
-        (self.spark.createDataFrame(row, EVENT_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(self.path("run_log")))
+                      source_system: str | None = None, event_id: int | None = None) -> None:
+        if event_id is None:
+            event_id = self._last_ids()[0] + 1
+        processed, inserted, updated = counts
+        self._run_log.append(event_id=event_id, run_id=run_id, event_type=event_type, event_time=_now(), run_mode=run_mode,
+                             status=status, rows_processed=processed, rows_inserted=inserted, rows_updated=updated,
+                             error_message=error, source_system=source_system)
+
+    def _last_ids(self) -> tuple[int, int]:
+        """The highest event and run ids of the log, 0 for none."""
+        event_id, run_id = self.run_events().agg(F.max("event_id"), F.max("run_id")).first()
+        return int(event_id or 0), int(run_id or 0)
 
     def start_run(self, run_mode: str, source_system: str | None = None) -> int:
         """Open a run as running with zero counters; returns its id."""
-        last = self.run_events().agg(F.max("run_id")).first()[0]
-        run_id = int(last or 0) + 1
-        self._append_event(run_id, "start", run_mode, "running", source_system=source_system)
-        return run_id
+        event_id, run_id = self._last_ids()
+        self._append_event(run_id + 1, "start", run_mode, "running", source_system=source_system, event_id=event_id + 1)
+        return run_id + 1
 
     def finish_run(self, run_id: int, status: str, rows_processed: int = 0,
                    rows_inserted: int = 0, rows_updated: int = 0,
