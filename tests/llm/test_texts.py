@@ -125,6 +125,36 @@ def test_unmarked_pages_lose_what_other_pages_repeat():
     assert html_text.main_texts(pages[:1]) == [f"{menu}\n\nown words of page 0 a\n\n{menu}"]
 
 
+# Made-up pages whose class names only sound like parts beside the article.
+@pytest.mark.parametrize("page, text", [
+    ('<body><div class="site has-sidebar"><article><p>Body</p></article></div>', "Body"),
+    ('<article class="long-form"><p class="share-price">12.50</p><p>up</p><div class="share-buttons">Tweet</div></article>', "12.50\n\nup"),
+    ('<div class="sidebar layout"><article>Only one</article><p>Side</p></div>', "Only one"),
+    ('<article>Story</article><div class="sidebar"><article>Teaser</article></div>', "Story"),
+    ('<main>Story<section id="comments"><article>Nice</article></section></main>', "Story"),
+    ('<div id="comments"><article class="comment">Nice</article></div>', ""),
+    ('<div class="site-header-menu">A</div><article><header><h1>T</h1></header>x</article><div class="site-footer">B</div>', "T\n\nx"),
+])
+def test_class_names_cost_no_article(page, text):
+    assert html_text.main_texts([page]) == [text]
+
+
+def test_repeats_are_found_over_the_whole_host(spark, monkeypatch):
+    """Boilerplate of two pages goes though they are compared in parts of few pages."""
+    monkeypatch.setattr(html_text, "PART_PAGES", 3)
+    rare = "this notice stands on no more than two pages here"
+    html = [f"<div>own words of page {k} are {'abcdefghijklmnopqrstuvwxyz'[k]}</div>" + (f"<p>{rare}</p>" if k in (4, 21) else "") for k in range(26)]
+    rows = [(k, f"http://one.host/{k}", h) for k, h in enumerate(html)] + [(99, "http://other.host/", html[4])]
+    found = html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    want = {k: h[5:].partition("</div>")[0] for k, h in enumerate(html)} | {99: f"{html[4][5:].partition('</div>')[0]}\n\n{rare}"}
+    assert {r.page_id: r.text for r in found} == want
+    assert [want[k] for k in range(26)] == html_text.main_texts(html)
+
+
+def test_no_pages_give_no_texts(spark):
+    assert html_text.extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_repeated_runs_match_brute_force(seed):
     rng = np.random.default_rng(seed)
