@@ -22,13 +22,12 @@ class WordEncoder:
     """Encodes whole texts word by word, each different word once while it is remembered.
 
     This gives the ids of the whole text for tokenizers that drop white space and so never
-    join characters across it. Strings of special tokens in a text are ordinary text.
+    join characters across it. The string of a special token in a text becomes that token.
     """
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
 

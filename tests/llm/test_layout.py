@@ -14,9 +14,8 @@ TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def test_token_files_round_trip(spark, docs_of, tmp_path):
-    texts = [None, "", " ", "It's 3 o'clock\tnow here", "É Σίσυφος ΟΔΟΣ é á\nb", "<|endoftext|> x", "# " * 700, "word " * 3000, "a"] * 3
+    texts = [None, "", " ", "It's 3 o'clock\tnow here", "É Σίσυφος ΟΔΟΣ é á\nb", "<|endoftext|> x", "see <|endoftext|>here<|startoftext|>\n.", "# " * 700, "word " * 3000, "a"] * 3
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
     ids = [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for t in texts]
     files = token_files.write_token_files(docs_of(texts).repartition(5), TOKENIZER, str(tmp_path / "tokens"), length=64)
     found = token_files.read_token_files(files).orderBy("doc_id").collect()
