@@ -1,5 +1,6 @@
 """Token ids in Arrow files of equal-length sequences, for training jobs that map them into memory."""
 
+import functools
 import os
 import uuid
 import zlib
@@ -41,6 +42,12 @@ class WordEncoder:
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)), self.dtype)
 
 
+@functools.cache
+def encoder_of(tokenizer_file: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker, so that each profits from the words of those before."""
+    return WordEncoder(tokenizer_file)
+
+
 class SequenceWriter:
     """Writes documents' ids end to end as sequences of ``length`` ids, in batches of bounded size.
 
@@ -126,7 +133,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, length:
         first = next((b for b in batches if b.num_rows), None)
         if first is None:
             return
-        encoder, path = WordEncoder(tokenizer_file), f"{folder}/{uuid.uuid4().hex}.arrow"
+        encoder, path = encoder_of(tokenizer_file), f"{folder}/{uuid.uuid4().hex}.arrow"
         system, name = FileSystem.from_uri(path)
         n_docs = n_tokens = 0
         with system.open_output_stream(name) as sink:
