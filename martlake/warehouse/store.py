@@ -253,9 +253,11 @@ class Warehouse:
         self._commit(table, version, 0, seen.get["rows"], path=target)
         return target
 
-    def published_rows(self, table: str) -> DataFrame:
-        """All published versions of ``table``, one folder per version (the first published)."""
+    def published_rows(self, table: str, before: int | None = None) -> DataFrame:
+        """All published versions of ``table``, or those before one, each from the folder first published."""
         commits = self.commits().filter(F.col("table_name") == table)
+        if before is not None:
+            commits = commits.filter(F.col("version") < before)
         firsts = (commits.groupBy("version").agg(F.min_by("path", "committed_at").alias("path"))
                   .orderBy("version").collect())
         return self.spark.read.parquet(*[r["path"] for r in firsts])
