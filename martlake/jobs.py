@@ -23,6 +23,7 @@ from martlake.sources import calendar as calendar_source
 from martlake.sources import csv_lines, generators
 from martlake.sources.feeds import Feeds
 from martlake.warehouse import loads
+from martlake.warehouse.compaction import compact_facts
 from martlake.warehouse.store import FACT_COLUMNS, Warehouse
 
 ID_COLUMNS = ["customer_id", "product_id", "store_id"]
@@ -376,11 +377,6 @@ def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
 
 
 
-def build_calendar(spark: SparkSession, base: str) -> DataFrame:
-    """The date dimension over the default range 2020-01-01 to 2025-12-31."""
-    return calendar_source.build_calendar(spark)
-
-
 def build_calendar_staged(spark: SparkSession, base: str) -> DataFrame:
     """The date dimension over the valid date range of the staged calendar."""
     return calendar_source.build_calendar_from_staged(spark, Feeds(spark, base).calendar)
@@ -470,6 +466,13 @@ def load_calendar_once(spark: SparkSession, base: str) -> DataFrame:
     return wh.calendar()
 
 
+def compact_fact_table(spark: SparkSession, base: str) -> DataFrame:
+    """Months of the fact table with their files before and after merging small ones."""
+    wh = _loaded(spark, base)
+    loads.incremental_load(wh, Feeds(spark, base).drop_files)
+    return compact_facts(wh)
+
+
 def publish_fact_partitions(spark: SparkSession, base: str) -> DataFrame:
     facts = _loaded(spark, base).facts()
     return facts.groupBy(F.col("sale_month").alias("month")).agg(

@@ -3,9 +3,10 @@
 Layout under one root folder::
 
     calendar/version=1-<id>/                     written once, only into an empty table
+    merged_facts/version=<n>-<id>/               months whose small files were merged
     dimensions/<name>/snapshot=<n>-<id>/         each merge writes a new snapshot
     facts/sale_month=<yyyy-MM-01>/load_run=<id>/ facts, appended per load run
-    commits/                                     one row per published write
+    commits/                                     one row per published write (see ``journal``)
     run_log/                                     append-only run start and finish events
     cleaning_stats/, quarantine/<name>/          per-run side outputs
 
@@ -143,12 +144,28 @@ class Warehouse:
     # ---- facts ----------------------------------------------------------------------
 
     def facts(self) -> DataFrame | None:
-        """Facts of committed load runs only."""
+        """Facts of committed load runs only; merged months are read from their merged files."""
         runs = self.committed_versions("facts")
         if not runs:
             return None
-        df = self.spark.read.schema(FACT_SCHEMA).parquet(self.path("facts"))
-        return df.filter(F.col("load_run").isin(runs))
+        reader = self.spark.read.schema(FACT_SCHEMA)
+        facts, merged, seen = reader.parquet(self.path("facts")).filter(F.col("load_run").isin(runs)), [], set()
+        commits = self.commits().filter("table_name = 'merged_facts'").orderBy(F.desc("version")).collect()
+        for commit in commits:
+            own = [r.month for r in commit.id_ranges if r.month not in seen]
+            seen.update(own)
+            if own:
+                facts = facts.filter(~(F.col("sale_month").isin(own) & (F.col("load_run") <= commit.run_id)))
+                merged.append(reader.parquet(commit.path).filter(F.col("sale_month").isin(own)))
+        return reduce(DataFrame.unionByName, merged, facts)
+
+    def replace_months(self, rows: DataFrame, months: list[dt.date]) -> None:
+        """Write all facts of some months anew and publish them in place of the months' present files."""
+        version = max(self.committed_versions("merged_facts"), default=0) + 1
+        target, seen = self._fresh("merged_facts", f"version={version:06d}"), Observation(f"merged_{version}")
+        rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").partitionBy("sale_month").parquet(target)
+        self._commit("merged_facts", version, max(self.committed_versions("facts")), seen.get["rows"], path=target,
+                     id_ranges=[(month, None, None) for month in months])
 
     def facts_in_reach(self, ranges: list[tuple[dt.date, str, str]]) -> DataFrame | None:
         """The facts whose transaction_id may lie in one of the ranges (see ``facts.id_ranges``).
@@ -165,12 +182,14 @@ class Warehouse:
                 spans[-1] = (spans[-1][0], max(high, spans[-1][1]))
             else:
                 spans.append((low, high))
-        parts, unrecorded = [], []
+        parts, months, unrecorded = [], set(), []
         for run, recorded in self.commits().filter("table_name = 'facts'").select("version", "id_ranges").distinct().collect():
             if recorded is None:
                 unrecorded.append(run)
-            parts += [f"{month}/{run}" for month, low, high in recorded or [] if any(low <= h and lo <= high for lo, h in spans)]
-        near = F.concat_ws("/", F.col("sale_month").cast("string"), F.col("load_run").cast("string")).isin(parts)
+            near = [month for month, low, high in recorded or [] if any(low <= h and lo <= high for lo, h in spans)]
+            parts += [f"{month}/{run}" for month in near]
+            months.update(near)
+        near = F.col("sale_month").isin(list(months)) & F.concat_ws("/", F.col("sale_month").cast("string"), F.col("load_run").cast("string")).isin(parts)
         inside = reduce(or_, (F.col("transaction_id").between(*span) for span in spans), F.lit(False))
         return facts.filter(near | F.col("load_run").isin(unrecorded)).filter(inside)
 
