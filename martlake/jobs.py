@@ -16,7 +16,7 @@ from martlake.operators import cleaning, dimensions, quality
 from martlake.operators import facts as fact_ops
 from martlake.operators.dedup import keep_first
 from martlake.operators.lookups import hot_ids
-from martlake.plans import analytics, approx, learning, reports, runlog
+from martlake.plans import analytics, approx, audience, learning, reports, runlog
 from martlake.plans.star import StagedStar, Star
 from martlake.session import new_warehouse_path
 from martlake.sources import calendar as calendar_source
@@ -365,6 +365,10 @@ def channel_switchers(spark: SparkSession, base: str) -> DataFrame:
     return analytics.channel_switchers(_star(spark, base))
 
 
+def active_customers(spark: SparkSession, base: str) -> DataFrame:
+    return audience.active_customers(_staged(spark, base).star)
+
+
 def sales_cube(spark: SparkSession, base: str) -> DataFrame:
     return analytics.sales_cube(_star(spark, base))
 

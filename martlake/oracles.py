@@ -6,7 +6,7 @@ staged tables registered as DuckDB views under their own names.
 
 from martlake.operators import cleaning, quality
 from martlake.operators import facts as fact_ops
-from martlake.plans import analytics, reports, runlog
+from martlake.plans import analytics, audience, reports, runlog
 from martlake.plans.star import STAR_SQL
 
 ORACLE_SQL: dict[str, str] = {
@@ -45,6 +45,7 @@ SELECT transaction_id, product_id, arrival_seq, transaction_date, time_key, cust
     "year_over_year_category": analytics.YEAR_OVER_YEAR_CATEGORY_SQL,
     "daily_revenue_filled": analytics.DAILY_REVENUE_FILLED_SQL,
     "basket_margin_by_tier": analytics.BASKET_MARGIN_BY_TIER_SQL,
+    "active_customers": audience.ACTIVE_CUSTOMERS_SQL,
     "supplier_performance": analytics.SUPPLIER_PERFORMANCE_SQL,
     "reconcile_aggregates": quality.reconcile_aggregates_sql(),
     "price_mismatch_lines": quality.price_mismatch_lines_sql(),

@@ -11,7 +11,7 @@ from martlake import jobs
 from martlake.oracles import ORACLE_SQL
 from martlake.sources.feeds import FEED_NAMES
 
-ORDERED = {"basket_margin_by_tier", "supplier_performance", "failed_runs", "recent_runs", "discount_band_profitability", "revenue_by_store", "store_revenue_summary", "top_products", "monthly_sales_trends",
+ORDERED = {"active_customers", "basket_margin_by_tier", "supplier_performance", "failed_runs", "recent_runs", "discount_band_profitability", "revenue_by_store", "store_revenue_summary", "top_products", "monthly_sales_trends",
            "category_channel_revenue", "customer_rfm", "rfm_segmentation", "weekend_vs_weekday",
            "category_performance"}
 
