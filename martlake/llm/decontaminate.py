@@ -112,7 +112,8 @@ def bands(item: np.ndarray, diagonal: np.ndarray, budget: np.ndarray, needed: np
     """Item, first and last diagonal of the bands that hold as many shared q-grams as the item needs.
 
     A match within k edits strays over k diagonals at most, so bands of 2 k + 1 diagonals that
-    begin every k + 1 ones hold it whole.
+    begin every k + 1 ones hold it whole. Bands that adjoin are joined, and only the item's best
+    place in them counts: in a long row of equal characters an item would stand at each of them.
     """
     common = np.bincount(item, minlength=len(needed)) >= needed
     item, diagonal = item[common[item]], diagonal[common[item]]
@@ -122,8 +123,11 @@ def bands(item: np.ndarray, diagonal: np.ndarray, budget: np.ndarray, needed: np
     band = (item << 41) + (diagonal + (1 << 40)) // (budget[item] + 1)
     both, counts = np.unique(np.concatenate([band, band - 1]), return_counts=True)
     both = both[counts >= needed[both >> 41]]
-    return [(i, b * (k + 1) - (1 << 40), (b + 2) * (k + 1) - 1 - (1 << 40))
-            for i, b, k in zip((both >> 41).tolist(), (both & ((1 << 41) - 1)).tolist(), budget[both >> 41].tolist())]
+    begins = np.diff(both, prepend=-2) != 1
+    low, high = both[begins], both[np.append(begins[1:], True)[:len(both)]]
+    number = (1 << 41) - 1
+    return [(i, a * (k + 1) - (1 << 40), (b + 2) * (k + 1) - 1 - (1 << 40))
+            for i, a, b, k in zip((low >> 41).tolist(), (low & number).tolist(), (high & number).tolist(), budget[low >> 41].tolist())]
 
 
 def _place(item: str, text: str, codes: np.ndarray, first: int, last: int, budget: int) -> tuple[int, int, int] | None:
@@ -180,6 +184,10 @@ def _matcher(index: ItemIndex) -> Callable[[Column], Column]:
     return matches
 
 
+def _matches(benchmark: DataFrame, edit_share: float) -> Column:
+    return F.concat(*(_matcher(ItemIndex(items, edit_share))(F.col("text").cast("string")) for items in _item_blocks(benchmark)))
+
+
 def with_benchmark_matches(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.05) -> DataFrame:
     """The documents with ``benchmark_matches``: the benchmark items that stand in their texts, whole or in part.
 
@@ -193,11 +201,7 @@ def with_benchmark_matches(docs: DataFrame, benchmark: DataFrame, edit_share: fl
     Each document's q-grams are looked up among those of the benchmark, which is taken in
     blocks of bounded size, each against all documents.
     """
-    out = docs.drop("benchmark_matches")
-    found = []
-    for items in _item_blocks(benchmark):
-        found.append(_matcher(ItemIndex(items, edit_share))(F.col("text").cast("string")))
-    return out.withColumn("benchmark_matches", F.concat(*found))
+    return docs.drop("benchmark_matches").withColumn("benchmark_matches", _matches(benchmark, edit_share))
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.05) -> DataFrame:
@@ -207,4 +211,4 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, edit_share: float =
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.05) -> DataFrame:
     """The documents in which no benchmark item stands, whole or in part, with all their columns."""
-    return with_benchmark_matches(docs, benchmark, edit_share).where(F.size("benchmark_matches") == 0).select(docs.columns)
+    return docs.where(F.size(_matches(benchmark, edit_share)) == 0)

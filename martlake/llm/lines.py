@@ -169,11 +169,12 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     All rows, columns and blank lines stay; ``n_chars``, where there is one, is the new
     text's length. A document whose lines all stand elsewhere is left with an empty text.
     """
-    gone = line_components(docs, similarity).where("not kept").groupBy(F.col("doc_id").alias("gone_doc_id")).agg(
-        F.collect_set("line_no").alias("gone_lines"))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, k: ~F.array_contains("gone_lines", k)), "\n")
-    text = F.when(F.col("gone_lines").isNull(), F.col("text")).otherwise(kept)
-    joined = docs.join(gone, docs["doc_id"] == gone["gone_doc_id"], "left").withColumn("text", text)
+    # Longer than all of the documents' column names, so that none is the same.
+    doc, lines = ("_" * max(map(len, docs.columns)) + name for name in ("gone_doc_id", "gone_lines"))
+    gone = line_components(docs, similarity).where("not kept").groupBy(F.col("doc_id").alias(doc)).agg(F.collect_set("line_no").alias(lines))
+    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, k: ~F.array_contains(lines, k)), "\n")
+    text = F.when(F.col(lines).isNull(), F.col("text")).otherwise(kept)
+    joined = docs.join(gone, docs["doc_id"] == gone[doc], "left").withColumn("text", text)
     if "n_chars" in docs.columns:
         joined = joined.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return joined.select(docs.columns)
