@@ -60,41 +60,34 @@ def test_shards_keep_most_copies_together_when_group_sizes_are_skewed(spark, doc
     assert sum(len(s) > 1 for s in shards.values()) <= 30
 
 
-def slow_pack(lengths, sources, clusters, capacity):
-    bins, out = [], {}
-    for k in sorted(range(len(lengths)), key=lambda k: -lengths[k]):
-        fits = [b for b in bins if b["left"] >= lengths[k] and (sources[k] is None or sources[k] not in b["s"]) and clusters[k] not in b["c"]]
-        room = min((b["left"] for b in fits), default=None)
-        if room is None:
-            bins.append({"left": capacity, "s": set(), "c": set()})
-            fits, room = bins[-1:], capacity
-        best = next(b for b in fits if b["left"] == room)
-        out[k] = room
-        best["left"] -= lengths[k]
-        best["s"].add(sources[k])
-        best["c"].add(clusters[k])
-    return out
-
-
 def test_each_piece_goes_to_the_tightest_compatible_bin():
     rng = random.Random(6)
-    for _ in range(30):
-        n = 60
-        lengths = [rng.randint(0, 40) for _ in range(n)]
-        sources, clusters = [rng.choice([None, 0, 0, 0, 1, 2]) for _ in range(n)], [rng.randrange(25) for _ in range(n)]
-        bins, starts = packing.pack_pieces(np.array(lengths), sources, clusters, 60)
-        for b in set(bins):
-            own = [k for k in range(n) if bins[k] == b]
-            assert sum(lengths[k] for k in own) <= 60 and len({clusters[k] for k in own}) == len(own)
-            named = [sources[k] for k in own if sources[k] is not None]
-            assert len(set(named)) == len(named)
-        opened, order = packing.OpenBins(60), np.argsort(-np.array(lengths), kind="stable")
-        first = opened.place(lengths[order[0]], 0, 0)
-        assert first == (0, 0)
-        # Bins of equal room may differ in what they hold, so only the first choices are sure to agree.
-        slow = slow_pack(lengths, [None] * n, list(range(n)), 60)
-        bins, starts = packing.pack_pieces(np.array(lengths), [None] * n, list(range(n)), 60)
-        assert {k: 60 - int(starts[k]) for k in range(n)} == slow
+    for trial in range(60):
+        n, capacity = 80, 60
+        lengths = np.array([rng.randint(0, 60 if trial % 2 else 25) for _ in range(n)])
+        sources, clusters = [rng.choice([None, 0, 0, 0, 1, 2]) for _ in range(n)], [rng.choice([None, *range(25)]) for _ in range(n)]
+        allowed = packing.pieces_per_bin(lengths, sources, capacity)
+        bins, starts = packing.pack_pieces(lengths, sources, clusters, capacity)
+        held = []
+        for k in np.argsort(-lengths, kind="stable"):
+            def takes(own):
+                return (sum(lengths[own]) + lengths[k] <= capacity and (clusters[k] is None or clusters[k] not in [clusters[j] for j in own])
+                        and (sources[k] is None or [sources[j] for j in own].count(sources[k]) < allowed[sources[k]]))
+            used = [sum(lengths[own]) for own in held if takes(own)]
+            if not used:
+                held.append([])
+            own = held[bins[k]]
+            assert takes(own) and starts[k] == sum(lengths[own]) == max(used, default=0)
+            own.append(k)
+
+
+def test_a_source_with_a_third_of_the_documents_leaves_bins_full():
+    rng = random.Random(7)
+    lengths = np.array([int(min(8192, rng.lognormvariate(7, 1))) for _ in range(5000)])
+    sources = ["hot" if rng.random() < 0.36 else f"s{rng.randrange(40)}" for _ in lengths]
+    bins, _ = packing.pack_pieces(lengths, sources, list(range(len(lengths))), 8192)
+    assert lengths.sum() >= 0.9 * 8192 * (bins.max() + 1)
+    assert packing.pieces_per_bin(np.array([], np.int64), [], 8192) == {} and len(packing.pack_pieces(np.array([], np.int64), [], [], 8192)[0]) == 0
 
 
 def test_packed_pieces_cover_every_text(spark, docs_of):
