@@ -25,6 +25,7 @@ from martlake.sources.feeds import Feeds
 from martlake.warehouse import loads
 from martlake.warehouse.compaction import compact_facts
 from martlake.warehouse.store import FACT_COLUMNS, Warehouse
+from martlake.warehouse.undo import undo_loads
 
 ID_COLUMNS = ["customer_id", "product_id", "store_id"]
 
@@ -459,6 +460,28 @@ def refresh_reports(spark: SparkSession, base: str, as_of: str = "2026-01-20") -
     return loads.refresh_reports(wh, as_of)
 
 
+def undo_load(spark: SparkSession, base: str, day: str = "2026-01-15") -> DataFrame:
+    """The facts after daily loads of which one extract day was faulty and is taken back."""
+    wh = Warehouse.create(spark, new_warehouse_path(spark))
+    log = loads.load_day_by_day(wh, Feeds(spark, base))
+    undo_loads(wh, [r.run_id for r in log.filter(F.col("batch") == day).select("run_id").collect()])
+    return wh.facts().select(*FACT_COLUMNS)
+
+
+def dimension_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of each customer, product and store, and what changed in it.
+
+    The full attributes are stored in one history table per dimension.
+    """
+    wh, staged = _side_warehouse(spark), loads.staged_members(Feeds(spark, base))
+    versions = []
+    for name, id_col, _, cleaner in loads.DIMENSIONS:
+        history = wh.keep(f"history/{name}", dimensions.member_versions(cleaner(staged[name]), id_col))
+        versions.append(history.select(F.lit(name).alias("table_name"), F.col(id_col).alias("member_id"), "version",
+                                       "valid_from_extract", "valid_to_extract", "is_current", "changed_columns"))
+    return reduce(DataFrame.unionByName, versions)
+
+
 def recover_rejected_lines(spark: SparkSession, base: str) -> DataFrame:
     """Sale lines that were refused at first and loaded once a later extract knew their ids."""
     return loads.load_extract_by_extract(Warehouse.create(spark, new_warehouse_path(spark)), Feeds(spark, base))
@@ -494,8 +517,7 @@ def _upsert_in_order(spark: SparkSession, base: str, name: str) -> DataFrame:
     extracts = sorted(r[0] for r in staged.select("extract_no").distinct().collect())
     for extract_no in extracts:
         cleaned = cleaner(staged.filter(F.col("extract_no") == extract_no))
-        merged = dimensions.merge_dimension(cleaned, id_col, key_col, wh.dimension(name))
-        wh.write_dimension(name, merged, extract_no)
+        loads.merge_members(wh, name, id_col, key_col, cleaned, extract_no)
     return wh.dimension(name)
 
 

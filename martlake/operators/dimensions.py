@@ -26,11 +26,12 @@ DIMENSION_KEYS = {
 
 def merge_dimension(incoming: DataFrame, id_col: str, key_col: str,
                     stored: DataFrame | None = None,
-                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    buckets: int = DEFAULT_BUCKETS, top_key: int | None = None) -> DataFrame:
     """The dimension after applying cleaned extract rows ``incoming`` to ``stored``.
 
     ``incoming`` has one row per (extract_no, id). The result has ``key_col``,
-    the attributes and ``last_extract_no``.
+    the attributes and ``last_extract_no``. ``top_key`` is the highest key in use, where
+    ``stored`` is only a part of the dimension.
     """
     attrs = [c for c in incoming.columns if c not in ("extract_no", id_col)]
     latest = latest_members(incoming, id_col, keep_first_extract=True)
@@ -44,7 +45,7 @@ def merge_dimension(incoming: DataFrame, id_col: str, key_col: str,
     existing = matched.filter(F.col(key_col).isNotNull())
     new = matched.filter(F.col(key_col).isNull()).drop(key_col)
     new_keyed = assign_surrogate_keys(new, id_col, key_col, "_first_extract",
-                                      max_key(stored, key_col), buckets)
+                                      max_key(stored, key_col) if top_key is None else top_key, buckets)
     untouched = stored.join(latest.select(id_col), id_col, "left_anti")
     return (untouched.select(*columns)
             .unionByName(existing.select(*columns))
@@ -88,6 +89,26 @@ def customer_first_keys(shopper_feed: DataFrame, buckets: int = DEFAULT_BUCKETS)
             .select("customer_id", "customer_key", "first_extract_no"))
 
 
+def member_versions(cleaned: DataFrame, id_col: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Every version of each member over its cleaned extract rows, with all attributes.
+
+    A kept row opens a new version if any attribute differs from the row before, null being
+    equal to null. Adds ``version`` (from 1), ``valid_from_extract``, ``valid_to_extract``
+    (null for the current one), ``is_current``, ``changed_columns`` in alphabetical order and
+    ``version_key``. That key follows the order of extracts, so later ones never change it.
+    """
+    attrs = sorted(c for c in cleaned.columns if c not in ("extract_no", id_col))
+    by_extract = Window.partitionBy(id_col).orderBy("extract_no")
+    differing = F.array_compact(F.array(*(F.when(~F.col(c).eqNullSafe(F.lag(c).over(by_extract)), F.lit(c)) for c in attrs)))
+    first = F.row_number().over(by_extract) == 1
+    opened = (cleaned.withColumn("changed_columns", F.when(first, F.array().cast("array<string>")).otherwise(differing))
+              .withColumn("_first", first).filter(F.col("_first") | (F.size("changed_columns") > 0)).drop("_first"))
+    versions = opened.withColumns({"version": F.row_number().over(by_extract), "valid_to_extract": F.lead("extract_no").over(by_extract)})
+    keyed = assign_surrogate_keys(versions, id_col, "version_key", "extract_no", 0, buckets)
+    return (keyed.withColumn("is_current", F.col("valid_to_extract").isNull()).withColumnRenamed("extract_no", "valid_from_extract")
+            .select("version_key", id_col, "version", "valid_from_extract", "valid_to_extract", "is_current", "changed_columns", *attrs))
+
+
 def product_price_history(product_feed: DataFrame) -> DataFrame:
     """Validity intervals of each product's cost, price and margin across extracts.
 

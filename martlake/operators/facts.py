@@ -169,11 +169,11 @@ def rank_arrivals(lines: DataFrame, order: list[str]) -> DataFrame:
     return deliveries.withColumn("_arrival_rank", F.row_number().over(w))
 
 
-def kept_lines(enriched: DataFrame) -> DataFrame:
-    """Lines that pass every rule, with the clean sales columns and any surrogate keys resolved."""
+def kept_lines(enriched: DataFrame, *more: str) -> DataFrame:
+    """Lines that pass every rule, with the clean sales columns, any surrogate keys resolved and ``more`` columns."""
     keys = [k for k in KEY_COLUMNS if k in enriched.columns]
     return (enriched.filter(F.col("reject_reason").isNull())
-                    .select(*CLEAN_SALES_COLUMNS, *keys))
+                    .select(*CLEAN_SALES_COLUMNS, *keys, *more))
 
 
 def rejected_lines(enriched: DataFrame) -> DataFrame:

@@ -33,6 +33,10 @@ DIMENSIONS = [("customers", "customer_id", "customer_key", clean_customers),
 
 ALL_SOURCES = "ALL"
 
+# About 100 MB of members.
+ROWS_PER_BUCKET = 1_000_000
+MERGES_KEPT = 32
+
 RECOVERED_COLUMNS = ["transaction_id", "product_id", "arrival_seq", "transaction_date", "customer_id", "store_id",
                      "quantity", "net_revenue", "reason"]
 
@@ -79,6 +83,39 @@ def staged_members(feeds: Feeds, extract_no: int | None = None) -> dict[str, Dat
     return {name: rows.filter(F.col("extract_no") == extract_no) for name, rows in staged.items()}
 
 
+def merge_members(wh: Warehouse, name: str, id_col: str, key_col: str, cleaned: DataFrame, run_id: int,
+                  rows_per_bucket: int = ROWS_PER_BUCKET) -> tuple[int, int]:
+    """Apply cleaned extract rows to one dimension; returns the numbers of new members and of rows that replaced one.
+
+    A dimension of more than ``rows_per_bucket`` members is stored in buckets by a hash of the
+    id. A merge then reads and writes only the buckets of its own ids. It writes the whole
+    dimension anew, in as many buckets as it needs by then, if it touches half of them or
+    readers would have to open more than ``MERGES_KEPT`` merges.
+    """
+    arrived, parts = cleaned.count(), wh.dimension_parts(name)
+    count = parts[-1].bucket_count if parts else None
+    if count is not None and len(parts) <= MERGES_KEPT:
+        bucket = F.pmod(F.xxhash64(id_col), F.lit(count)).cast("int")
+        # At most ``count`` small numbers.
+        touched = [r[0] for r in cleaned.select(bucket).distinct().collect()]
+        if not touched:
+            return 0, 0
+        if 2 * len(touched) < count:
+            stored = wh.dimension(name, touched)
+            merged = merge_dimension(cleaned, id_col, key_col, stored, top_key=max(p.max_key for p in parts))
+            new = wh.write_dimension(name, merged, key_col, run_id, bucket, count, touched) - stored.count()
+            return new, arrived - new
+    stored = wh.dimension(name)
+    before = 0 if stored is None else stored.count()
+    merged = merge_dimension(cleaned, id_col, key_col, stored)
+    count = (before + arrived) // rows_per_bucket + 1
+    if count == 1:
+        new = wh.write_dimension(name, merged, key_col, run_id) - before
+    else:
+        new = wh.write_dimension(name, merged, key_col, run_id, F.pmod(F.xxhash64(id_col), F.lit(count)).cast("int"), count) - before
+    return new, arrived - new
+
+
 def merge_dimensions(wh: Warehouse, staged: dict[str, DataFrame], run_id: int) -> tuple[int, int]:
     """Apply staged extracts to each dimension and publish new snapshots.
 
@@ -87,12 +124,9 @@ def merge_dimensions(wh: Warehouse, staged: dict[str, DataFrame], run_id: int) -
     """
     inserted = updated = 0
     for name, id_col, key_col, cleaner in DIMENSIONS:
-        stored = wh.dimension(name)
-        cleaned = cleaner(staged[name])
-        before = 0 if stored is None else stored.count()
-        new = wh.write_dimension(name, merge_dimension(cleaned, id_col, key_col, stored), run_id) - before
+        new, replaced = merge_members(wh, name, id_col, key_col, cleaner(staged[name]), run_id)
         inserted += new
-        updated += cleaned.count() - new
+        updated += replaced
     return inserted, updated
 
 
@@ -109,16 +143,18 @@ def _append_batch(wh: Warehouse, lines: DataFrame, run_id: int, order: list[str]
     """Clean staged lines against the stored star and append the new ones."""
     star = stored_star(wh)
     # Checked once and written: the facts, the cleaning counts and the quarantine read the table.
-    checked = wh.keep("checked/sales", enrich_lines(
+    return _append_kept(wh, "checked/sales", enrich_lines(
         lines, star.calendar, star.customers, star.products, star.stores, order, all_columns=True), run_id)
-    return _append_kept(wh, checked, run_id), checked
 
 
-def _append_kept(wh: Warehouse, checked: DataFrame, run_id: int) -> int:
+def _append_kept(wh: Warehouse, table: str, lines: DataFrame, run_id: int) -> tuple[int, DataFrame]:
+    """Write checked lines as a side table and append the new ones that passed."""
+    path = wh.write_side_table(table, lines, run_id)
+    checked = wh.spark.read.schema(lines.schema).parquet(path)
     kept = kept_lines(checked)
     ranges = id_ranges(kept)
     stored = wh.facts_in_reach(ranges)
-    return wh.append_facts(kept if stored is None else new_facts(kept, stored), run_id, ranges)
+    return wh.append_facts(kept if stored is None else new_facts(kept, stored), run_id, ranges, path), checked
 
 
 @contextmanager
@@ -206,9 +242,8 @@ def load_extract_by_extract(wh: Warehouse, feeds: Feeds) -> DataFrame:
                 checked = checked.withColumn("reason", F.col("reject_reason"))
             else:
                 star = stored_star(wh)
-                checked = wh.keep("checked/retries", check_lines(
+                inserted, checked = _append_kept(wh, "checked/retries", check_lines(
                     waiting, star.calendar, star.customers, star.products, star.stores), run_id)
-                inserted = _append_kept(wh, checked, run_id)
             counts["rows_inserted"] += inserted
             counts["rows_processed"] = checked.count()
             loaded = checked.where("reject_reason is null" if version > 1 else "false")

@@ -3,8 +3,8 @@
 Layout under one root folder::
 
     calendar/version=1-<id>/                     written once, only into an empty table
-    merged_facts/version=<n>-<id>/               months whose small files were merged
-    dimensions/<name>/snapshot=<n>-<id>/         each merge writes a new snapshot
+    merged_facts/version=<n>-<id>/               months whose small files were merged, and facts restored by an undo
+    dimensions/<name>/snapshot=<n>-<id>/         each merge writes a new snapshot, or its changed buckets only
     facts/sale_month=<yyyy-MM-01>/load_run=<id>/ facts, appended per load run
     commits/                                     one row per published write (see ``journal``)
     run_log/                                     append-only run start and finish events
@@ -25,7 +25,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.plans.runlog import EVENT_SCHEMA
@@ -33,7 +33,8 @@ from martlake.warehouse.journal import Journal
 
 COMMIT_SCHEMA = ("table_name string, version bigint, run_id bigint, row_count bigint, "
                  "max_key bigint, path string, committed_at timestamp_ntz, "
-                 "id_ranges array<struct<month: date, low: string, high: string>>")
+                 "id_ranges array<struct<month: date, low: string, high: string>>, undone array<bigint>, "
+                 "buckets array<int>, bucket_count int")
 FACT_COLUMNS = ["sale_key", "transaction_id", "product_id", "transaction_date", "time_key",
                 "customer_key", "product_key", "store_key", "quantity", "unit_price",
                 "net_revenue", "gross_profit", "discount_pct", "discount_amount",
@@ -84,10 +85,12 @@ class Warehouse:
         return self._commit_log.rows()
 
     def _commit(self, table: str, version: int, run_id: int, rows: int,
-                max_key: int | None = None, path: str | None = None, id_ranges: list | None = None) -> None:
+                max_key: int | None = None, path: str | None = None, id_ranges: list | None = None,
+                undone: list[int] | None = None, buckets: list[int] | None = None, bucket_count: int | None = None) -> None:
         ranges = id_ranges and [{"month": month, "low": low, "high": high} for month, low, high in id_ranges]
         self._commit_log.append(table_name=table, version=version, run_id=run_id, row_count=rows, max_key=max_key,
-                                path=path, committed_at=_now(), id_ranges=ranges)
+                                path=path, committed_at=_now(), id_ranges=ranges, undone=undone,
+                                buckets=buckets, bucket_count=bucket_count)
 
     def committed_versions(self, table: str) -> list[int]:
         """Published versions of a table (a handful of rows per table)."""
@@ -125,39 +128,68 @@ class Warehouse:
 
     # ---- dimensions -----------------------------------------------------------------
 
-    def dimension(self, name: str) -> DataFrame | None:
-        """The latest committed snapshot of a dimension, or None before the first load."""
-        path = self.committed_path(name)
-        return None if path is None else self.spark.read.parquet(path)
-
-    def write_dimension(self, name: str, rows: DataFrame, run_id: int) -> int:
-        """Write ``rows`` as a new snapshot and publish it; returns its row count."""
+    def dimension_parts(self, name: str) -> list[Row]:
+        """The commits that make up a dimension: its last whole snapshot, after the merges since, newest first."""
+        commits = self.commits().filter(F.col("table_name") == name).orderBy(F.desc("version"), F.desc("committed_at")).collect()
+        whole = next((k for k, c in enumerate(commits) if c.buckets is None), -1)
+        return commits[:whole + 1]
+
+    def dimension(self, name: str, buckets: list[int] | None = None) -> DataFrame | None:
+        """The current members of a dimension, or of some of its buckets; None before the first load."""
+        parts, found, seen = self.dimension_parts(name), [], set()
+        for part in parts:
+            rows = self.spark.read.parquet(part.path)
+            if part.bucket_count is not None:
+                wanted = ~F.col("bucket").isin(list(seen))
+                rows = rows.filter(wanted if buckets is None else wanted & F.col("bucket").isin(buckets)).drop("bucket")
+            found.append(rows)
+            seen.update(part.buckets or [])
+        return reduce(DataFrame.unionByName, found) if found else None
+
+    def write_dimension(self, name: str, rows: DataFrame, key_col: str, run_id: int, bucket: Column | None = None,
+                        bucket_count: int | None = None, buckets: list[int] | None = None) -> int:
+        """Write ``rows`` as a new snapshot and publish it; returns its row count.
+
+        ``bucket`` deals the members of a large dimension into ``bucket_count`` buckets. If
+        ``buckets`` are named, ``rows`` are all members of these, and the others stay as they are.
+        """
         versions = self.committed_versions(name)
         version = (versions[-1] if versions else 0) + 1
         target = self._fresh("dimensions", name, f"snapshot={version:06d}")
         seen = Observation(f"{name}_rows")
-        rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(target)
+        dealt = rows if bucket is None else rows.withColumn("bucket", bucket).hint("rebalance", "bucket")
+        writer = dealt.observe(seen, F.count(F.lit(1)).alias("rows"), F.max(key_col).alias("top")).write.mode("errorifexists")
+        (writer if bucket is None else writer.partitionBy("bucket")).parquet(target)
         count = seen.get["rows"]
-        self._commit(name, version, run_id, count, path=target)
+        self._commit(name, version, run_id, count, seen.get["top"], path=target, buckets=buckets, bucket_count=bucket_count)
         return count
 
     # ---- facts ----------------------------------------------------------------------
 
+    def fact_runs(self) -> list[int]:
+        """The load runs whose facts count: published and not taken back."""
+        undone = self.commits().select(F.explode("undone")).distinct().collect()
+        return sorted(set(self.committed_versions("facts")) - {r[0] for r in undone})
+
     def facts(self) -> DataFrame | None:
-        """Facts of committed load runs only; merged months are read from their merged files."""
-        runs = self.committed_versions("facts")
+        """Facts of the load runs that count; merged months are read from their merged files."""
+        runs = self.fact_runs()
         if not runs:
             return None
         reader = self.spark.read.schema(FACT_SCHEMA)
-        facts, merged, seen = reader.parquet(self.path("facts")).filter(F.col("load_run").isin(runs)), [], set()
+        facts, merged, seen = reader.parquet(self.path("facts")), [], set()
         commits = self.commits().filter("table_name = 'merged_facts'").orderBy(F.desc("version")).collect()
         for commit in commits:
+            if commit.undone is not None:
+                # Restored facts; months merged later hold theirs already.
+                merged.append(reader.parquet(commit.path).filter(~F.col("sale_month").isin(list(seen))))
+                continue
             own = [r.month for r in commit.id_ranges if r.month not in seen]
             seen.update(own)
             if own:
                 facts = facts.filter(~(F.col("sale_month").isin(own) & (F.col("load_run") <= commit.run_id)))
                 merged.append(reader.parquet(commit.path).filter(F.col("sale_month").isin(own)))
-        return reduce(DataFrame.unionByName, merged, facts)
+        return reduce(DataFrame.unionByName, merged, facts).filter(F.col("load_run").isin(runs))
 
     def replace_months(self, rows: DataFrame, months: list[dt.date]) -> None:
         """Write all facts of some months anew and publish them in place of the months' present files."""
@@ -195,39 +227,58 @@ class Warehouse:
 
     def max_sale_key(self) -> int:
         """Largest sale key written, from the commit records (no scan of the facts)."""
-        top = self.commits().filter(F.col("table_name") == "facts").agg(F.max("max_key")).first()[0]
+        top = self.commits().filter(F.col("table_name").isin("facts", "merged_facts")).agg(F.max("max_key")).first()[0]
         return int(top or 0)
 
-    def append_facts(self, rows: DataFrame, run_id: int, ranges: list[tuple[dt.date, str, str]] | None = None) -> int:
+    def append_facts(self, rows: DataFrame, run_id: int, ranges: list[tuple[dt.date, str, str]] | None = None,
+                     checked: str | None = None) -> int:
         """Append new facts for ``run_id`` into month partitions and publish them.
 
         ``ranges`` are the transaction ids of the rows, or of more, for each month of sale;
         later loads skip this run's files by them. Each file is sorted by transaction_id.
-
-        Sale keys continue above the stored maximum. They are unique but not
-        dense: each task numbers its rows from its own offset, so no single
-        task ever sees all new facts.
+        ``checked`` is the folder of all lines that the load checked, from which an undo of
+        another load restores facts.
         """
         base = self.max_sale_key()
+        out, seen = self._new_facts(rows.withColumn("load_run", F.lit(run_id).cast("bigint")), base), Observation(f"facts_{run_id}")
+        (out.observe(seen, F.count(F.lit(1)).alias("rows"), F.max("sale_key").alias("top"))
+         .write.mode("append").partitionBy("sale_month", "load_run").parquet(self.path("facts")))
+        count, top = seen.get["rows"], seen.get["top"]
+        self._commit("facts", run_id, run_id, count, top if top is not None else base, path=checked, id_ranges=ranges)
+        return count
+
+    def take_back(self, runs: list[int], restored: DataFrame) -> int:
+        """Take back the facts of some load runs and publish ``restored`` ones, all in one commit; returns how many.
+
+        Restored facts carry the ``load_run`` that delivered them, and go with it if that run
+        is taken back too.
+        """
+        version, base = max(self.committed_versions("merged_facts"), default=0) + 1, self.max_sale_key()
+        target, seen = self._fresh("merged_facts", f"version={version:06d}"), Observation(f"restored_{version}")
+        (self._new_facts(restored, base).observe(seen, F.count(F.lit(1)).alias("rows"), F.max("sale_key").alias("top"))
+         .write.mode("errorifexists").partitionBy("sale_month").parquet(target))
+        count, top = seen.get["rows"], seen.get["top"]
+        self._commit("merged_facts", version, max(runs), count, top if top is not None else base, path=target, undone=runs)
+        return count
+
+    def _new_facts(self, rows: DataFrame, base: int) -> DataFrame:
+        """Facts ready to be written, with their month, time stamps and sale keys above ``base``.
+
+        Sale keys are unique but not dense: each task numbers its rows from its own offset,
+        so no single task ever sees all new facts.
+        """
         # Rebalance on the month lets adaptive execution split a big month into
         # several files; keys are numbered after that shuffle, in the writing
         # task, so a retried task renumbers only its own rows.
         months = (rows.withColumn("sale_month", F.trunc("transaction_date", "month"))
                   .hint("rebalance", "sale_month"))
-        placed = (months.withColumn("load_run", F.lit(run_id).cast("bigint"))
-                  .sortWithinPartitions("sale_month", "load_run", "transaction_id"))
+        placed = months.sortWithinPartitions("sale_month", "load_run", "transaction_id")
         stamped = placed.withColumns({
             "sale_key": F.lit(base + 1) + F.monotonically_increasing_id(),
             "created_at": F.current_timestamp().cast("timestamp_ntz"),
             "updated_at": F.current_timestamp().cast("timestamp_ntz"),
         })
-        seen = Observation(f"facts_{run_id}")
-        out = stamped.select(*FACT_COLUMNS, "created_at", "updated_at", "sale_month", "load_run")
-        (out.observe(seen, F.count(F.lit(1)).alias("rows"), F.max("sale_key").alias("top"))
-         .write.mode("append").partitionBy("sale_month", "load_run").parquet(self.path("facts")))
-        count, top = seen.get["rows"], seen.get["top"]
-        self._commit("facts", run_id, run_id, count, top if top is not None else base, id_ranges=ranges)
-        return count
+        return stamped.select(*FACT_COLUMNS, "created_at", "updated_at", "sale_month", "load_run")
 
     # ---- run log ----------------------------------------------------------------------
 
