@@ -24,6 +24,7 @@ from martlake.sources import csv_lines, generators
 from martlake.sources.feeds import Feeds
 from martlake.warehouse import loads
 from martlake.warehouse.compaction import compact_facts
+from martlake.warehouse.month_totals import update_totals
 from martlake.warehouse.store import FACT_COLUMNS, Warehouse
 from martlake.warehouse.undo import undo_loads
 
@@ -456,6 +457,7 @@ def run_log(spark: SparkSession, base: str) -> DataFrame:
 def refresh_reports(spark: SparkSession, base: str, as_of: str = "2026-01-20") -> DataFrame:
     """All reports as tables for dashboards, after the initial and an incremental load."""
     wh = _loaded(spark, base)
+    update_totals(wh, loads.stored_star(wh))
     loads.incremental_load(wh, Feeds(spark, base).drop_files)
     return loads.refresh_reports(wh, as_of)
 

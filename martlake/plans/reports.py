@@ -59,6 +59,43 @@ def return_rate() -> Column:
     return pct(F.col("_returned"), F.col("total_units_sold"), 0, 0).alias("return_rate_pct")
 
 
+def _by_category(star: Star) -> DataFrame:
+    return star.facts.join(star.pick(star.products, star.product_ref, "category", "subcategory"), star.product_ref)
+
+
+def _by_date(star: Star, *cols) -> DataFrame:
+    return star.facts.join(F.broadcast(star.calendar.select("time_key", *cols)), "time_key")
+
+
+# The groups that reports over all sales add facts up by: the facts with the columns needed, and the group's columns.
+GROUPINGS = {
+    "store": lambda star: (star.facts, [star.store_ref]),
+    "product": lambda star: (star.facts, [star.product_ref]),
+    "customer": lambda star: (star.facts, [star.customer_ref]),
+    "month": lambda star: (_by_date(star, "year", "month_num", "month_name"), ["year", "month_num"]),
+    "promotion": lambda star: (star.facts.withColumn("promotion_status", F.when(F.col("discount_pct") > 0, "Promoted")
+                                                     .otherwise("Non-Promoted")), ["promotion_status"]),
+    "category_channel": lambda star: (_by_category(star).join(star.pick(star.stores, star.store_ref, "channel"), star.store_ref),
+                                      ["category", "channel"]),
+    "day_type": lambda star: (_by_date(star, F.when(F.col("is_weekend"), "Weekend").otherwise("Weekday").alias("day_type"),
+                                       "day_name"), ["day_type", "day_name"]),
+    "category": lambda star: (_by_category(star), ["category", "subcategory"]),
+}
+
+
+def group_totals(star: Star, grouping: str, *more: str) -> DataFrame:
+    """All that reports need of the facts of each group, and of each value of ``more`` columns; Spark computes what is used."""
+    facts, keys = GROUPINGS[grouping](star)
+    names = [F.first("month_name").alias("month_name")] if "month_name" in facts.columns else []
+    return facts.groupBy(*more, *keys).agg(*core_aggs(), *_discount_aggs(), *_return_aggs(),
+                                           F.max("transaction_date").alias("last_purchase_date"), *names)
+
+
+def _totals(star: Star, grouping: str) -> DataFrame:
+    """The totals that the star keeps, or else those of its facts."""
+    return group_totals(star, grouping) if star.kept_totals is None else star.kept_totals(grouping)
+
+
 def _facts_in_range(star: Star, start, end) -> DataFrame:
     """Facts whose calendar date lies in [start, end].
 
@@ -77,8 +114,7 @@ def _facts_in_range(star: Star, start, end) -> DataFrame:
 STORE_COLUMNS = ["store_id", "store_name", "store_type", "channel", "region"]
 
 
-def _store_revenue(star: Star, facts: DataFrame) -> DataFrame:
-    per_store = facts.groupBy(star.store_ref).agg(*core_aggs())
+def _store_revenue(star: Star, per_store: DataFrame) -> DataFrame:
     joined = per_store.join(star.pick(star.stores, star.store_ref, *STORE_COLUMNS), star.store_ref)
     return (joined.select(*STORE_COLUMNS, *CORE, margin_pct(), basket_value())
                   .orderBy(F.desc("total_net_revenue"), "store_id"))
@@ -86,21 +122,19 @@ def _store_revenue(star: Star, facts: DataFrame) -> DataFrame:
 
 def revenue_by_store(star: Star) -> DataFrame:
     """Revenue by Store: every store with facts, revenue descending."""
-    out = _store_revenue(star, star.facts)
+    out = _store_revenue(star, _totals(star, "store"))
     return out.select(F.lit("Revenue by Store").alias("report_name"), *out.columns)
 
 
 def store_revenue_summary(star: Star, p_start_date="2025-01-01", p_end_date="2025-06-30") -> DataFrame:
     """The store revenue report over calendar dates in [p_start_date, p_end_date]."""
-    return _store_revenue(star, _facts_in_range(star, p_start_date, p_end_date))
+    facts = _facts_in_range(star, p_start_date, p_end_date)
+    return _store_revenue(star, facts.groupBy(star.store_ref).agg(*core_aggs()))
 
 
 def monthly_sales_trends(star: Star) -> DataFrame:
     """Monthly Sales Trends with growth over the previous month that has sales."""
-    cal = F.broadcast(star.calendar.select("time_key", "year", "month_num", "month_name"))
-    monthly = (star.facts.join(cal, "time_key")
-               .groupBy("year", "month_num")
-               .agg(F.first("month_name").alias("month_name"), *core_aggs(), *_discount_aggs()))
+    monthly = _totals(star, "month")
     # One row per month with sales: a global window over this result is small.
     prev = F.lag("total_net_revenue").over(Window.orderBy("year", "month_num"))
     growth = pct(F.col("total_net_revenue") - prev, prev)
@@ -112,7 +146,7 @@ def monthly_sales_trends(star: Star) -> DataFrame:
 
 def top_products(star: Star, k: int = 10) -> DataFrame:
     """Top 10 Products by net revenue, ties by lower product_id."""
-    per = star.facts.groupBy(star.product_ref).agg(*core_aggs("transaction_count"), *_return_aggs())
+    per = _totals(star, "product").withColumnRenamed("total_transactions", "transaction_count")
     cols = ["product_id", "product_name", "category", "brand"]
     joined = per.join(star.pick(star.products, star.product_ref, *cols), star.product_ref)
     return (joined.select(F.lit("Top 10 Products").alias("report_name"), *cols,
@@ -123,8 +157,7 @@ def top_products(star: Star, k: int = 10) -> DataFrame:
 
 def promotion_impact(star: Star) -> DataFrame:
     """Promotion Impact: discounted against full-price lines."""
-    status = F.when(F.col("discount_pct") > 0, "Promoted").otherwise("Non-Promoted")
-    per = star.facts.groupBy(status.alias("promotion_status")).agg(*core_aggs(), *_discount_aggs())
+    per = _totals(star, "promotion")
     return (per.select(F.lit("Promotion Impact").alias("report_name"), "promotion_status", *CORE,
                        avg_discount(), basket_value(), margin_pct())
                .orderBy(F.desc("total_net_revenue")))
@@ -136,10 +169,8 @@ def customer_status(days: Column) -> Column:
 
 
 def _customer_purchases(star: Star, as_of) -> DataFrame:
-    per = star.facts.groupBy(star.customer_ref).agg(
-        F.count_distinct("transaction_id").alias("frequency"),
-        F.sum("net_revenue").alias("monetary"),
-        F.max("transaction_date").alias("last_purchase_date"))
+    per = _totals(star, "customer").select(star.customer_ref, F.col("total_transactions").alias("frequency"),
+                                           F.col("total_net_revenue").alias("monetary"), "last_purchase_date")
     return per.withColumn("recency_days", F.datediff(_date(as_of), "last_purchase_date"))
 
 
@@ -189,10 +220,7 @@ def rfm_segmentation(star: Star, as_of="2026-01-10") -> DataFrame:
 
 def category_channel_revenue(star: Star) -> DataFrame:
     """Revenue by Category × Channel with each cell's share of its category and channel."""
-    facts = (star.facts
-             .join(star.pick(star.products, star.product_ref, "category"), star.product_ref)
-             .join(star.pick(star.stores, star.store_ref, "channel"), star.store_ref))
-    cells = facts.groupBy("category", "channel").agg(*core_aggs())
+    cells = _totals(star, "category_channel")
     # The cell table is small (categories × channels); window totals over it are cheap.
     cat_total = F.sum("total_net_revenue").over(Window.partitionBy("category"))
     chan_total = F.sum("total_net_revenue").over(Window.partitionBy("channel"))
@@ -205,10 +233,7 @@ def category_channel_revenue(star: Star) -> DataFrame:
 
 def weekend_vs_weekday(star: Star) -> DataFrame:
     """Weekend vs Weekday per day type and stored day name."""
-    cal = F.broadcast(star.calendar.select("time_key", "is_weekend", "day_name"))
-    day_type = F.when(F.col("is_weekend"), "Weekend").otherwise("Weekday")
-    per = (star.facts.join(cal, "time_key")
-           .groupBy(day_type.alias("day_type"), "day_name").agg(*core_aggs(), *_discount_aggs()))
+    per = _totals(star, "day_type")
     return (per.select(F.lit("Weekend vs Weekday").alias("report_name"), "day_type", "day_name",
                        *CORE, basket_value(), avg_discount())
                .orderBy("day_type", "day_name"))
@@ -234,8 +259,7 @@ def category_performance(star: Star) -> DataFrame:
     counts, instead of outer-joining every product to every fact.
     """
     prods = star.pick(star.products, star.product_ref, "category", "subcategory")
-    sold = (star.facts.join(prods, star.product_ref)
-            .groupBy("category", "subcategory").agg(*core_aggs(), *_return_aggs()))
+    sold = _totals(star, "category")
     counts = prods.groupBy("category", "subcategory").agg(
         F.count_distinct(star.product_ref).alias("total_products"))
     cond = (counts["category"].eqNullSafe(sold["category"])

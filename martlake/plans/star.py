@@ -5,6 +5,7 @@
 Reports take a ``Star`` and never care which one it is.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -26,6 +27,7 @@ class Star:
     The ``*_ref`` fields name the columns that join facts to each dimension:
     surrogate keys in a stored warehouse, business ids in a star derived
     straight from the feeds (which then needs no key assignment at all).
+    ``kept_totals`` gives the facts' totals by a grouping of the reports, if a warehouse keeps them.
     """
 
     calendar: DataFrame
@@ -36,6 +38,7 @@ class Star:
     customer_ref: str = "customer_key"
     product_ref: str = "product_key"
     store_ref: str = "store_key"
+    kept_totals: Callable[[str], DataFrame] | None = None
 
     @classmethod
     def from_feeds(cls, spark: SparkSession, base: str) -> "Star":

@@ -25,6 +25,7 @@ from martlake.plans.runlog import run_state
 from martlake.plans.star import Star
 from martlake.sources.csv_lines import parsed_lines, split_parsed
 from martlake.sources.feeds import Feeds
+from martlake.warehouse.month_totals import update_totals, with_totals
 from martlake.warehouse.store import FACT_SCHEMA, Warehouse
 
 DIMENSIONS = [("customers", "customer_id", "customer_key", clean_customers),
@@ -257,10 +258,15 @@ def load_extract_by_extract(wh: Warehouse, feeds: Feeds) -> DataFrame:
 def refresh_reports(wh: Warehouse, as_of: str) -> DataFrame:
     """Write every report on the stored tables as a table of its own, ``reports/<name>``.
 
-    A report's new version is published once all its rows are written; until then readers
-    find the old one. Returns each report's number of rows and its total net revenue.
+    Reports over all sales come from totals per month, of which only the months that loads
+    touched since the last refresh are added up again (see ``month_totals``). The others read
+    the months in their range. A report's new version is published once all its rows are
+    written; until then readers find the old one. Returns each report's number of rows and its
+    total net revenue.
     """
     star, summary = stored_star(wh), []
+    update_totals(wh, star)
+    star = with_totals(wh, star)
     for name, (report, revenue) in REPORTS.items():
         rows = report(star, as_of=as_of) if "as_of" in signature(report).parameters else report(star)
         table = f"reports/{name}"

@@ -84,7 +84,7 @@ class Warehouse:
     def commits(self) -> DataFrame:
         return self._commit_log.rows()
 
-    def _commit(self, table: str, version: int, run_id: int, rows: int,
+    def _commit(self, table: str, version: int, run_id: int, rows: int | None,
                 max_key: int | None = None, path: str | None = None, id_ranges: list | None = None,
                 undone: list[int] | None = None, buckets: list[int] | None = None, bucket_count: int | None = None) -> None:
         ranges = id_ranges and [{"month": month, "low": low, "high": high} for month, low, high in id_ranges]
@@ -323,6 +323,18 @@ class Warehouse:
         self._commit(table, version, 0, seen.get["rows"], path=target)
         return target
 
+    def publish_parts(self, table: str, parts: dict[str, DataFrame], months: list[dt.date] | None = None) -> None:
+        """Write several row sets into one new folder and publish them together as the next version of ``table``.
+
+        ``months`` are the months of sale that the version brings up to date; None for all.
+        """
+        version = max(self.committed_versions(table), default=0) + 1
+        target = self._fresh(table, f"version={version:09d}")
+        for name, rows in parts.items():
+            rows.write.mode("errorifexists").parquet(f"{target}/{name}")
+        self._commit(table, version, 0, None, path=target,
+                     id_ranges=None if months is None else [(month, None, None) for month in months])
+
     def published_rows(self, table: str, before: int | None = None) -> DataFrame:
         """All published versions of ``table``, or those before one, each from the folder first published."""
         commits = self.commits().filter(F.col("table_name") == table)
