@@ -24,6 +24,7 @@ from martlake.sources import csv_lines, generators
 from martlake.sources.feeds import Feeds
 from martlake.warehouse import loads
 from martlake.warehouse.compaction import compact_facts
+from martlake.warehouse.gate import load_passing_files
 from martlake.warehouse.month_totals import update_totals
 from martlake.warehouse.store import FACT_COLUMNS, Warehouse
 from martlake.warehouse.undo import undo_loads
@@ -462,6 +463,11 @@ def refresh_reports(spark: SparkSession, base: str, as_of: str = "2026-01-20") -
     return loads.refresh_reports(wh, as_of)
 
 
+def gated_load(spark: SparkSession, base: str) -> DataFrame:
+    """What became of each extract file when files with too many refused lines are held back."""
+    return load_passing_files(_loaded(spark, base), Feeds(spark, base).drop_files)
+
+
 def undo_load(spark: SparkSession, base: str, day: str = "2026-01-15") -> DataFrame:
     """The facts after daily loads of which one extract day was faulty and is taken back."""
     wh = Warehouse.create(spark, new_warehouse_path(spark))

@@ -144,11 +144,11 @@ def _append_batch(wh: Warehouse, lines: DataFrame, run_id: int, order: list[str]
     """Clean staged lines against the stored star and append the new ones."""
     star = stored_star(wh)
     # Checked once and written: the facts, the cleaning counts and the quarantine read the table.
-    return _append_kept(wh, "checked/sales", enrich_lines(
+    return append_checked(wh, "checked/sales", enrich_lines(
         lines, star.calendar, star.customers, star.products, star.stores, order, all_columns=True), run_id)
 
 
-def _append_kept(wh: Warehouse, table: str, lines: DataFrame, run_id: int) -> tuple[int, DataFrame]:
+def append_checked(wh: Warehouse, table: str, lines: DataFrame, run_id: int) -> tuple[int, DataFrame]:
     """Write checked lines as a side table and append the new ones that passed."""
     path = wh.write_side_table(table, lines, run_id)
     checked = wh.spark.read.schema(lines.schema).parquet(path)
@@ -159,7 +159,7 @@ def _append_kept(wh: Warehouse, table: str, lines: DataFrame, run_id: int) -> tu
 
 
 @contextmanager
-def _logged_run(wh: Warehouse, run_mode: str, source_system: str = ALL_SOURCES) -> Iterator[tuple[int, dict[str, int]]]:
+def logged_run(wh: Warehouse, run_mode: str, source_system: str = ALL_SOURCES) -> Iterator[tuple[int, dict[str, int]]]:
     """Open a run and close it with the counts that its steps add up, or as failed with the error's text."""
     run_id = wh.start_run(run_mode, source_system)
     counts = {"rows_processed": 0, "rows_inserted": 0, "rows_updated": 0}
@@ -183,7 +183,7 @@ def _load_master_data(wh: Warehouse, feeds: Feeds, staged: dict[str, DataFrame],
 
 def initial_load(wh: Warehouse, feeds: Feeds, hook: Hook = None) -> int:
     """Load calendar, customers, products, stores, then facts; returns the run id."""
-    with _logged_run(wh, "initial") as (run_id, counts):
+    with logged_run(wh, "initial") as (run_id, counts):
         staged = staged_members(feeds)
         _load_master_data(wh, feeds, staged, run_id, counts, hook)
         inserted, checked = _append_batch(wh, feeds.sales, run_id, ["arrival_seq"])
@@ -200,7 +200,7 @@ def initial_load(wh: Warehouse, feeds: Feeds, hook: Hook = None) -> int:
 def incremental_load(wh: Warehouse, drop_lines: DataFrame, source_system: str = ALL_SOURCES,
                      hook: Hook = None) -> int:
     """Append the sale lines of raw CSV extract lines; dimensions are not changed."""
-    with _logged_run(wh, "incremental", source_system) as (run_id, counts):
+    with logged_run(wh, "incremental", source_system) as (run_id, counts):
         valid, quarantined = split_parsed(wh.keep("parsed/csv_lines", parsed_lines(drop_lines), run_id))
         wh.write_side_table("quarantine/csv_lines", quarantined, run_id)
         batch = valid.withColumn("arrival_seq", F.lit(None).cast("bigint"))
@@ -235,7 +235,7 @@ def load_extract_by_extract(wh: Warehouse, feeds: Feeds) -> DataFrame:
     found = {r[0] for rows in staged_members(feeds).values() for r in rows.select("extract_no").distinct().collect()}
     waiting, recovered = None, []
     for version, extract_no in enumerate(sorted({0, *found}), 1):
-        with _logged_run(wh, "initial" if waiting is None else "incremental") as (run_id, counts):
+        with logged_run(wh, "initial" if waiting is None else "incremental") as (run_id, counts):
             _load_master_data(wh, feeds, staged_members(feeds, extract_no), run_id, counts)
             if waiting is None:
                 inserted, checked = _append_batch(wh, feeds.sales, run_id, ["arrival_seq"])
@@ -243,7 +243,7 @@ def load_extract_by_extract(wh: Warehouse, feeds: Feeds) -> DataFrame:
                 checked = checked.withColumn("reason", F.col("reject_reason"))
             else:
                 star = stored_star(wh)
-                inserted, checked = _append_kept(wh, "checked/retries", check_lines(
+                inserted, checked = append_checked(wh, "checked/retries", check_lines(
                     waiting, star.calendar, star.customers, star.products, star.stores), run_id)
             counts["rows_inserted"] += inserted
             counts["rows_processed"] = checked.count()
