@@ -8,6 +8,7 @@ that ``martlake.session.warehouse_root`` derives from the session.
 
 from collections.abc import Callable
 from functools import reduce
+from secrets import token_hex
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from martlake.session import new_warehouse_path
 from martlake.sources import calendar as calendar_source
 from martlake.sources import csv_lines, generators
 from martlake.sources.feeds import Feeds
-from martlake.warehouse import loads
+from martlake.warehouse import loads, masking
 from martlake.warehouse.compaction import compact_facts
 from martlake.warehouse.gate import load_passing_files
 from martlake.warehouse.month_totals import update_totals
@@ -468,6 +469,15 @@ def gated_load(spark: SparkSession, base: str) -> DataFrame:
     return load_passing_files(_loaded(spark, base), Feeds(spark, base).drop_files)
 
 
+def masked_copy(spark: SparkSession, base: str, secret: str | None = None) -> DataFrame:
+    """Customers and their sales, read from a copy of the warehouse that doesn't tell who they are.
+
+    Without a ``secret``, a random one is used and forgotten.
+    """
+    copy = masking.masked_copy(_loaded(spark, base), new_warehouse_path(spark, "masked"), secret or token_hex())
+    return masking.customer_totals(copy)
+
+
 def undo_load(spark: SparkSession, base: str, day: str = "2026-01-15") -> DataFrame:
     """The facts after daily loads of which one extract day was faulty and is taken back."""
     wh = Warehouse.create(spark, new_warehouse_path(spark))

@@ -247,6 +247,14 @@ class Warehouse:
         self._commit("facts", run_id, run_id, count, top if top is not None else base, path=checked, id_ranges=ranges)
         return count
 
+    def copy_facts(self, rows: DataFrame) -> None:
+        """Write another warehouse's facts into this new one, sale keys and time stamps included, and publish their load runs."""
+        placed = rows.hint("rebalance", "sale_month").sortWithinPartitions("sale_month", "load_run", "transaction_id")
+        placed.write.mode("append").partitionBy("sale_month", "load_run").parquet(self.path("facts"))
+        written = self.spark.read.schema(FACT_SCHEMA).parquet(self.path("facts"))
+        for run, count, top in written.groupBy("load_run").agg(F.count(F.lit(1)), F.max("sale_key")).orderBy("load_run").collect():
+            self._commit("facts", run, run, count, top)
+
     def take_back(self, runs: list[int], restored: DataFrame) -> int:
         """Take back the facts of some load runs and publish ``restored`` ones, all in one commit; returns how many.
 
