@@ -374,7 +374,7 @@ def active_customers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sales_cube(spark: SparkSession, base: str) -> DataFrame:
-    return analytics.sales_cube(_star(spark, base))
+    return analytics.sales_cube(_star(spark, base), _keeper(spark))
 
 
 def late_arrivals(spark: SparkSession, base: str) -> DataFrame:

@@ -7,6 +7,8 @@ with cross joins.
 """
 
 import datetime as dt
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -310,29 +312,64 @@ def channel_switchers(star: Star, first: tuple[str, str] = ("2024-01-01", "2024-
 
 
 CUBE_DIMENSIONS = ["month", "channel", "region", "category"]
+# A cell of the cube is one number: 17 bits for the month and 15 for each other dimension's value.
+CELL_BITS = {"month": (45, 17), "channel": (30, 15), "region": (15, 15), "category": (0, 15)}
 
 
-def sales_cube(star: Star) -> DataFrame:
+def _with_number(members: DataFrame, attr: str) -> DataFrame:
+    """Members with ``<attr>_no``, which numbers the few different values of ``attr``, null included."""
+    values = members.select(F.col(attr).alias("_value")).distinct().withColumn(
+        f"{attr}_no", F.row_number().over(Window.orderBy("_value")).cast("smallint"))
+    return members.join(values, F.col(attr).eqNullSafe(F.col("_value"))).drop("_value")
+
+
+def _groupings() -> Column:
+    """For each combination of dimensions the bits of a cell that it keeps, and the names of those it sums over."""
+    found = []
+    for k in range(2 ** len(CUBE_DIMENSIONS)):
+        kept = [d for n, d in enumerate(CUBE_DIMENSIONS) if k >> n & 1]
+        bits = sum((2 ** CELL_BITS[d][1] - 1) << CELL_BITS[d][0] for d in kept)
+        found.append(F.struct(F.lit(bits).cast("long").alias("bits"), F.lit(",".join(d for d in CUBE_DIMENSIONS if d not in kept)).alias("summed_over")))
+    return F.explode(F.array(*found)).alias("g")
+
+
+def _different(lines: DataFrame, key: str, name: str) -> DataFrame:
+    """How many different values of ``key`` each cell of each grouping has.
+
+    A value's cells are gathered once. Each grouping then counts the value once for every
+    different cell that is left of them, which adds up before the shuffle.
+    """
+    cells = lines.where(F.col(key).isNotNull()).groupBy(key).agg(F.collect_set("cell").alias("cells"))
+    left = F.array_distinct(F.transform("cells", lambda c: c.bitwiseAND(F.col("g.bits"))))
+    return cells.select("cells", _groupings()).select("g.summed_over", F.explode(left).alias("cell")).groupBy(
+        "summed_over", "cell").agg(F.count(F.lit(1)).alias(name))
+
+
+def sales_cube(star: Star, keep: Callable[[str, DataFrame], DataFrame] = lambda _, rows: rows) -> DataFrame:
     """Sales totals and distinct counts for every combination of month, channel, region and category.
 
     ``summed_over`` names the dimensions that a subtotal row sums over, to tell them from
-    nulls in the data. Lines are first summed per basket and customer, so the sixteen
-    groupings expand one row for each of those.
+    nulls in the data. Sums of subtotals come from the sums of the smallest cells. ``keep``
+    writes a named table and reads it back, so that sums and counts don't clean the sales again.
     """
-    stores = star.pick(star.stores, star.store_ref, "channel", "region")
-    products = star.pick(star.products, star.product_ref, "category")
-    customer = F.col(star.customer_ref).alias("buyer")
-    baskets = (star.facts.select(star.store_ref, star.product_ref, customer, "transaction_id", "quantity", "net_revenue",
-                                 "gross_profit", F.trunc("transaction_date", "month").alias("month"))
-               .join(stores, star.store_ref).join(products, star.product_ref)
-               .groupBy(*CUBE_DIMENSIONS, "transaction_id", "buyer")
-               .agg(*(F.sum(c).alias(c) for c in ("quantity", "net_revenue", "gross_profit"))))
-    summed = F.concat_ws(",", *(F.when(F.grouping(d) == 1, F.lit(d)) for d in CUBE_DIMENSIONS))
-    return baskets.cube(*CUBE_DIMENSIONS).agg(
-        summed.alias("summed_over"), F.count_distinct("transaction_id").alias("total_transactions"),
-        F.count_distinct("buyer").alias("unique_customers"), F.sum("quantity").cast("bigint").alias("total_units_sold"),
-        F.sum("net_revenue").cast("decimal(22,2)").alias("total_net_revenue"),
+    stores = _with_number(_with_number(star.pick(star.stores, star.store_ref, "channel", "region"), "channel"), "region")
+    products = _with_number(star.pick(star.products, star.product_ref, "category"), "category")
+    day = F.col("transaction_date")
+    numbers = {"month": F.coalesce(F.year(day) * 12 + F.month(day), F.lit(0)), **{d: F.col(f"{d}_no") for d in CUBE_DIMENSIONS[1:]}}
+    cell = reduce(Column.bitwiseOR, (F.shiftleft(numbers[d].cast("long"), at) for d, (at, _) in CELL_BITS.items()))
+    measures = ["quantity", "net_revenue", "gross_profit"]
+    lines = keep("cube_lines", star.facts.join(stores, star.store_ref).join(products, star.product_ref).select(
+        cell.alias("cell"), F.trunc(day, "month").alias("month"), *CUBE_DIMENSIONS[1:], "transaction_id",
+        F.col(star.customer_ref).alias("buyer"), *measures))
+    sums = lines.groupBy("cell", *CUBE_DIMENSIONS).agg(*(F.sum(c).alias(c) for c in measures)).select("*", _groupings())
+    kept = {d: F.when(~F.array_contains(F.split("g.summed_over", ","), d), F.col(d)) for d in CUBE_DIMENSIONS}
+    sums = sums.withColumns(kept).groupBy("g.summed_over", F.col("cell").bitwiseAND(F.col("g.bits")).alias("cell"), *CUBE_DIMENSIONS).agg(
+        F.sum("quantity").cast("bigint").alias("total_units_sold"), F.sum("net_revenue").cast("decimal(22,2)").alias("total_net_revenue"),
         F.sum("gross_profit").cast("decimal(22,2)").alias("total_gross_profit"))
+    for key, name in (("transaction_id", "total_transactions"), ("buyer", "unique_customers")):
+        sums = sums.join(_different(lines, key, name), ["summed_over", "cell"], "left").withColumn(name, F.coalesce(name, F.lit(0)))
+    return sums.select(*CUBE_DIMENSIONS, "summed_over", "total_transactions", "unique_customers", "total_units_sold",
+                       "total_net_revenue", "total_gross_profit")
 
 
 # ---- DuckDB SQL stating some analyses over the staged tables, for tests --------------

@@ -78,6 +78,19 @@ def test_sales_cube_tells_subtotals_from_null_regions(spark):
     assert found["2024-02-01", "ERP", None, "Books", ""] == (1, 1, 5.0)
 
 
+def test_sales_cube_counts_customers_without_copying_their_lines(spark):
+    star = _star(spark, [("a", "S", "P", "2024-01-03", 10), ("a", "E", "Q", "2024-02-09", 20), (None, "S", "Q", "2024-01-03", 5)])
+    star.facts = star.facts.union(star.facts)
+    cube = analytics.sales_cube(star)
+    # Subtotals of sets of cells need no copy of each line for each grouping, as Spark's own cube makes.
+    assert "Expand" not in cube._jdf.queryExecution().executedPlan().toString()
+    found = {(r.channel, r.category, r.summed_over): (r.total_transactions, r.unique_customers, r.total_units_sold) for r in cube.collect()}
+    assert found[None, None, "month,channel,region,category"] == (3, 1, 6)
+    assert found["POS", None, "month,region,category"] == (2, 1, 4)
+    assert found[None, "Toys", "month,channel,region"] == (2, 1, 4)
+    assert found["POS", "Toys", "month,region"] == (1, 0, 2)
+
+
 def test_forecast_follows_a_planted_trend_and_season(spark):
     months = [dt.date(2023 + m // 12, m % 12 + 1, 5) for m in range(36)]
     sales = [("c", "S", "P", str(d), (1000 + 10 * k) * (2 if d.month == 1 else 1)) for k, d in enumerate(months)]
