@@ -109,6 +109,21 @@ def test_lapsed_customers_score_higher(spark):
     assert min(p for c, p in found.items() if c[0] == "l") > max(p for c, p in found.items() if c[0] == "a")
 
 
+def test_segments_are_learned_from_kept_features(spark):
+    """Scaling, training and scoring read the features that were written once."""
+    sales = [(f"{kind}{n}", "S", "P", day, pay + n) for kind, day, pay in (("big", "2026-01-05", 900), ("small", "2024-01-05", 5)) for n in range(6)]
+    kept = {}
+
+    def keep(name, rows):
+        kept[name] = rows.collect()
+        return spark.createDataFrame(kept[name], rows.schema)
+
+    star = _star(spark, sales)
+    found = {r.customer_id: r.segment for r in learning.customer_kmeans_segments(star, k=2, keep=keep).collect()}
+    assert found == {f"{kind}{n}": segment for kind, segment in (("big", 1), ("small", 2)) for n in range(6)}
+    assert len(kept["customer_features"]) == 12
+
+
 def test_recommendations_follow_customers_with_the_same_taste(spark):
     facts = spark.createDataFrame(
         [(f"T{c}-{p}", c, p) for c in range(1, 21) for p in range(1, 11) if (c <= 10) == (p <= 5) and (c, p) != (1, 5)],
