@@ -8,7 +8,7 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from martlake.operators.facts import (assign_time_key, enrich_lines, kept_lines, new_facts,
-                                      rejected_lines)
+                                      rank_arrivals, rejected_lines)
 
 LINES = ("arrival_seq long, transaction_id string, transaction_date string, customer_id string, "
          "product_id string, store_id string, quantity int, unit_price decimal(10,2), "
@@ -101,3 +101,10 @@ def test_new_facts_is_the_same_whichever_join_spark_picks(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert small == large == [("T1", 2, 1), ("T2", 1, 1)]
+
+
+def test_arrivals_are_brought_together_once(spark):
+    rows = [("T1", "P1", 2), ("T1", "P1", 1), ("T1", "P1", 1), ("T1", "P2", 3)]
+    ranked = rank_arrivals(spark.createDataFrame(rows, "transaction_id string, product_id string, arrival_seq long"), ["arrival_seq"])
+    assert ranked._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert sorted(map(tuple, ranked.collect())) == [("T1", "P1", 1, 1), ("T1", "P1", 2, 2), ("T1", "P2", 3, 1)]
