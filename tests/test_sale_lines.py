@@ -7,6 +7,7 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
+from martlake.operators import quality
 from martlake.operators.facts import (assign_time_key, enrich_lines, kept_lines, new_facts,
                                       rank_arrivals, rejected_lines)
 
@@ -108,3 +109,11 @@ def test_arrivals_are_brought_together_once(spark):
     ranked = rank_arrivals(spark.createDataFrame(rows, "transaction_id string, product_id string, arrival_seq long"), ["arrival_seq"])
     assert ranked._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
     assert sorted(map(tuple, ranked.collect())) == [("T1", "P1", 1, 1), ("T1", "P1", 2, 2), ("T1", "P2", 3, 1)]
+
+
+def test_larger_tables_get_more_tasks_to_find_duplicates(spark, monkeypatch):
+    monkeypatch.setattr(quality, "LINES_PER_TASK", 2)
+    rows = [("T1", "P1", 1), ("T1", "P1", 1), ("T1", "P1", 2), ("T1", "P2", 3), (None, "P1", 4), (None, "P1", 5)]
+    found = quality.detect_duplicates(spark.createDataFrame(rows, "transaction_id string, product_id string, arrival_seq long"))
+    assert ", 4), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(str, map(tuple, found.collect()))) == ["('T1', 'P1', 3, 2)", "(None, 'P1', 2, 2)"]
