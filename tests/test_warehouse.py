@@ -24,6 +24,11 @@ def _fact_rows(wh):
     return sorted(tuple(r) for r in wh.facts().select(*FACT_COLUMNS).collect())
 
 
+def test_stored_facts_are_packed_tightly(loaded):
+    files = loaded.facts().inputFiles()
+    assert files and all(".zstd." in f for f in files)
+
+
 def test_initial_load_matches_staged_star(spark, small, loaded):
     from martlake.plans.star import StagedStar
     staged = StagedStar(Feeds(spark, small))
