@@ -119,3 +119,17 @@ def test_jobs_over_tables_with_nulls_and_repeats(spark, data_dir):
         assert job(spark, odd).count() == rows[table], job.__name__
     for job in (jobs.license_notices, jobs.repeated_lines, jobs.benchmark_leaks, jobs.packed_sequences):
         assert job(spark, odd).count() > 0, job.__name__
+
+
+def test_frequent_words_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(token_files, "CACHED_WORDS", 10)
+    encoder, asked = token_files.WordEncoder(TOKENIZER), []
+
+    class Recorder:
+        def __getattr__(self, name):
+            return lambda words, **options: asked.extend(words) or getattr(tokenizer, name)(words, **options)
+
+    tokenizer, encoder.tokenizer = encoder.tokenizer, Recorder()
+    texts = [f"the rare{k} word" for k in range(40)]
+    assert [encoder.encode(t).tolist() for t in texts] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert asked.count("the") == asked.count("word") == 1
