@@ -45,10 +45,14 @@ def _sources(wh: Warehouse) -> DataFrame:
     return wh.commits().filter(counts).select("table_name", "version").distinct()
 
 
-def _crossing_lines(facts: DataFrame) -> DataFrame:
-    """All lines of the transactions that have lines in several months."""
-    crossing = facts.groupBy("transaction_id").agg(F.min("sale_month").alias("first"), F.max("sale_month").alias("last"))
-    return facts.join(crossing.filter("first < last"), "transaction_id", "left_semi")
+def _crossing_lines(wh: Warehouse, facts: DataFrame) -> DataFrame:
+    """All lines of the transactions that have lines in several months.
+
+    The few ids are written first, so that Spark knows their size and need not shuffle the facts to find their lines.
+    """
+    spans = facts.groupBy("transaction_id").agg(F.min("sale_month").alias("first"), F.max("sale_month").alias("last"))
+    crossing = wh.keep("crossing_transactions", spans.filter("first < last").select("transaction_id"))
+    return facts.join(crossing, "transaction_id", "left_semi")
 
 
 def update_totals(wh: Warehouse, star: Star) -> list | None:
@@ -65,12 +69,12 @@ def update_totals(wh: Warehouse, star: Star) -> list | None:
             return []
     if not versions or any(table != "facts" for table, _ in new):
         months, facts = None, star.facts
-        crossing = wh.keep("crossing_lines", _crossing_lines(facts))
+        crossing = wh.keep("crossing_lines", _crossing_lines(wh, facts))
     else:
         added = star.facts.filter(F.col("load_run").isin([run for _, run in new]))
         ranges = id_ranges(added)
         touched = wh.facts_in_reach(ranges).join(added.select("transaction_id").distinct(), "transaction_id", "left_semi")
-        found = wh.keep("crossing_lines", _crossing_lines(touched))
+        found = wh.keep("crossing_lines", _crossing_lines(wh, touched))
         # One small row per month.
         months = sorted({month for month, _, _ in ranges} | {r[0] for r in found.select("sale_month").distinct().collect()})
         before = wh.spark.read.parquet(f"{versions[0].path}/crossing")
