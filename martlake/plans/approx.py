@@ -54,26 +54,28 @@ def category_pair_affinity(star: Star) -> DataFrame:
 
     Baskets are reduced to their sorted set of distinct categories and counted
     per set; pairs are expanded only from those distinct sets, which are few
-    (bounded by the category count), never from individual baskets.
+    (bounded by the category count), never from individual baskets. A category paired
+    with itself counts its baskets, and the pair of nulls counts all, so that the sales
+    are read once.
     """
     facts = star.facts.join(star.pick(star.products, star.product_ref, "category"), star.product_ref)
-    basket_sets = (facts.groupBy("transaction_id")
+    basket_sets = (facts.select("transaction_id", "category").repartition("transaction_id").groupBy("transaction_id")
                    .agg(F.array_sort(F.collect_set("category")).alias("cats")))
     signatures = basket_sets.groupBy("cats").agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(Window.partitionBy())
-    sig = signatures.withColumn("_baskets", total)
-    singles = (sig.select(F.explode("cats").alias("category"), "n")
-               .groupBy("category").agg(F.sum("n").alias("n_cat")))
-    pairs = sig.select(
+    pairs = signatures.select(
         F.explode(F.expr(
+            "concat(array(named_struct('a', cast(null as string), 'b', cast(null as string))), "
             "flatten(transform(cats, (a, i) -> "
-            "transform(slice(cats, i + 2, size(cats)), b -> named_struct('a', a, 'b', b))))"))
-        .alias("p"), "n", "_baskets")
-    together = pairs.groupBy(F.col("p.a").alias("category_a"), F.col("p.b").alias("category_b")).agg(
-        F.sum("n").alias("baskets_together"), F.first("_baskets").alias("_baskets"))
-    na = singles.select(F.col("category").alias("category_a"), F.col("n_cat").alias("_na"))
-    nb = singles.select(F.col("category").alias("category_b"), F.col("n_cat").alias("_nb"))
-    joined = together.join(na, "category_a").join(nb, "category_b")
+            "transform(slice(cats, i + 1, size(cats)), b -> named_struct('a', a, 'b', b)))))"))
+        .alias("p"), "n")
+    counts = pairs.groupBy(F.col("p.a").alias("category_a"), F.col("p.b").alias("category_b")).agg(
+        F.sum("n").alias("baskets_together"))
+    alone = F.when(F.col("category_a") == F.col("category_b"), F.col("baskets_together"))
+    joined = counts.withColumns({
+        "_baskets": F.max(F.when(F.col("category_a").isNull(), F.col("baskets_together"))).over(Window.partitionBy()),
+        "_na": F.max(alone).over(Window.partitionBy("category_a")),
+        "_nb": F.max(alone).over(Window.partitionBy("category_b")),
+    }).where("category_a <> category_b")
     return joined.select(
         "category_a", "category_b", "baskets_together",
         pct(F.col("baskets_together"), F.col("_baskets"), 0, 0).alias("support_pct"),

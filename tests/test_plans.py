@@ -27,3 +27,8 @@ def test_scan_reads_only_needed_columns(spark, small):
     assert scans
     for line in scans:
         assert "extracted_at" not in line
+
+
+def test_category_pairs_read_the_sale_lines_once(spark, small):
+    plan = _plan(jobs.category_pair_affinity(spark, small))
+    assert len([line for line in plan.splitlines() if "FileScan parquet" in line and "txn_lines" in line]) == 1
