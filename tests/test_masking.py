@@ -10,7 +10,7 @@ from martlake.plans import reports
 from martlake.sources.feeds import Feeds
 from martlake.warehouse import loads
 from martlake.warehouse.masking import MASKED_COLUMNS, customer_totals, mask_customers, masked_copy
-from martlake.warehouse.store import Warehouse
+from martlake.warehouse.store import FACT_SCHEMA, Warehouse
 
 
 def _rows(df):
@@ -52,3 +52,15 @@ def test_pseudonyms_depend_on_the_secret_alone(spark):
     by_key = {r[5]: r for r in first}
     assert by_key[1][1] != by_key[2][1] and by_key[1][3:5] == (UNKNOWN_EMAIL, None) and by_key[2][2] is None and by_key[2][4] == UNKNOWN_PHONE
     assert mask_customers(made, "one").filter(F.length("customer_id") != 40).isEmpty()
+
+
+def test_copied_facts_stay_in_the_tasks_that_read_them(spark):
+    copy = Warehouse.create(spark, tempfile.mkdtemp(prefix="martlake-copy-"))
+    # Made-up facts of one month.
+    facts = spark.range(1, 101, numPartitions=2).select(*(
+        F.lit(None).cast(field.dataType).alias(field.name) if field.name not in ("sale_key", "transaction_id", "sale_month", "load_run")
+        else {"sale_key": F.col("id"), "transaction_id": F.format_string("T%03d", "id"), "sale_month": F.lit("2025-03-01").cast("date"),
+              "load_run": F.lit(1).cast("bigint")}[field.name].alias(field.name)
+        for field in spark.createDataFrame([], FACT_SCHEMA).schema))
+    copy.copy_facts(facts)
+    assert len(copy.facts().inputFiles()) == 2 and _rows(copy.facts()) == _rows(facts)
